@@ -1,0 +1,39 @@
+"""Each query checked against an independent DuckDB statement on real and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_same_rows, duck
+from wattline import runs
+from wattline.operators import reference_sql as ref
+
+CASES = {
+    "parse_readings": (runs.parse_readings, ref.PARSE_READINGS_SQL),
+    "dedup_latest": (runs.dedup_latest, ref.DEDUP_LATEST_SQL),
+    "validity_flags": (runs.validity_flags, ref.VALIDITY_FLAGS_SQL),
+    "forward_fill": (runs.forward_fill, ref.FORWARD_FILL_SQL),
+    "household_dimension": (runs.household_dimension, ref.HOUSEHOLD_DIMENSION_SQL),
+    "enrich_households": (runs.enrich_households, ref.ENRICH_HOUSEHOLDS_SQL),
+    "rolling_mean_7d": (runs.rolling_mean_7d, ref.ROLLING_MEAN_7D_SQL),
+    "spike_flags": (runs.spike_flags, ref.SPIKE_FLAGS_SQL),
+    "extended_zero_runs": (runs.extended_zero_runs, ref.EXTENDED_ZERO_RUNS_SQL),
+    "hour_of_week_baseline": (runs.hour_of_week_baseline, ref.HOUR_OF_WEEK_BASELINE_SQL),
+    "deviation_flags": (runs.deviation_flags, ref.DEVIATION_FLAGS_SQL),
+    "silver_readings": (runs.silver_readings, ref.SILVER_CLEAN_SQL),
+    "hourly_consumption": (runs.hourly_consumption, ref.HOURLY_CONSUMPTION_SQL),
+    "daily_consumption": (runs.daily_consumption, ref.DAILY_CONSUMPTION_SQL),
+    "daily_peak_hour": (runs.daily_peak_hour, ref.DAILY_PEAK_HOUR_SQL),
+    "monthly_consumption": (runs.monthly_consumption, ref.MONTHLY_CONSUMPTION_SQL),
+    "meter_attributes": (runs.meter_attributes, ref.METER_ATTRIBUTES_SQL),
+    "consumption_trends": (runs.consumption_trends, ref.CONSUMPTION_TRENDS_SQL),
+    "anomaly_alerts": (runs.anomaly_alerts, ref.ANOMALY_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_query_matches_reference_sql(spark, request, name, folder):
+    tables_dir = request.getfixturevalue(folder)
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, tables_dir), duck(tables_dir, sql))

@@ -1,0 +1,255 @@
+"""DuckDB statements that state what the cleaning, detection and Gold queries return.
+
+They read the input tables as views named after them (``meter_readings``,
+``household_info``) and are used by the tests to check the Spark operators
+on real tables.  They are written independently of the Spark plans: the
+rolling mean uses a true time-range frame and the de-duplication a ranking.
+Exact comparisons use whole micro-kWh in DECIMAL(38,0).
+"""
+
+from __future__ import annotations
+
+# Typed readings: strict timestamp form, decimal numbers with NaN and infinities kept.
+TYPED_READINGS_CTE = r"""
+parsed AS (
+  SELECT meter_id, household_id,
+         CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS timestamp,
+         CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE)
+              WHEN regexp_full_match(lower(t), '[+-]?nan') THEN 'NaN'::DOUBLE
+              WHEN regexp_full_match(lower(t), '[+]?inf(inity)?') THEN 'Infinity'::DOUBLE
+              WHEN regexp_full_match(lower(t), '-inf(inity)?') THEN '-Infinity'::DOUBLE END AS units_consumed_raw,
+         ingested_at, source_file
+  FROM (SELECT *, regexp_replace(units_consumed, '^[ \t]+|[ \t]+$', '', 'g') AS t FROM meter_readings)
+),
+typed AS (
+  SELECT * FROM parsed
+  WHERE meter_id IS NOT NULL AND household_id IS NOT NULL AND timestamp IS NOT NULL
+)"""
+
+LATEST_COPY_CTE = TYPED_READINGS_CTE + r""",
+dedup AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (
+    PARTITION BY meter_id, timestamp
+    ORDER BY ingested_at DESC NULLS LAST, units_consumed_raw DESC NULLS LAST,
+             household_id ASC NULLS LAST, source_file ASC NULLS LAST) = 1
+)"""
+
+FILLED_CTE = LATEST_COPY_CTE + r""",
+valid AS (
+  SELECT *, COALESCE(units_consumed_raw IS NOT NULL AND isfinite(units_consumed_raw)
+                     AND units_consumed_raw >= 0, false) AS is_valid
+  FROM dedup
+),
+prev AS (
+  SELECT *, last_value(CASE WHEN is_valid THEN units_consumed_raw END IGNORE NULLS) OVER (
+           PARTITION BY meter_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS prev_valid
+  FROM valid
+),
+filled AS (
+  SELECT meter_id, household_id, timestamp, units_consumed_raw, is_valid,
+         CASE WHEN is_valid THEN units_consumed_raw ELSE COALESCE(prev_valid, 0.0) END AS units_consumed,
+         (NOT is_valid AND prev_valid IS NOT NULL) AS is_imputed
+  FROM prev
+),
+exact AS (
+  SELECT *, CAST(CAST(CAST(units_consumed AS DECIMAL(18,6)) * 1000000 AS BIGINT) AS HUGEINT) AS micro
+  FROM filled
+)"""
+
+FLAGGED_CTE = FILLED_CTE + r""",
+rolled AS (
+  SELECT *, count(*) OVER w AS readings_in_window, COALESCE(sum(micro) OVER w, 0) AS win_sum
+  FROM exact
+  WINDOW w AS (PARTITION BY meter_id ORDER BY timestamp
+               RANGE BETWEEN INTERVAL 604800 SECONDS PRECEDING AND INTERVAL 1 SECOND PRECEDING)
+),
+spiked AS (
+  SELECT *, CASE WHEN readings_in_window > 0 THEN CAST(win_sum AS DOUBLE) / readings_in_window / 1e6 END AS rolling_avg_7d,
+         (readings_in_window >= 1 AND micro * readings_in_window > 3 * win_sum) AS is_spike
+  FROM rolled
+),
+runs AS (
+  SELECT *, count(CASE WHEN micro <> 0 THEN 1 END) OVER (
+           PARTITION BY meter_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+  FROM spiked
+),
+zeroed AS (
+  SELECT *, (micro = 0 AND sum(CASE WHEN micro = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY meter_id, run_id) >= 3)
+           AS is_zero_extended
+  FROM runs
+),
+weekly AS (
+  SELECT *, CAST(dayofweek(timestamp) * 24 + hour(timestamp) AS INTEGER) AS hour_of_week FROM zeroed
+),
+profiled AS (
+  SELECT *, count(*) OVER g AS how_n, sum(micro) OVER g AS how_s, sum(micro * micro) OVER g AS how_q
+  FROM weekly
+  WINDOW g AS (PARTITION BY meter_id, hour_of_week)
+),
+flagged AS (
+  SELECT *, (how_n * how_q - how_s * how_s > 0
+             AND (how_n * micro - how_s) * (how_n * micro - how_s) > 4 * (how_n * how_q - how_s * how_s)) AS is_deviation
+  FROM profiled
+)"""
+
+HOUSEHOLD_DIMENSION_CTE = r"""
+dim AS (
+  SELECT household_id, city, house_type,
+         CASE WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(t AS DOUBLE) END AS avg_daily_consumption
+  FROM (
+    SELECT *, regexp_replace(avg_daily_consumption, '^[ \t]+|[ \t]+$', '', 'g') AS t FROM household_info
+    WHERE household_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY household_id
+              ORDER BY city ASC NULLS LAST, house_type ASC NULLS LAST, avg_daily_consumption ASC NULLS LAST) = 1
+  )
+)"""
+
+SILVER_CTE = FLAGGED_CTE + "," + HOUSEHOLD_DIMENSION_CTE + r""",
+silver AS (
+  SELECT f.meter_id, f.household_id, d.city, d.house_type, d.avg_daily_consumption, f.timestamp,
+         f.units_consumed_raw, f.units_consumed, f.is_valid, f.is_imputed, f.rolling_avg_7d, f.is_spike,
+         f.is_zero_extended, f.is_deviation, f.hour_of_week,
+         f.micro, f.readings_in_window, f.win_sum
+  FROM flagged f LEFT JOIN dim d ON f.household_id = d.household_id
+)"""
+
+DAILY_CTE = SILVER_CTE + r""",
+peaks AS (
+  SELECT meter_id, CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS peak_hour
+  FROM silver
+  QUALIFY row_number() OVER (PARTITION BY meter_id, CAST(timestamp AS DATE) ORDER BY micro DESC, timestamp ASC) = 1
+),
+daily_sums AS (
+  SELECT meter_id, CAST(timestamp AS DATE) AS date, household_id,
+         sum(micro) AS s, count(*) AS n,
+         CAST(sum(CAST(is_spike AS INTEGER) + CAST(is_zero_extended AS INTEGER) + CAST(is_deviation AS INTEGER)) AS BIGINT)
+           AS anomaly_count
+  FROM silver GROUP BY ALL
+),
+daily AS (
+  SELECT d.meter_id, d.date, d.household_id, CAST(d.s AS DOUBLE) / 1e6 AS total_kwh_daily,
+         CAST(d.s AS DOUBLE) / d.n / 1e6 AS avg_hourly_kwh, d.anomaly_count, p.peak_hour, d.s, d.n
+  FROM daily_sums d JOIN peaks p USING (meter_id, date)
+)"""
+
+PARSE_READINGS_SQL = "WITH " + TYPED_READINGS_CTE + """
+SELECT meter_id, household_id, timestamp, units_consumed_raw, ingested_at, source_file FROM typed"""
+
+DEDUP_LATEST_SQL = "WITH " + LATEST_COPY_CTE + """
+SELECT meter_id, household_id, timestamp, units_consumed_raw, ingested_at, source_file FROM dedup"""
+
+VALIDITY_FLAGS_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, timestamp, units_consumed_raw, is_valid FROM valid"""
+
+FORWARD_FILL_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, household_id, timestamp, units_consumed_raw, is_valid, units_consumed, is_imputed FROM filled"""
+
+HOUSEHOLD_DIMENSION_SQL = "WITH " + HOUSEHOLD_DIMENSION_CTE + """
+SELECT household_id, city, house_type, avg_daily_consumption FROM dim"""
+
+ENRICH_HOUSEHOLDS_SQL = "WITH " + FILLED_CTE + "," + HOUSEHOLD_DIMENSION_CTE + """
+SELECT f.meter_id, f.household_id, f.timestamp, f.units_consumed, d.city, d.house_type, d.avg_daily_consumption
+FROM filled f LEFT JOIN dim d ON f.household_id = d.household_id"""
+
+ROLLING_MEAN_7D_SQL = "WITH " + FLAGGED_CTE + """
+SELECT meter_id, timestamp, units_consumed, readings_in_window, rolling_avg_7d FROM spiked"""
+
+SPIKE_FLAGS_SQL = "WITH " + FLAGGED_CTE + """
+SELECT meter_id, timestamp, units_consumed, rolling_avg_7d, is_spike FROM spiked"""
+
+EXTENDED_ZERO_RUNS_SQL = "WITH " + FLAGGED_CTE + """
+SELECT meter_id, min(timestamp) AS run_start, max(timestamp) AS run_end, count(*) AS readings,
+       count(*) FILTER (WHERE NOT is_valid) AS invalid_readings
+FROM runs
+WHERE micro = 0
+GROUP BY meter_id, run_id
+HAVING count(*) >= 3"""
+
+HOUR_OF_WEEK_BASELINE_SQL = "WITH " + FLAGGED_CTE + """
+SELECT meter_id, hour_of_week, count(*) AS n, avg(units_consumed) AS mean, stddev_pop(units_consumed) AS std_pop
+FROM weekly GROUP BY meter_id, hour_of_week"""
+
+DEVIATION_FLAGS_SQL = "WITH " + FLAGGED_CTE + """
+SELECT meter_id, timestamp, hour_of_week, units_consumed, is_deviation FROM flagged"""
+
+HOURLY_CONSUMPTION_SQL = "WITH " + SILVER_CTE + """
+SELECT meter_id, date_trunc('hour', timestamp) AS hour_start, avg(units_consumed) AS avg_kwh,
+       min(units_consumed) AS min_kwh, max(units_consumed) AS max_kwh, CAST(sum(micro) AS DOUBLE) / 1e6 AS sum_kwh
+FROM silver GROUP BY ALL"""
+
+DAILY_CONSUMPTION_SQL = "WITH " + DAILY_CTE + """
+SELECT meter_id, date, household_id, total_kwh_daily, avg_hourly_kwh, anomaly_count, peak_hour FROM daily"""
+
+DAILY_PEAK_HOUR_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, date, peak_ts, CAST(hour(peak_ts) AS INTEGER) AS peak_hour, peak_kwh, total_kwh
+FROM (
+  SELECT meter_id, CAST(timestamp AS DATE) AS date,
+         first(timestamp ORDER BY micro DESC, timestamp ASC) AS peak_ts,
+         max(units_consumed) AS peak_kwh, CAST(sum(micro) AS DOUBLE) / 1e6 AS total_kwh
+  FROM exact GROUP BY ALL
+)"""
+
+MONTHLY_CONSUMPTION_SQL = "WITH " + DAILY_CTE + """
+SELECT household_id, strftime(date, '%Y-%m') AS month,
+       CAST(sum(s) AS DOUBLE) / 1e6 AS total_kwh_monthly,
+       CAST(sum(s) AS DOUBLE) / count(*) / 1e6 AS avg_daily_kwh,
+       CAST(sum(anomaly_count) AS BIGINT) AS total_anomalies,
+       count(*) AS days_recorded,
+       CAST((2 * sum(anomaly_count) * 10000 + count(*) * 24) // (2 * count(*) * 24) AS DOUBLE) / 10000 AS anomaly_rate
+FROM daily GROUP BY ALL"""
+
+METER_ATTRIBUTES_SQL = "WITH " + SILVER_CTE + """
+SELECT meter_id, household_id, city, house_type FROM silver
+QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY timestamp DESC) = 1"""
+
+CONSUMPTION_TRENDS_SQL = "WITH " + DAILY_CTE + r""",
+attrs AS (
+  SELECT meter_id, city, house_type FROM silver
+  QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY timestamp DESC) = 1
+),
+sma AS (
+  SELECT *, sum(s) OVER w AS sma_s, count(*) OVER w AS sma_n FROM daily
+  WINDOW w AS (PARTITION BY meter_id ORDER BY date, household_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT t.meter_id, a.city, a.house_type, t.date,
+       CAST((2 * s + 1000) // 2000 AS DOUBLE) / 1000 AS total_kwh_daily,
+       CAST((2 * s + n * 1000) // (2 * n * 1000) AS DOUBLE) / 1000 AS avg_hourly_kwh,
+       t.peak_hour,
+       CAST((2 * sma_s + sma_n * 1000) // (2 * sma_n * 1000) AS DOUBLE) / 1000 AS sma_7day,
+       t.anomaly_count
+FROM sma t LEFT JOIN attrs a USING (meter_id)"""
+
+SILVER_CLEAN_SQL = "WITH " + SILVER_CTE + """
+SELECT meter_id, household_id, city, house_type, avg_daily_consumption, timestamp, units_consumed_raw,
+       units_consumed, is_valid, is_imputed, rolling_avg_7d, is_spike, is_zero_extended, is_deviation, hour_of_week
+FROM silver"""
+
+ANOMALY_ALERTS_SQL = "WITH " + SILVER_CTE + r""",
+alert_rows AS (
+  SELECT s.*, t.anomaly_type FROM silver s
+  JOIN (VALUES ('SPIKE'), ('ZERO_EXTENDED'), ('DEVIATION')) t(anomaly_type)
+    ON (t.anomaly_type = 'SPIKE' AND s.is_spike)
+    OR (t.anomaly_type = 'ZERO_EXTENDED' AND s.is_zero_extended)
+    OR (t.anomaly_type = 'DEVIATION' AND s.is_deviation)
+),
+expectation AS (
+  SELECT *, COALESCE(rolling_avg_7d, avg_daily_consumption / 24) AS expected_value,
+         CASE WHEN rolling_avg_7d IS NOT NULL THEN (readings_in_window * micro - win_sum) * 100
+              ELSE (24 * micro - CAST(CAST(CAST(avg_daily_consumption AS DECIMAL(18,6)) * 1000000 AS BIGINT) AS HUGEINT)) * 100 END AS num,
+         CASE WHEN rolling_avg_7d IS NOT NULL THEN win_sum
+              ELSE CAST(CAST(CAST(avg_daily_consumption AS DECIMAL(18,6)) * 1000000 AS BIGINT) AS HUGEINT) END AS den
+  FROM alert_rows
+),
+pct AS (
+  SELECT *, CASE WHEN expected_value > 0 AND den > 0 THEN
+           (CASE WHEN num < 0 THEN -1 ELSE 1 END) * CAST((2 * abs(num) * 100 + den) // (2 * den) AS DOUBLE) / 100 END
+           AS deviation_pct
+  FROM expectation
+)
+SELECT meter_id, household_id, timestamp, units_consumed, expected_value, anomaly_type, deviation_pct,
+       CASE WHEN abs(deviation_pct) >= 200 THEN 'HIGH' WHEN abs(deviation_pct) >= 75 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+FROM pct
+ORDER BY timestamp, meter_id, anomaly_type"""
