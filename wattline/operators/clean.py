@@ -30,6 +30,7 @@ PARSED_COLUMNS = (
 )
 
 REJECT_REASONS = ("missing_meter_id", "missing_household_id", "bad_timestamp")
+EPOCH = "1970-01-01 00:00:00"
 
 
 def raw_from_bronze(bronze: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def raw_from_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(raw: DataFrame | None = None) -> Column:
+def reject_reason() -> Column:
     """The first failing check of a raw row, or NULL when the row can be typed."""
     return (
         F.when(F.col("meter_id").isNull(), F.lit(REJECT_REASONS[0]))
@@ -91,24 +92,47 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_copy_order() -> list[Column]:
-    """Winner first: latest arrival, then larger value (NULL < -inf < numbers < +inf < NaN),
-    then smaller household_id, then smaller source_file."""
-    return [
-        F.col("ingested_at").desc_nulls_last(),
-        F.col("units_consumed_raw").desc_nulls_last(),
-        F.col("household_id").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-    ]
+def latest_copy_key() -> Column:
+    """Sort key whose minimum is the copy to keep.
+
+    Latest ingested_at first; then the larger value, ordering NULL < -inf <
+    numbers < +inf < NaN; then the smaller household_id; then the smaller
+    source_file.
+    """
+    ing = F.col("ingested_at").cast("timestamp_ntz")
+    raw = F.col("units_consumed_raw")
+    category = F.when(F.isnan(raw), F.lit(0)).when(raw.isNull(), F.lit(2)).otherwise(F.lit(1))
+    return F.struct(
+        ing.isNull().alias("ing_null"),
+        (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ing)).alias("neg_ing"),
+        category.alias("cat"),
+        F.when(category == 1, -raw).alias("neg_raw"),
+        F.col("household_id").isNull().alias("hh_null"),
+        F.col("household_id").alias("household_id"),
+        F.col("source_file").isNull().alias("src_null"),
+        F.col("source_file").alias("source_file"),
+        F.col("ingested_at").alias("ingested_at"),
+        raw.alias("units_consumed_raw"),
+    )
 
 
 def dedup_latest(parsed: DataFrame) -> DataFrame:
     """One reading per (meter_id, timestamp): the most recently ingested copy.
 
-    A later invalid copy beats an earlier valid one - a resend is a correction.
+    A later invalid copy beats an earlier valid one - a resend is a
+    correction.  This is an aggregate, not a ranking window: copies are
+    combined map-side before the shuffle, so a (meter, time) delivered a huge
+    number of times never lands whole in one task.
     """
-    w = Window.partitionBy("meter_id", "timestamp").orderBy(*latest_copy_order())
-    return parsed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    g = parsed.groupBy("meter_id", "timestamp").agg(F.min(latest_copy_key()).alias("_k"))
+    return g.select(
+        "meter_id",
+        F.col("_k.household_id").alias("household_id"),
+        "timestamp",
+        F.col("_k.units_consumed_raw").alias("units_consumed_raw"),
+        F.col("_k.ingested_at").alias("ingested_at"),
+        F.col("_k.source_file").alias("source_file"),
+    )
 
 
 def validity_flags(df: DataFrame, value_col: str = "units_consumed_raw") -> DataFrame:
@@ -156,12 +180,12 @@ def forward_fill(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
 def clean_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     """Raw readings -> de-duplicated, validated and forward-filled readings.
 
-    Hash-partitions by ``meter_id`` once; the de-duplication and fill windows
-    (and every later per-meter window) reuse that partitioning and sort order.
-    Keeps the helper columns ``_es`` and ``_micro`` for later per-meter rules.
+    The de-duplication aggregate shuffles on (meter_id, timestamp) after a
+    map-side combine; the fill window (and every later per-meter window)
+    then shares one hash partitioning by ``meter_id``.  Keeps the helper
+    columns ``_es`` and ``_micro`` for later per-meter rules.
     """
-    parsed = parse_readings(raw).repartition("meter_id")
-    deduped = meter_order(dedup_latest(parsed))
+    deduped = meter_order(dedup_latest(parse_readings(raw)))
     return forward_fill(validity_flags(deduped), params)
 
 

@@ -29,8 +29,16 @@ def _mean_kwh(total_micro: str, count: str) -> F.Column:
     return F.col(total_micro).cast("double") / F.col(count) / F.lit(float(MICRO))
 
 
+HOURLY_COLUMNS = ("meter_id", "hour_start", "avg_kwh", "min_kwh", "max_kwh", "sum_kwh")
+
+
 def hourly_consumption(silver: DataFrame) -> DataFrame:
     """One row per meter and wall-clock hour with readings: mean, min, max and total kWh."""
+    return hourly_rollup(silver).select(*HOURLY_COLUMNS)
+
+
+def hourly_rollup(silver: DataFrame) -> DataFrame:
+    """Hourly rows with the exact helper ``_s`` (micro-kWh total)."""
     g = silver.groupBy("meter_id", hour_start("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_micro").alias("_s"),
@@ -44,6 +52,7 @@ def hourly_consumption(silver: DataFrame) -> DataFrame:
         "min_kwh",
         "max_kwh",
         micro_to_kwh("_s").alias("sum_kwh"),
+        "_s",
     )
 
 

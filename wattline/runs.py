@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT
 from wattline.operators import alerts as alerts_ops
-from wattline.operators import clean, detect, rollup
+from wattline.operators import analytics, clean, detect, quality, rollup
 from wattline.plans import silver as silver_plan
 from wattline.sources import tables
 
@@ -168,4 +168,170 @@ def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts_ops.anomaly_alerts(_silver(spark, tables_dir), DEFAULT)
 
 
-_ = F
+
+# ----------------------------------------------------------------- audits
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.parse_readings(_raw(spark, tables_dir))
+
+
+def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.dedup_latest(_parsed(spark, tables_dir))
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that cannot become readings, each with its reason (not written)."""
+    return clean.rejected_rows(_raw(spark, tables_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered more than once and whether their copies disagree."""
+    return quality.duplicate_conflicts(_parsed(spark, tables_dir))
+
+
+def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of rejected, duplicate, invalid, imputed and flagged counts."""
+    return quality.quality_summary(_raw(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def unmatched_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households sending readings with no row in the household export."""
+    return quality.unmatched_households(_silver(spark, tables_dir), _households(spark, tables_dir))
+
+
+def meter_household_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters that moved between households, and when."""
+    return quality.meter_household_changes(_deduped(spark, tables_dir))
+
+
+def meter_health_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-meter data quality and anomaly counts over the whole span."""
+    return quality.meter_health_scorecard(_parsed(spark, tables_dir), _silver(spark, tables_dir))
+
+
+def ingestion_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, rejects, repeats, meters, time range and lag."""
+    return quality.ingestion_file_audit(_raw(spark, tables_dir))
+
+
+def arrival_lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late readings arrive, per meter and day."""
+    return quality.arrival_lag_summary(_parsed(spark, tables_dir))
+
+
+def meter_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every interruption of more than an hour in a meter's series."""
+    return quality.meter_gap_report(_deduped(spark, tables_dir))
+
+
+def meter_completeness_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of expected clock hours with a reading, per meter and month."""
+    return quality.meter_completeness_monthly(_deduped(spark, tables_dir))
+
+
+def household_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households whose export rows disagree."""
+    h = _households(spark, tables_dir)
+    return quality.household_conflicts(h, clean.household_dimension(h))
+
+
+# ----------------------------------------------------------------- analyses
+
+
+def alert_severity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per city, day, type and severity."""
+    return analytics.alert_severity_summary(_silver(spark, tables_dir))
+
+
+def outage_events_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outage runs and their lengths per city and day."""
+    runs_df = detect.extended_zero_runs(_clean(spark, tables_dir), DEFAULT)
+    return analytics.outage_events_by_city(runs_df, clean.household_dimension(_households(spark, tables_dir)))
+
+
+def top_anomalous_meters_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten meters with the most alerts in each month."""
+    return analytics.top_anomalous_meters_monthly(_silver(spark, tables_dir))
+
+
+def city_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy, meters, readings and imputed energy per city and day."""
+    return analytics.city_daily_load(_silver(spark, tables_dir))
+
+
+def house_type_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean hourly load per house type, weekdays and weekends apart."""
+    s = _silver(spark, tables_dir)
+    return analytics.house_type_hourly_profile(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+
+
+def household_declared_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured daily use per household against its declared daily use."""
+    daily = rollup.daily_rollup(_silver(spark, tables_dir))
+    return analytics.household_declared_vs_actual(daily, clean.household_dimension(_households(spark, tables_dir)))
+
+
+def top_households_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest consuming households per city and month."""
+    monthly = rollup.monthly_consumption(rollup.daily_rollup(_silver(spark, tables_dir)), DEFAULT)
+    return analytics.top_households_monthly(monthly, clean.household_dimension(_households(spark, tables_dir)))
+
+
+def sliding_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's heaviest three-hour window per day."""
+    return analytics.sliding_peak_load(_silver(spark, tables_dir))
+
+
+def city_house_type_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly energy by city and house type with all subtotals."""
+    return analytics.city_house_type_cube(_silver(spark, tables_dir))
+
+
+def daily_load_shape_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter-day's 24-hour load shape as an array."""
+    return analytics.daily_load_shape_matrix(_clean(spark, tables_dir))
+
+
+def approx_distinct_meters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct meters per city and day."""
+    return analytics.approx_distinct_meters_daily(_silver(spark, tables_dir))
+
+
+def approx_load_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 meter-hour load per city and month."""
+    s = _silver(spark, tables_dir)
+    return analytics.approx_load_quantiles(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+
+
+def peak_demand_city_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour of greatest demand per city and day."""
+    s = _silver(spark, tables_dir)
+    return analytics.peak_demand_city_hour(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+
+
+def load_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city hour ranked by load."""
+    s = _silver(spark, tables_dir)
+    return analytics.load_duration_curve(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+
+
+def weekday_weekend_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical weekend day against typical weekday, per meter."""
+    return analytics.weekday_weekend_ratio(rollup.daily_peak_hour(_clean(spark, tables_dir)))
+
+
+def typical_day_profile_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, p10 and p90 reading per meter and hour of day."""
+    return analytics.typical_day_profile_median(_clean(spark, tables_dir))
+
+
+def household_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load per household and clock hour across all its meters."""
+    return analytics.household_hourly_load(_silver(spark, tables_dir))
+
+
+def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household-month against the previous calendar month."""
+    monthly = rollup.monthly_consumption(rollup.daily_rollup(_silver(spark, tables_dir)), DEFAULT)
+    return analytics.month_over_month_change(monthly)
