@@ -335,3 +335,154 @@ def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each household-month against the previous calendar month."""
     monthly = rollup.monthly_consumption(rollup.daily_rollup(_silver(spark, tables_dir)), DEFAULT)
     return analytics.month_over_month_change(monthly)
+
+
+# ----------------------------------------------------------------- landing, layers and whole jobs
+
+
+def _layout(spark: SparkSession, label: str):
+    from wattline.plans.jobs import Layout
+
+    return Layout(tables.new_workspace(spark, label))
+
+
+def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small result table of counts observed while writing."""
+    return spark.createDataFrame(rows, schema)
+
+
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every raw row in Bronze (append, partitioned by ingestion date) and return what was written."""
+    from wattline.sources import bronze as bronze_io
+
+    layout = _layout(spark, "bronze")
+    bronze_io.write_bronze(bronze_io.bronze_from_readings(_raw(spark, tables_dir)), layout.bronze, "append")
+    return bronze_io.read_bronze(spark, layout.bronze)
+
+
+def landing_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw delivered CSV lines parsed by position, corrupt lines kept and marked."""
+    from wattline.sources.landing import parse_landing_lines
+
+    return parse_landing_lines(tables.read_table(spark, tables_dir, tables.LANDING_LINES))
+
+
+def bronze_append_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the readings' files and then the landing files to Bronze, each exactly once.
+
+    The run is repeated once more at the end, as a restart would be: with no
+    new files it changes nothing.
+    """
+    from wattline.sources import appender
+    from wattline.sources import bronze as bronze_io
+    from wattline.sources.landing import parse_landing_lines
+
+    layout = _layout(spark, "bronze-append")
+    base = bronze_io.bronze_from_readings(_raw(spark, tables_dir))
+    landing = bronze_io.bronze_from_landing(
+        parse_landing_lines(tables.read_table(spark, tables_dir, tables.LANDING_LINES))
+    )
+    for rows in (base, landing, base, landing):
+        appender.append_files_once(spark, rows, layout.bronze, layout.bronze_log)
+    return appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
+
+
+def rejected_rows_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine of raw rows that cannot become readings, with reasons; return it."""
+    from wattline.plans import jobs
+
+    layout = _layout(spark, "quarantine")
+    jobs.write_quarantine(_raw(spark, tables_dir), layout.quarantine)
+    return spark.read.parquet(layout.quarantine).select(*jobs.QUARANTINE_COLUMNS)
+
+
+def _silver_written(spark: SparkSession, tables_dir: str, label: str):
+    from wattline.plans import jobs
+    from wattline.sources import bronze as bronze_io
+
+    layout = _layout(spark, label)
+    bronze = bronze_io.bronze_from_readings(_raw(spark, tables_dir))
+    summary = jobs.run_silver(spark, bronze, _households(spark, tables_dir), layout, DEFAULT)
+    return layout, summary
+
+
+def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write Silver (by reading date) and the quarantine; return Silver read back."""
+    from wattline.plans import jobs
+
+    layout, _ = _silver_written(spark, tables_dir, "silver")
+    return jobs.read_silver(spark, layout.silver)
+
+
+def silver_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver written partitioned by reading date and read back with its declared schema."""
+    from wattline.plans import jobs
+
+    layout, _ = _silver_written(spark, tables_dir, "silver-roundtrip")
+    return jobs.read_silver(spark, layout.silver)
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five Gold tables from Silver; one row per table with the rows written."""
+    from wattline.plans import jobs
+
+    layout, _ = _silver_written(spark, tables_dir, "gold")
+    counts = jobs.run_gold(spark, layout, DEFAULT)
+    return _counts_frame(spark, list(counts.items()), "table_name string, rows bigint")
+
+
+def csv_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export each Gold table as a headed CSV folder; one row per report with its data lines."""
+    from wattline.plans import jobs
+
+    layout, _ = _silver_written(spark, tables_dir, "reports")
+    jobs.run_gold(spark, layout, DEFAULT)
+    counts = jobs.run_reports(spark, layout)
+    return _counts_frame(spark, list(counts.items()), "report_name string, rows bigint")
+
+
+def raw_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run Bronze, Silver, Gold and the CSV exports in order; one row per table written."""
+    from wattline.plans import jobs
+
+    layout = _layout(spark, "raw-to-reports")
+    rows = jobs.raw_to_reports(spark, _raw(spark, tables_dir), _households(spark, tables_dir), layout, DEFAULT)
+    return _counts_frame(spark, rows, "stage string, table_name string, rows bigint")
+
+
+def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Silver and Gold, then merge the late landing delivery, recomputing only affected meters.
+
+    Returns the new Silver; it equals a full rebuild over the readings plus the
+    late batch.  The batch is applied twice - the second time changes nothing.
+    """
+    from wattline.plans import jobs
+    from wattline.sources import appender
+    from wattline.sources import bronze as bronze_io
+    from wattline.sources.landing import parse_landing_lines
+
+    layout = _layout(spark, "late-upsert")
+    households = _households(spark, tables_dir)
+    appender.append_files_once(
+        spark, bronze_io.bronze_from_readings(_raw(spark, tables_dir)), layout.bronze, layout.bronze_log
+    )
+    bronze = appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
+    jobs.run_silver(spark, bronze, households, layout, DEFAULT)
+    jobs.run_gold(spark, layout, DEFAULT)
+
+    lines = parse_landing_lines(tables.read_table(spark, tables_dir, tables.LANDING_LINES))
+    lines.where("is_corrupt").write.mode("overwrite").parquet(layout.path("landing_quarantine"))
+    batch = bronze_io.bronze_from_landing(lines)
+    current = layout.silver
+    for version in ("_v1", "_v2"):
+        appender.append_files_once(spark, batch, layout.bronze, layout.bronze_log)
+        bronze = appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
+        affected = jobs.affected_meters(batch)
+        new_silver = jobs.upsert_silver(
+            spark, bronze, households, jobs.read_silver(spark, current, helpers=True), affected, DEFAULT
+        )
+        target = layout.path("silver" + version)
+        jobs.write_silver(new_silver, target)
+        jobs.upsert_gold(spark, layout, jobs.read_silver(spark, target, helpers=True), affected, version, DEFAULT)
+        current = target
+    return jobs.read_silver(spark, current)
