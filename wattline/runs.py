@@ -486,3 +486,91 @@ def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs.upsert_gold(spark, layout, jobs.read_silver(spark, target, helpers=True), affected, version, DEFAULT)
         current = target
     return jobs.read_silver(spark, current)
+
+
+# ----------------------------------------------------------------- forecasts, labels and models
+
+# As-of moment used by the registered as-of query: mid-way through the delivery span.
+AS_OF_DEFAULT = "2026-04-15 00:00:00"
+
+
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.LABELS)
+
+
+def exponential_smoothing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponentially smoothed daily totals per meter (alpha 0.3) as next-day forecasts."""
+    from wattline.operators import forecast
+
+    return forecast.exponential_smoothing_forecast(rollup.daily_peak_hour(_clean(spark, tables_dir)), 0.3)
+
+
+def forecast_error_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAPE and bias of the 7-row moving average used as a next-day forecast, per meter."""
+    from wattline.operators import forecast
+
+    s = _silver(spark, tables_dir)
+    trends = rollup.trend_rows(rollup.daily_rollup(s), rollup.meter_attributes(s), DEFAULT)
+    return forecast.forecast_error_mape(trends)
+
+
+def detection_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of labelled outages and spikes the alert rules caught, and false alarms in normal periods."""
+    from wattline.operators import labels
+
+    alerts = alerts_ops.anomaly_alerts(_silver(spark, tables_dir), DEFAULT, ordered=False)
+    return labels.detection_recall(alerts, _labels(spark, tables_dir))
+
+
+def spike_factor_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """F1 of candidate spike factors 2.0..6.0 against labelled spikes and normal periods."""
+    from wattline.operators import labels
+
+    rolling = detect.rolling_window_stats(_clean(spark, tables_dir), DEFAULT)
+    return labels.spike_factor_tuning(rolling, _labels(spark, tables_dir))
+
+
+def severity_band_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of candidate severity thresholds against confirmed faults."""
+    from wattline.operators import labels
+
+    alerts = alerts_ops.anomaly_alerts(_silver(spark, tables_dir), DEFAULT, ordered=False)
+    return labels.severity_band_calibration(alerts, _labels(spark, tables_dir))
+
+
+def anomaly_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault likelihood of every reading from a logistic model trained on field labels."""
+    from wattline.operators import models
+
+    return models.anomaly_classifier(_silver(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def next_day_load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned next-day forecast per meter, beside the moving-average forecast."""
+    from wattline.operators import models
+
+    return models.next_day_load_model(rollup.daily_peak_hour(_clean(spark, tables_dir)))
+
+
+def meter_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters grouped by their normalised weekday and weekend hourly load shapes."""
+    from wattline.operators import models
+
+    return models.meter_profile_clusters(rollup.hourly_rollup(_silver(spark, tables_dir)))
+
+
+# ----------------------------------------------------------------- history
+
+
+def fill_absent_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's hourly series with absent hours (gaps up to 24 h) filled from the reading before."""
+    from wattline.operators import history
+
+    return history.fill_absent_hours(_clean(spark, tables_dir), 24)
+
+
+def daily_totals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily meter totals as known on 2026-04-15 00:00, from the rows that had arrived by then."""
+    from wattline.operators import history
+
+    return history.daily_totals_as_of(_raw(spark, tables_dir), AS_OF_DEFAULT, DEFAULT)
