@@ -1,0 +1,79 @@
+"""Keyed tables maintained by streaming micro-batches on plain Parquet.
+
+Each micro-batch writes its changed rows to its own folder,
+``_batch=<batch id>``, with overwrite - so a micro-batch replayed after a
+restart rewrites its own folder and never doubles rows.  The current table
+is, per key, the rows of the latest batch that wrote that key; a batch can
+drop a key by writing a tombstone row (all value columns NULL, ``_alive``
+false).
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wattline.sources.appender import _path_exists
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return posixpath.join(root, f"_batch={batch_id:020d}")
+
+
+def write_changes(changes: DataFrame, root: str, batch_id: int, alive: F.Column | None = None) -> None:
+    """Write one micro-batch's changed rows (idempotent for a replayed batch id)."""
+    out = changes.withColumn("_alive", alive if alive is not None else F.lit(True))
+    out.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current rows: for each key, the rows written by the latest batch that touched it."""
+    full = T.StructType(
+        schema.fields + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
+    )
+    if not _path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    data = spark.read.schema(full).parquet(root)
+    latest = data.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
+    return (
+        data.join(latest, [*keys, "_batch"], "left_semi")
+        .where(F.col("_alive"))
+        .select(*[f.name for f in schema.fields])
+    )
+
+
+def read_current_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All live rows of every batch folder (for append-only tables written per batch)."""
+    full = T.StructType(
+        schema.fields + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
+    )
+    if not _path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(full).parquet(root).where(F.col("_alive")).select(*[f.name for f in schema.fields])
+
+
+def write_meter_rows(rows: DataFrame, meters: DataFrame, root: str, batch_id: int) -> None:
+    """Replace all rows of the given meters: their new rows, plus a tombstone for meters left with none."""
+    tomb_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "meter_id"]
+    tombstones = meters.select("meter_id", *tomb_cols).withColumn("_alive", F.lit(False))
+    out = rows.withColumn("_alive", F.lit(True)).unionByName(tombstones)
+    out.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+
+
+def read_meter_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Current rows of a table replaced meter by meter: each meter's rows from its latest batch."""
+    full = T.StructType(
+        schema.fields + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
+    )
+    if not _path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    data = spark.read.schema(full).parquet(root)
+    latest = data.groupBy("meter_id").agg(F.max("_batch").alias("_batch"))
+    return (
+        data.join(latest, ["meter_id", "_batch"], "left_semi")
+        .where(F.col("_alive"))
+        .select(*[f.name for f in schema.fields])
+    )
