@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT, Thresholds
 from wattline.functions.calendar import epoch_seconds, hour_start
-from wattline.functions.exact import micro_to_kwh
+from wattline.functions.exact import micro_to_kwh, to_micro
+from wattline.functions.parsing import is_finite_non_negative
 from wattline.operators import clean
 
 
@@ -68,3 +69,118 @@ def daily_totals(clean_rows: DataFrame) -> DataFrame:
 def daily_totals_as_of(raw: DataFrame, as_of, params: Thresholds = DEFAULT) -> DataFrame:
     """Daily meter totals reproduced from the rows that had arrived by ``as_of``."""
     return daily_totals(readings_as_of(raw, as_of, params)).drop("_s")
+
+
+def _ceil_day(ts: F.Column) -> F.Column:
+    """The first date whose midnight is at or after ``ts``."""
+    d = F.to_date(ts)
+    at_midnight = F.to_timestamp_ntz(F.date_format(d, "yyyy-MM-dd 00:00:00")) == ts
+    return F.when(at_midnight, d).otherwise(F.date_add(d, 1))
+
+
+def reading_versions(parsed: DataFrame, close_after_hours: int = 6) -> DataFrame:
+    """Each reading's successive states, with the close days during which each state was current.
+
+    A state (version) is the winning copy among those delivered at one
+    ingestion time.  Day d closes at d + 1 day + ``close_after_hours``; a
+    version is current for close days in [``_from_day``, ``_until_day``),
+    the latter NULL while it is still current.
+    """
+    offset = 24 + close_after_hours
+    v = parsed.groupBy("meter_id", "timestamp", "ingested_at").agg(F.min(clean.latest_copy_key()).alias("_k"))
+    w = Window.partitionBy("meter_id", "timestamp").orderBy("ingested_at")
+    nxt = F.lead("ingested_at").over(w)
+    return v.select(
+        "meter_id",
+        "timestamp",
+        F.col("_k.units_consumed_raw").alias("units_consumed_raw"),
+        _ceil_day(F.timestamp_add("HOUR", F.lit(-offset), F.col("ingested_at").cast("timestamp_ntz"))).alias("_from_day"),
+        F.when(
+            nxt.isNotNull(), _ceil_day(F.timestamp_add("HOUR", F.lit(-offset), nxt.cast("timestamp_ntz")))
+        ).alias("_until_day"),
+    ).where(F.col("_until_day").isNull() | (F.col("_until_day") > F.col("_from_day")))
+
+
+def first_closed_totals(parsed: DataFrame, close_after_hours: int = 6, params: Thresholds = DEFAULT) -> DataFrame:
+    """Per meter-day: readings and exact total (``_s``) as known when the day closed.
+
+    The day's readings are the versions current at its close; invalid ones
+    are filled from the last valid reading before them as known at that
+    close - from earlier in the day, else from earlier days (``carry``),
+    else ``fill_value``.  The carry of earlier days comes from a running
+    maximum over the days each valid version entered (final versions) and
+    from the bounded day ranges of superseded ones, so no day re-reads the
+    history.
+    """
+    versions = reading_versions(parsed, close_after_hours).withColumn(
+        "is_valid", is_finite_non_negative("units_consumed_raw")
+    )
+    day = F.to_date("timestamp")
+    current = versions.where(
+        (F.col("_from_day") <= day) & (F.col("_until_day").isNull() | (day < F.col("_until_day")))
+    ).withColumn("date", day)
+    queries = current.select("meter_id", "date").distinct()
+
+    valid = versions.where("is_valid").withColumn(
+        "_enter", F.greatest(F.date_add(day, 1), F.col("_from_day"))
+    ).withColumn("_key", F.struct(F.col("timestamp").alias("t"), F.col("units_consumed_raw").alias("v")))
+    final_entries = (
+        valid.where(F.col("_until_day").isNull())
+        .groupBy("meter_id", F.col("_enter").alias("date"))
+        .agg(F.max("_key").alias("_key"))
+        .withColumn("_q", F.lit(1))
+    )
+    sweep = final_entries.unionByName(queries.withColumn("_key", F.lit(None).cast(final_entries.schema["_key"].dataType)).withColumn("_q", F.lit(2)))
+    running = Window.partitionBy("meter_id").orderBy("date", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry_final = sweep.withColumn("_carry", F.max("_key").over(running)).where(F.col("_q") == 2).select(
+        "meter_id", "date", "_carry"
+    )
+    superseded = valid.where(F.col("_until_day").isNotNull() & (F.col("_enter") < F.col("_until_day"))).select(
+        "meter_id",
+        F.explode(F.sequence(F.col("_enter"), F.date_sub(F.col("_until_day"), 1))).alias("date"),
+        "_key",
+    )
+    carry_old = superseded.groupBy("meter_id", "date").agg(F.max("_key").alias("_old"))
+    carry = carry_final.join(carry_old, ["meter_id", "date"], "left").select(
+        "meter_id", "date", F.greatest("_carry", "_old").alias("_carry")
+    )
+
+    in_day = Window.partitionBy("meter_id", "date").orderBy("timestamp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    last_valid = F.last(F.when(F.col("is_valid"), F.col("units_consumed_raw")), ignorenulls=True).over(in_day)
+    filled = current.join(carry, ["meter_id", "date"], "left").withColumn(
+        "units_consumed",
+        F.when(F.col("is_valid"), F.col("units_consumed_raw")).otherwise(
+            F.coalesce(last_valid, F.col("_carry.v"), F.lit(float(params.fill_value)))
+        ),
+    )
+    return filled.groupBy("meter_id", "date").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(to_micro("units_consumed")).alias("_s")
+    )
+
+
+def daily_restatements(raw: DataFrame, close_after_hours: int = 6, tolerance_micro: int = 500) -> DataFrame:
+    """Meter-days whose final total differs from the total known when the day closed.
+
+    Listed when the day had no reading at its close, or when the totals
+    differ by more than ``tolerance_micro`` micro-kWh (0.0005 kWh).
+    """
+    parsed = clean.parse_readings(raw)
+    first = first_closed_totals(parsed, close_after_hours).select(
+        "meter_id", "date", F.col("readings").alias("first_readings"), F.col("_s").alias("_fs")
+    )
+    final = daily_totals(clean.clean_readings(raw)).select(
+        "meter_id", "date", F.col("readings").alias("final_readings"), F.col("_s").alias("_ls")
+    )
+    both = final.join(first, ["meter_id", "date"], "left")
+    changed = F.col("_fs").isNull() | (F.abs(F.col("_ls") - F.col("_fs")) > tolerance_micro)
+    return both.where(changed).select(
+        "meter_id",
+        "date",
+        "first_readings",
+        "final_readings",
+        micro_to_kwh("_fs").alias("first_total"),
+        micro_to_kwh("_ls").alias("final_total"),
+        micro_to_kwh(F.coalesce(F.col("_ls") - F.col("_fs"), F.col("_ls"))).alias("delta_kwh"),
+    )

@@ -574,3 +574,10 @@ def daily_totals_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattline.operators import history
 
     return history.daily_totals_as_of(_raw(spark, tables_dir), AS_OF_DEFAULT, DEFAULT)
+
+
+def daily_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter-days whose total changed after the day closed (end of day + 6 h)."""
+    from wattline.operators import history
+
+    return history.daily_restatements(_raw(spark, tables_dir), 6)
