@@ -17,7 +17,8 @@ def _c(col: Column | str) -> Column:
 def hour_start(col: Column | str) -> Column:
     """The timestamp cut to its whole wall-clock hour (stays ``timestamp_ntz``)."""
     c = _c(col)
-    return F.timestamp_add("SECOND", -(F.minute(c) * 60 + F.second(c)), c)
+    into_hour = F.minute(c) * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return F.timestamp_add("MICROSECOND", -into_hour, c)
 
 
 def epoch_seconds(col: Column | str) -> Column:

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 # The only accepted reading-time form: yyyy-MM-dd HH:mm:ss with ASCII digits.
 WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# A decimal number in plain or exponent notation, ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^[+-]?nan$"
-POS_INF_PATTERN = r"^[+]?inf(inity)?$"
-NEG_INF_PATTERN = r"^-inf(inity)?$"
-# Blanks that may surround a number.
-EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+# A decimal number in plain or exponent notation, ASCII digits only, blanks around it allowed.
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+# Non-finite spellings, any letter case.
+NAN_PATTERN = r"(?i)^[ \t]*[+-]?nan[ \t]*$"
+POS_INF_PATTERN = r"(?i)^[ \t]*[+]?inf(inity)?[ \t]*$"
+NEG_INF_PATTERN = r"(?i)^[ \t]*-inf(inity)?[ \t]*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -37,21 +36,22 @@ def parse_wallclock(col: Column | str) -> Column:
 def parse_number(col: Column | str) -> Column:
     """Read a decimal number; NaN and infinities (any sign, any case) are kept as such.
 
-    Empty strings, NULL and any other text give NULL.
+    Empty strings, NULL and any other text give NULL.  Text that passes the
+    strict pattern is cast directly (the cast itself drops surrounding blanks);
+    the non-finite spellings are only tried on the rare rows that fail it.
     """
-    t = F.regexp_replace(_c(col), EDGE_BLANKS, "")
-    low = F.lower(t)
+    t = _c(col)
     return (
         F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-        .when(low.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(low.rlike(POS_INF_PATTERN), F.lit(float("inf")))
-        .when(low.rlike(NEG_INF_PATTERN), F.lit(float("-inf")))
+        .when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
+        .when(t.rlike(POS_INF_PATTERN), F.lit(float("inf")))
+        .when(t.rlike(NEG_INF_PATTERN), F.lit(float("-inf")))
     )
 
 
 def parse_plain_number(col: Column | str) -> Column:
     """Read a finite decimal number only; text, NaN and infinities give NULL."""
-    t = F.regexp_replace(_c(col), EDGE_BLANKS, "")
+    t = _c(col)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

@@ -30,7 +30,6 @@ PARSED_COLUMNS = (
 )
 
 REJECT_REASONS = ("missing_meter_id", "missing_household_id", "bad_timestamp")
-EPOCH = "1970-01-01 00:00:00"
 
 
 def raw_from_bronze(bronze: DataFrame) -> DataFrame:
@@ -104,7 +103,8 @@ def latest_copy_key() -> Column:
     category = F.when(F.isnan(raw), F.lit(0)).when(raw.isNull(), F.lit(2)).otherwise(F.lit(1))
     return F.struct(
         ing.isNull().alias("ing_null"),
-        (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ing)).alias("neg_ing"),
+        (-F.unix_timestamp(ing)).alias("neg_ing_s"),
+        (-F.date_part(F.lit("SECOND"), ing)).alias("neg_ing_frac"),
         category.alias("cat"),
         F.when(category == 1, -raw).alias("neg_raw"),
         F.col("household_id").isNull().alias("hh_null"),
@@ -116,22 +116,33 @@ def latest_copy_key() -> Column:
     )
 
 
+def latest_copy_order() -> list[Column]:
+    """Winner first, as a sort order (same ordering as ``latest_copy_key``)."""
+    return [
+        F.col("ingested_at").desc_nulls_last(),
+        F.col("units_consumed_raw").desc_nulls_last(),
+        F.col("household_id").asc_nulls_last(),
+        F.col("source_file").asc_nulls_last(),
+    ]
+
+
 def dedup_latest(parsed: DataFrame) -> DataFrame:
     """One reading per (meter_id, timestamp): the most recently ingested copy.
 
     A later invalid copy beats an earlier valid one - a resend is a
-    correction.  This is an aggregate, not a ranking window: copies are
-    combined map-side before the shuffle, so a (meter, time) delivered a huge
-    number of times never lands whole in one task.
+    correction.  Exact repeats are first collapsed by a hash aggregate that
+    combines them map-side (a reading delivered a huge number of times
+    shrinks to one row per task before any shuffle); the remaining copies
+    are ranked in one window over the meter's partition.  The result is
+    hash-partitioned by ``meter_id`` and sorted by (meter_id, timestamp), so
+    every later per-meter window reuses both.
     """
-    g = parsed.groupBy("meter_id", "timestamp").agg(F.min(latest_copy_key()).alias("_k"))
-    return g.select(
-        "meter_id",
-        F.col("_k.household_id").alias("household_id"),
-        "timestamp",
-        F.col("_k.units_consumed_raw").alias("units_consumed_raw"),
-        F.col("_k.ingested_at").alias("ingested_at"),
-        F.col("_k.source_file").alias("source_file"),
+    distinct_copies = parsed.dropDuplicates(list(PARSED_COLUMNS)).repartition("meter_id")
+    w = Window.partitionBy("meter_id", "timestamp").orderBy(*latest_copy_order())
+    return (
+        distinct_copies.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 
@@ -146,9 +157,10 @@ def meter_order(df: DataFrame) -> DataFrame:
 
 
 def by_meter_rows() -> Window:
+    """Each meter's readings in time order, from the first up to the current one."""
     return (
         Window.partitionBy("meter_id")
-        .orderBy("_es")
+        .orderBy("timestamp")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
@@ -180,9 +192,9 @@ def forward_fill(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
 def clean_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     """Raw readings -> de-duplicated, validated and forward-filled readings.
 
-    The de-duplication aggregate shuffles on (meter_id, timestamp) after a
-    map-side combine; the fill window (and every later per-meter window)
-    then shares one hash partitioning by ``meter_id``.  Keeps the helper
+    After the de-duplication the readings are hash-partitioned by
+    ``meter_id`` and sorted by time; the fill window (and every later
+    per-meter window) reuses that partitioning and order.  Keeps the helper
     columns ``_es`` and ``_micro`` for later per-meter rules.
     """
     deduped = meter_order(dedup_latest(parse_readings(raw)))

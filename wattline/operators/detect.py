@@ -29,17 +29,19 @@ def rolling_window_stats(df: DataFrame, params: Thresholds = DEFAULT) -> DataFra
     reading itself.  It is computed as the difference of two running sums
     (everything up to t - 1 s, minus everything up to t - lookback - 1 s),
     which Spark evaluates incrementally - no per-row re-aggregation of the
-    frame - and exactly, since the sums are whole micro-kWh.
+    frame - and exactly, since the sums are whole micro-kWh.  The frames
+    order by ``timestamp``, the order the de-duplication already produced.
     """
-    order = Window.partitionBy("meter_id").orderBy("_es")
-    upto_prev = order.rangeBetween(Window.unboundedPreceding, -1)
-    upto_old = order.rangeBetween(Window.unboundedPreceding, -(params.lookback_s + 1))
-    n = F.coalesce(F.count("_micro").over(upto_prev), F.lit(0)) - F.coalesce(
-        F.count("_micro").over(upto_old), F.lit(0)
-    )
-    s = F.coalesce(F.sum("_micro").over(upto_prev), F.lit(0)) - F.coalesce(
-        F.sum("_micro").over(upto_old), F.lit(0)
-    )
+
+    def running(fn: str, upto_s: int) -> F.Column:
+        return F.expr(
+            f"{fn}(_micro) OVER (PARTITION BY meter_id ORDER BY timestamp "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{upto_s}' SECOND PRECEDING)"
+        )
+
+    old = params.lookback_s + 1
+    n = F.coalesce(running("count", 1), F.lit(0)) - F.coalesce(running("count", old), F.lit(0))
+    s = F.coalesce(running("sum", 1), F.lit(0)) - F.coalesce(running("sum", old), F.lit(0))
     return (
         df.withColumn("readings_in_window", n)
         .withColumn("_win_sum", s)
@@ -72,7 +74,7 @@ def zero_run_ids(df: DataFrame) -> DataFrame:
     """Add ``_run``: the running count of non-zero readings, constant along a zero run."""
     rows = (
         Window.partitionBy("meter_id")
-        .orderBy("_es")
+        .orderBy("timestamp")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return df.withColumn("_run", F.count(F.when(F.col("_micro") != 0, F.lit(1))).over(rows))
