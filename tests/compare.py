@@ -21,6 +21,15 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _cell(v):
+    """Render one object cell; arrays become lists of floats to 12 significant digits."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return str([None if x is None or (isinstance(x, float) and math.isnan(x)) else float(f"{x:.12g}") for x in v])
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -28,7 +37,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]").astype("string")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
+            out[c] = s.map(_cell)
     return out
 
 

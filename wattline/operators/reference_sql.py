@@ -227,7 +227,7 @@ SELECT meter_id, household_id, city, house_type, avg_daily_consumption, timestam
        units_consumed, is_valid, is_imputed, rolling_avg_7d, is_spike, is_zero_extended, is_deviation, hour_of_week
 FROM silver"""
 
-ANOMALY_ALERTS_SQL = "WITH " + SILVER_CTE + r""",
+ALERTS_CTE = SILVER_CTE + r""",
 alert_rows AS (
   SELECT s.*, t.anomaly_type FROM silver s
   JOIN (VALUES ('SPIKE'), ('ZERO_EXTENDED'), ('DEVIATION')) t(anomaly_type)
@@ -248,8 +248,383 @@ pct AS (
            (CASE WHEN num < 0 THEN -1 ELSE 1 END) * CAST((2 * abs(num) * 100 + den) // (2 * den) AS DOUBLE) / 100 END
            AS deviation_pct
   FROM expectation
-)
-SELECT meter_id, household_id, timestamp, units_consumed, expected_value, anomaly_type, deviation_pct,
-       CASE WHEN abs(deviation_pct) >= 200 THEN 'HIGH' WHEN abs(deviation_pct) >= 75 THEN 'MEDIUM' ELSE 'LOW' END AS severity
-FROM pct
+),
+alerts AS (
+  SELECT meter_id, household_id, city, timestamp, units_consumed, expected_value, anomaly_type, deviation_pct,
+         CASE WHEN abs(deviation_pct) >= 200 THEN 'HIGH' WHEN abs(deviation_pct) >= 75 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+  FROM pct
+)"""
+
+ANOMALY_ALERTS_SQL = "WITH " + ALERTS_CTE + """
+SELECT meter_id, household_id, timestamp, units_consumed, expected_value, anomaly_type, deviation_pct, severity
+FROM alerts
 ORDER BY timestamp, meter_id, anomaly_type"""
+
+# ----------------------------------------------------------------- landing, quarantine and Bronze
+
+REJECT_REASON_SQL = r"""CASE WHEN meter_id IS NULL THEN 'missing_meter_id'
+     WHEN household_id IS NULL THEN 'missing_household_id'
+     WHEN NOT COALESCE(regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false)
+          OR try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_timestamp' END"""
+
+REJECTED_ROWS_QUARANTINE_SQL = """
+SELECT meter_id, household_id, timestamp, units_consumed, source_file, ingested_at, reason
+FROM (SELECT *, """ + REJECT_REASON_SQL + """ AS reason FROM meter_readings)
+WHERE reason IS NOT NULL"""
+
+BRONZE_INGEST_SQL = """
+SELECT meter_id, household_id, timestamp, units_consumed, ingested_at AS _ingestion_time,
+       CAST(ingested_at AS DATE) AS _ingestion_date, source_file AS _source_file
+FROM meter_readings"""
+
+LANDING_CSV_PARSE_SQL = r"""
+WITH f AS (
+  SELECT file_name, line_no, arrived_at, regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,]*)', 1) AS parts
+  FROM landing_csv_lines WHERE line_no <> 1 AND line <> ''
+),
+g AS (
+  SELECT *, [CASE WHEN regexp_full_match(x, '".*"') THEN x[2:-2] ELSE x END FOR x IN parts] AS u FROM f
+)
+SELECT file_name, line_no,
+       NULLIF(u[1], '') AS meter_id, NULLIF(u[2], '') AS household_id,
+       NULLIF(u[3], '') AS timestamp, NULLIF(u[4], '') AS units_consumed,
+       len(parts) <> 4 AS is_corrupt, arrived_at
+FROM g"""
+
+# ----------------------------------------------------------------- audits
+
+DUPLICATE_CONFLICTS_SQL = "WITH " + LATEST_COPY_CTE + """
+SELECT t.meter_id, t.timestamp, count(*) AS copies,
+       count(DISTINCT t.units_consumed_raw) + max(CASE WHEN t.units_consumed_raw IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       min(t.ingested_at) AS first_ingested_at, max(t.ingested_at) AS last_ingested_at,
+       any_value(d.units_consumed_raw) AS kept_value,
+       count(DISTINCT t.units_consumed_raw) + max(CASE WHEN t.units_consumed_raw IS NULL THEN 1 ELSE 0 END) > 1 AS is_conflict
+FROM typed t JOIN dedup d USING (meter_id, timestamp)
+GROUP BY t.meter_id, t.timestamp
+HAVING count(*) >= 2"""
+
+QUALITY_SUMMARY_SQL = "WITH " + SILVER_CTE + """
+SELECT (SELECT count(*) FROM silver) AS total_rows,
+       (SELECT count(*) FROM silver WHERE NOT is_valid) AS invalid_rows,
+       (SELECT count(*) FROM silver WHERE is_imputed) AS imputed_rows,
+       (SELECT count(*) FROM silver WHERE is_spike) AS spike_rows,
+       (SELECT count(*) FROM silver WHERE is_zero_extended) AS zero_extended_rows,
+       (SELECT count(*) FROM silver WHERE is_deviation) AS deviation_rows,
+       (SELECT count(*) FROM parsed WHERE meter_id IS NULL OR household_id IS NULL OR timestamp IS NULL) AS rejected_rows,
+       (SELECT count(*) FROM typed) - (SELECT count(*) FROM silver) AS duplicate_rows"""
+
+UNMATCHED_HOUSEHOLDS_SQL = "WITH " + SILVER_CTE + """
+SELECT household_id, count(*) AS readings, count(DISTINCT meter_id) AS meters, min(timestamp) AS first_ts,
+       max(timestamp) AS last_ts, CAST(sum(micro) AS DOUBLE) / 1e6 AS kwh
+FROM silver
+WHERE household_id NOT IN (SELECT household_id FROM household_info WHERE household_id IS NOT NULL)
+GROUP BY household_id"""
+
+METER_HOUSEHOLD_CHANGES_SQL = "WITH " + LATEST_COPY_CTE + """
+SELECT meter_id, timestamp AS changed_at, prev AS from_household, household_id AS to_household
+FROM (SELECT *, lag(household_id) OVER (PARTITION BY meter_id ORDER BY timestamp) AS prev FROM dedup)
+WHERE prev IS NOT NULL AND prev <> household_id"""
+
+METER_HEALTH_SCORECARD_SQL = "WITH " + SILVER_CTE + """,
+p AS (SELECT meter_id, count(*) AS n FROM typed GROUP BY meter_id)
+SELECT s.meter_id, count(*) AS readings, any_value(p.n) - count(*) AS duplicates,
+       count(*) FILTER (WHERE NOT is_valid) AS invalid, count(*) FILTER (WHERE is_imputed) AS imputed,
+       count(*) FILTER (WHERE is_spike) AS spikes, count(*) FILTER (WHERE is_zero_extended) AS zero_extended,
+       count(*) FILTER (WHERE is_deviation) AS deviations, min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       count(DISTINCT household_id) AS households,
+       count(*) FILTER (WHERE NOT is_valid) / count(*) AS invalid_share
+FROM silver s JOIN p USING (meter_id) GROUP BY s.meter_id"""
+
+INGESTION_FILE_AUDIT_SQL = r"""
+WITH r AS (
+  SELECT *, """ + REJECT_REASON_SQL + r""" AS reason,
+         CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM meter_readings
+)
+SELECT source_file, count(*) AS rows, count(reason) AS rejected,
+       count(*) - count(DISTINCT (meter_id, household_id, timestamp, units_consumed, source_file, ingested_at)) AS exact_repeats,
+       count(DISTINCT meter_id) AS meters, min(ts) AS min_ts, max(ts) AS max_ts, min(ingested_at) AS arrived_at,
+       max(date_diff('second', ts, ingested_at)) / 3600.0 AS max_lag_h
+FROM r GROUP BY source_file"""
+
+ARRIVAL_LAG_SUMMARY_SQL = "WITH " + TYPED_READINGS_CTE + """,
+per_reading AS (
+  SELECT meter_id, timestamp, date_diff('second', timestamp, min(ingested_at)) AS lag_s, count(*) AS copies
+  FROM typed GROUP BY meter_id, timestamp
+)
+SELECT meter_id, CAST(timestamp AS DATE) AS date, count(*) AS readings, avg(lag_s) AS mean_lag_s,
+       max(lag_s) AS max_lag_s, count(*) FILTER (WHERE lag_s > 86400) AS late_readings,
+       count(*) FILTER (WHERE copies > 1) AS resent_readings
+FROM per_reading GROUP BY ALL"""
+
+METER_GAP_REPORT_SQL = "WITH " + LATEST_COPY_CTE + """
+SELECT meter_id, timestamp AS last_before, nxt AS first_after, date_diff('second', timestamp, nxt) / 3600.0 - 1 AS gap_hours
+FROM (SELECT *, lead(timestamp) OVER (PARTITION BY meter_id ORDER BY timestamp) AS nxt FROM dedup)
+WHERE nxt IS NOT NULL AND date_diff('second', timestamp, nxt) > 3600"""
+
+METER_COMPLETENESS_MONTHLY_SQL = "WITH " + LATEST_COPY_CTE + """,
+hours AS (SELECT DISTINCT meter_id, date_trunc('hour', timestamp) AS h FROM dedup),
+span AS (SELECT meter_id, min(h) AS lo, max(h) AS hi FROM hours GROUP BY meter_id),
+months AS (
+  SELECT meter_id, lo, hi, unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS m
+  FROM span
+),
+covered AS (SELECT meter_id, date_trunc('month', h) AS m, count(*) AS c FROM hours GROUP BY ALL)
+SELECT months.meter_id, strftime(months.m, '%Y-%m') AS month,
+       date_diff('hour', greatest(lo, months.m), least(hi, months.m + INTERVAL 1 MONTH - INTERVAL 1 HOUR)) + 1 AS expected_hours,
+       COALESCE(c, 0) AS covered_hours,
+       COALESCE(c, 0) / (date_diff('hour', greatest(lo, months.m), least(hi, months.m + INTERVAL 1 MONTH - INTERVAL 1 HOUR)) + 1) AS completeness
+FROM months LEFT JOIN covered ON months.meter_id = covered.meter_id AND months.m = covered.m"""
+
+HOUSEHOLD_CONFLICTS_SQL = "WITH " + HOUSEHOLD_DIMENSION_CTE + """
+SELECT h.household_id, count(*) AS rows, count(DISTINCT (h.city, h.house_type, h.avg_daily_consumption)) AS distinct_versions,
+       count(DISTINCT h.city) AS cities, any_value(d.city) AS kept_city
+FROM household_info h LEFT JOIN dim d USING (household_id)
+WHERE h.household_id IS NOT NULL
+GROUP BY h.household_id
+HAVING count(DISTINCT (h.city, h.house_type, h.avg_daily_consumption)) > 1"""
+
+# ----------------------------------------------------------------- analyses
+
+CITY_DAILY_LOAD_SQL = "WITH " + SILVER_CTE + """
+SELECT city, CAST(timestamp AS DATE) AS date, CAST(sum(micro) AS DOUBLE) / 1e6 AS total_kwh,
+       count(DISTINCT meter_id) AS meters, count(*) AS readings,
+       CAST(COALESCE(sum(micro) FILTER (WHERE is_imputed), 0) AS DOUBLE) / 1e6 AS imputed_kwh
+FROM silver GROUP BY ALL"""
+
+HOUSEHOLD_HOURLY_LOAD_SQL = "WITH " + SILVER_CTE + """
+SELECT household_id, date_trunc('hour', timestamp) AS hour_start, CAST(sum(micro) AS DOUBLE) / 1e6 AS kwh,
+       count(DISTINCT meter_id) AS meters, count(*) AS readings,
+       count(*) FILTER (WHERE is_spike OR is_zero_extended OR is_deviation) AS anomalies
+FROM silver GROUP BY ALL"""
+
+ALERT_SEVERITY_SUMMARY_SQL = "WITH " + ALERTS_CTE + """
+SELECT city, CAST(timestamp AS DATE) AS date, anomaly_type, severity, count(*) AS alerts, count(DISTINCT meter_id) AS meters
+FROM alerts GROUP BY ALL"""
+
+TOP_ANOMALOUS_METERS_MONTHLY_SQL = "WITH " + ALERTS_CTE + """,
+per_meter AS (
+  SELECT strftime(timestamp, '%Y-%m') AS month, meter_id, count(*) AS alerts,
+         count(*) FILTER (WHERE severity = 'HIGH') AS high_alerts
+  FROM alerts GROUP BY ALL
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, meter_id, alerts, high_alerts FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY alerts DESC, meter_id) AS rank FROM per_meter
+) WHERE rank <= 10"""
+
+OUTAGE_EVENTS_BY_CITY_SQL = "WITH " + FLAGGED_CTE + "," + HOUSEHOLD_DIMENSION_CTE + """,
+z AS (
+  SELECT meter_id, run_id, min(timestamp) AS run_start, count(*) AS readings,
+         arg_min(household_id, timestamp) AS first_household
+  FROM runs WHERE micro = 0 GROUP BY meter_id, run_id HAVING count(*) >= 3
+)
+SELECT d.city, CAST(run_start AS DATE) AS date, count(*) AS outages, count(DISTINCT meter_id) AS meters,
+       sum(readings) AS zero_readings, max(readings) AS longest
+FROM z LEFT JOIN dim d ON z.first_household = d.household_id GROUP BY ALL"""
+
+HOUSEHOLD_DECLARED_VS_ACTUAL_SQL = "WITH " + DAILY_CTE + """
+SELECT d.household_id, count(DISTINCT date) AS days, CAST(sum(s) AS DOUBLE) / count(DISTINCT date) / 1e6 AS actual_daily_kwh,
+       any_value(m.avg_daily_consumption) AS declared_daily_kwh,
+       CASE WHEN any_value(m.avg_daily_consumption) <> 0
+            THEN CAST(sum(s) AS DOUBLE) / count(DISTINCT date) / 1e6 / any_value(m.avg_daily_consumption) END AS ratio
+FROM daily d LEFT JOIN dim m USING (household_id) GROUP BY d.household_id"""
+
+MONTHLY_CTE = DAILY_CTE + """,
+monthly AS (
+  SELECT household_id, strftime(date, '%Y-%m') AS month, sum(s) AS s, CAST(sum(s) AS DOUBLE) / 1e6 AS total_kwh_monthly
+  FROM daily GROUP BY ALL
+)"""
+
+TOP_HOUSEHOLDS_MONTHLY_SQL = "WITH " + MONTHLY_CTE + """
+SELECT city, month, CAST(rank AS INTEGER) AS rank, household_id, total_kwh_monthly FROM (
+  SELECT m.*, d.city, row_number() OVER (PARTITION BY d.city, m.month ORDER BY m.s DESC, m.household_id) AS rank
+  FROM monthly m LEFT JOIN dim d USING (household_id)
+) WHERE rank <= 5"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = "WITH " + MONTHLY_CTE + """
+SELECT m.household_id, m.month, m.total_kwh_monthly, p.total_kwh_monthly AS prev_kwh,
+       CASE WHEN p.s > 0 THEN (CASE WHEN m.s < p.s THEN -1 ELSE 1 END)
+            * CAST((2 * abs(m.s - p.s) * 100 * 100 + p.s) // (2 * p.s) AS DOUBLE) / 100 END AS change_pct
+FROM monthly m LEFT JOIN monthly p
+  ON m.household_id = p.household_id
+ AND p.month = strftime(strptime(m.month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')"""
+
+DAY_TOTALS_CTE = FILLED_CTE + """,
+day_totals AS (
+  SELECT meter_id, CAST(timestamp AS DATE) AS date, count(*) AS readings, sum(micro) AS s,
+         CAST(sum(micro) AS DOUBLE) / 1e6 AS total_kwh
+  FROM exact GROUP BY ALL
+)"""
+
+WEEKDAY_WEEKEND_RATIO_SQL = "WITH " + DAY_TOTALS_CTE + """,
+w AS (
+  SELECT meter_id,
+         count(*) FILTER (WHERE dayofweek(date) NOT IN (0, 6)) AS weekday_days,
+         count(*) FILTER (WHERE dayofweek(date) IN (0, 6)) AS weekend_days,
+         CAST(sum(s) FILTER (WHERE dayofweek(date) NOT IN (0, 6)) AS DOUBLE)
+           / count(*) FILTER (WHERE dayofweek(date) NOT IN (0, 6)) / 1e6 AS weekday_mean,
+         CAST(sum(s) FILTER (WHERE dayofweek(date) IN (0, 6)) AS DOUBLE)
+           / count(*) FILTER (WHERE dayofweek(date) IN (0, 6)) / 1e6 AS weekend_mean
+  FROM day_totals GROUP BY meter_id
+)
+SELECT meter_id, weekday_days, weekend_days, weekday_mean, weekend_mean,
+       CASE WHEN weekday_mean <> 0 THEN weekend_mean / weekday_mean END AS ratio
+FROM w"""
+
+TYPICAL_DAY_PROFILE_MEDIAN_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, CAST(hour AS INTEGER) AS hour, any_value(n) AS n, median(units_consumed) AS median_kwh,
+       max(units_consumed) FILTER (WHERE rn = (n + 9) // 10) AS p10_kwh,
+       max(units_consumed) FILTER (WHERE rn = (9 * n + 9) // 10) AS p90_kwh
+FROM (
+  SELECT meter_id, hour(timestamp) AS hour, units_consumed,
+         row_number() OVER (PARTITION BY meter_id, hour(timestamp) ORDER BY micro) AS rn,
+         count(*) OVER (PARTITION BY meter_id, hour(timestamp)) AS n
+  FROM exact
+) GROUP BY meter_id, hour"""
+
+CITY_HOURS_CTE = SILVER_CTE + """,
+attrs AS (
+  SELECT meter_id, city, house_type FROM silver
+  QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY timestamp DESC) = 1
+),
+hourly AS (
+  SELECT meter_id, date_trunc('hour', timestamp) AS hour_start, sum(micro) AS s FROM silver GROUP BY ALL
+),
+city_hours AS (
+  SELECT a.city, h.hour_start, sum(h.s) AS load, count(DISTINCT h.meter_id) AS meters
+  FROM hourly h LEFT JOIN attrs a USING (meter_id) GROUP BY ALL
+)"""
+
+PEAK_DEMAND_CITY_HOUR_SQL = "WITH " + CITY_HOURS_CTE + """
+SELECT city, CAST(hour_start AS DATE) AS date, hour_start AS peak_hour_start, CAST(load AS DOUBLE) / 1e6 AS peak_kwh, meters
+FROM city_hours
+QUALIFY row_number() OVER (PARTITION BY city, CAST(hour_start AS DATE) ORDER BY load DESC, hour_start) = 1"""
+
+LOAD_DURATION_CURVE_SQL = "WITH " + CITY_HOURS_CTE + """
+SELECT city, hour_start, row_number() OVER (PARTITION BY city ORDER BY load DESC, hour_start) AS rank,
+       CAST(load AS DOUBLE) / 1e6 AS load_kwh,
+       row_number() OVER (PARTITION BY city ORDER BY load DESC, hour_start) / count(*) OVER (PARTITION BY city) AS exceedance
+FROM city_hours"""
+
+HOUSE_TYPE_HOURLY_PROFILE_SQL = "WITH " + CITY_HOURS_CTE + """
+SELECT a.house_type, CASE WHEN dayofweek(hour_start) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind,
+       CAST(hour(hour_start) AS INTEGER) AS hour, CAST(sum(s) AS DOUBLE) / count(*) / 1e6 AS mean_kwh,
+       count(*) AS meter_hours, count(DISTINCT h.meter_id) AS meters
+FROM hourly h LEFT JOIN attrs a USING (meter_id) GROUP BY ALL"""
+
+SLIDING_PEAK_LOAD_SQL = "WITH " + SILVER_CTE + """,
+win AS (
+  SELECT city, date_trunc('hour', timestamp) - k * INTERVAL 1 HOUR AS start, micro
+  FROM silver, (SELECT unnest([0, 1, 2]) AS k)
+),
+loads AS (SELECT city, start, sum(micro) AS load FROM win GROUP BY ALL)
+SELECT city, CAST(start AS DATE) AS date, start AS peak_window_start, CAST(load AS DOUBLE) / 1e6 AS peak_kwh
+FROM loads
+QUALIFY row_number() OVER (PARTITION BY city, CAST(start AS DATE) ORDER BY load DESC, start) = 1"""
+
+CITY_HOUSE_TYPE_CUBE_SQL = "WITH " + SILVER_CTE + """
+SELECT CASE WHEN GROUPING(city) = 0 AND GROUPING(house_type) = 0 THEN 'city_type'
+            WHEN GROUPING(city) = 0 THEN 'city' WHEN GROUPING(house_type) = 0 THEN 'type' ELSE 'all' END AS level,
+       city, house_type, strftime(timestamp, '%Y-%m') AS month, CAST(sum(micro) AS DOUBLE) / 1e6 AS total_kwh,
+       count(DISTINCT meter_id) AS meters, count(DISTINCT household_id) AS households, count(*) AS readings
+FROM silver
+GROUP BY GROUPING SETS ((city, house_type, strftime(timestamp, '%Y-%m')), (city, strftime(timestamp, '%Y-%m')),
+                        (house_type, strftime(timestamp, '%Y-%m')), (strftime(timestamp, '%Y-%m')))"""
+
+# One conditional sum per hour of the day, 0..23.
+_HOUR_SUMS = ", ".join(
+    f"CAST(sum(micro) FILTER (WHERE hour(timestamp) = {h}) AS DOUBLE) / 1e6" for h in range(24)
+)
+
+DAILY_LOAD_SHAPE_MATRIX_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, date, hourly_kwh, total_kwh, CAST(len(list_filter(hourly_kwh, lambda x: x IS NOT NULL)) AS INTEGER) AS hours_present
+FROM (
+  SELECT meter_id, CAST(timestamp AS DATE) AS date, [""" + _HOUR_SUMS + """] AS hourly_kwh,
+         CAST(sum(micro) AS DOUBLE) / 1e6 AS total_kwh
+  FROM exact GROUP BY ALL
+)"""
+
+FILL_ABSENT_HOURS_SQL = "WITH " + FILLED_CTE + """,
+g AS (
+  SELECT *, date_trunc('hour', timestamp) AS h,
+         lead(date_trunc('hour', timestamp)) OVER (PARTITION BY meter_id ORDER BY timestamp) AS nh
+  FROM filled
+),
+made AS (
+  SELECT meter_id, household_id, h + k * INTERVAL 1 HOUR AS timestamp, units_consumed
+  FROM (SELECT *, unnest(range(1, CAST(date_diff('hour', h, nh) AS BIGINT))) AS k FROM g
+        WHERE nh IS NOT NULL AND date_diff('hour', h, nh) - 1 BETWEEN 1 AND 24)
+)
+SELECT meter_id, household_id, timestamp, units_consumed, is_imputed, false AS is_filled FROM filled
+UNION ALL
+SELECT meter_id, household_id, timestamp, units_consumed, true, true FROM made"""
+
+DAILY_TOTALS_AS_OF_SQL = "WITH " + DAY_TOTALS_CTE.replace(
+    "FROM meter_readings)", "FROM meter_readings WHERE ingested_at <= TIMESTAMP '2026-04-15 00:00:00')"
+) + """
+SELECT meter_id, date, readings, total_kwh FROM day_totals"""
+
+EXPONENTIAL_SMOOTHING_FORECAST_SQL = "WITH RECURSIVE " + DAY_TOTALS_CTE + """,
+ordered AS (SELECT meter_id, date, total_kwh, row_number() OVER (PARTITION BY meter_id ORDER BY date) AS rn FROM day_totals),
+smooth AS (
+  SELECT meter_id, rn, date, total_kwh, total_kwh AS smoothed FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.meter_id, o.rn, o.date, o.total_kwh, 0.7 * s.smoothed + 0.3 * o.total_kwh
+  FROM ordered o JOIN smooth s ON o.meter_id = s.meter_id AND o.rn = s.rn + 1
+)
+SELECT meter_id, date, total_kwh, smoothed, smoothed AS forecast_next_day FROM smooth"""
+
+FORECAST_ERROR_MAPE_SQL = "WITH " + DAILY_CTE + """,
+sma AS (
+  SELECT *, CAST(sum(s) OVER w AS DOUBLE) / count(*) OVER w / 1e6 AS sma FROM daily
+  WINDOW w AS (PARTITION BY meter_id ORDER BY date, household_id ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+),
+scored AS (
+  SELECT meter_id, CAST(s AS DOUBLE) / 1e6 AS actual,
+         lag(sma) OVER (PARTITION BY meter_id ORDER BY date, household_id) AS forecast
+  FROM sma
+)
+SELECT meter_id, count(*) AS days_scored, 100 * avg(abs(actual - forecast) / actual) AS mape,
+       avg(forecast - actual) AS bias_kwh
+FROM scored WHERE forecast IS NOT NULL AND actual > 0 GROUP BY meter_id"""
+
+DETECTION_RECALL_SQL = "WITH " + ALERTS_CTE + """,
+events AS (SELECT DISTINCT meter_id, start_ts, end_ts, kind, COALESCE(end_ts, start_ts) AS until FROM anomaly_labels),
+kinds AS (SELECT * FROM (VALUES ('outage', 'ZERO_EXTENDED'), ('spike', 'SPIKE')) k(kind, anomaly_type)),
+faults AS (SELECT e.*, k.anomaly_type FROM events e JOIN kinds k USING (kind)),
+detected AS (
+  SELECT kind, count(*) AS detected FROM faults f
+  WHERE EXISTS (SELECT 1 FROM alerts a WHERE a.meter_id = f.meter_id AND a.anomaly_type = f.anomaly_type
+                AND a.timestamp BETWEEN f.start_ts AND f.until)
+  GROUP BY kind
+),
+false_alarms AS (
+  SELECT k.kind, count(*) AS false_alarms FROM kinds k JOIN alerts a USING (anomaly_type)
+  WHERE EXISTS (SELECT 1 FROM events e WHERE e.kind = 'normal' AND e.meter_id = a.meter_id
+                AND a.timestamp BETWEEN e.start_ts AND e.until)
+  GROUP BY k.kind
+),
+counts AS (SELECT kind, count(*) AS events FROM faults GROUP BY kind)
+SELECT k.kind, COALESCE(c.events, 0) AS events, COALESCE(d.detected, 0) AS detected,
+       CASE WHEN COALESCE(c.events, 0) > 0 THEN COALESCE(d.detected, 0) / c.events END AS recall,
+       COALESCE(f.false_alarms, 0) AS false_alarms
+FROM kinds k LEFT JOIN counts c USING (kind) LEFT JOIN detected d USING (kind) LEFT JOIN false_alarms f USING (kind)"""
+
+SPIKE_FACTOR_TUNING_SQL = "WITH " + FLAGGED_CTE + """,
+events AS (SELECT DISTINCT meter_id, start_ts, end_ts, kind, COALESCE(end_ts, start_ts) AS until FROM anomaly_labels),
+pos AS (SELECT r.* FROM rolled r WHERE EXISTS (SELECT 1 FROM events e WHERE e.kind = 'spike' AND e.meter_id = r.meter_id AND e.start_ts = r.timestamp)),
+neg AS (SELECT r.* FROM rolled r WHERE EXISTS (SELECT 1 FROM events e WHERE e.kind = 'normal' AND e.meter_id = r.meter_id
+                                              AND r.timestamp BETWEEN e.start_ts AND e.until)),
+factors AS (SELECT 2.0 + 0.5 * i AS factor, CAST(20 + 5 * i AS HUGEINT) AS f10 FROM range(0, 9) t(i)),
+scored AS (
+  SELECT f.factor,
+         (SELECT count(*) FROM pos WHERE readings_in_window >= 1 AND 10 * micro * readings_in_window > f.f10 * win_sum) AS tp,
+         (SELECT count(*) FROM neg WHERE readings_in_window >= 1 AND 10 * micro * readings_in_window > f.f10 * win_sum) AS fp,
+         (SELECT count(*) FROM pos) - (SELECT count(*) FROM pos WHERE readings_in_window >= 1 AND 10 * micro * readings_in_window > f.f10 * win_sum) AS fn
+  FROM factors f
+),
+f1 AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1 FROM scored)
+SELECT CAST(factor AS DOUBLE) AS factor, tp, fp, fn, f1,
+       COALESCE(f1 IS NOT NULL AND row_number() OVER (ORDER BY f1 DESC NULLS LAST, factor) = 1, false) AS is_best
+FROM f1"""
