@@ -25,7 +25,9 @@ def _cell(v):
     """Render one object cell; arrays become lists of floats to 12 significant digits."""
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
         return str([None if x is None or (isinstance(x, float) and math.isnan(x)) else float(f"{x:.12g}") for x in v])
     return str(v)
 
