@@ -154,19 +154,27 @@ def sliding_peak_load(silver: DataFrame, width_hours: int = 3) -> DataFrame:
 
 
 def city_house_type_cube(silver: DataFrame) -> DataFrame:
-    """Monthly energy by city and house type, with city, house type and overall subtotals."""
-    s = silver.withColumn("month", month_key("timestamp"))
-    g = s.groupingSets(
+    """Monthly energy by city and house type, with city, house type and overall subtotals.
+
+    Readings are first reduced to one row per (city, house_type, month,
+    meter, household) - a map-side combined aggregate - so the grouping-set
+    expansion and the distinct counts work on that small table, not on the
+    readings.
+    """
+    base = silver.groupBy(
+        "city", "house_type", month_key("timestamp").alias("month"), "meter_id", "household_id"
+    ).agg(F.sum("_micro").alias("_s0"), F.count(F.lit(1)).alias("_n0"))
+    g = base.groupingSets(
         [["city", "house_type", "month"], ["city", "month"], ["house_type", "month"], ["month"]],
         "city",
         "house_type",
         "month",
     ).agg(
         (F.grouping("city") * 2 + F.grouping("house_type")).alias("_gid"),
-        F.sum("_micro").alias("_s"),
+        F.sum("_s0").alias("_s"),
         F.countDistinct("meter_id").alias("meters"),
         F.countDistinct("household_id").alias("households"),
-        F.count(F.lit(1)).alias("readings"),
+        F.sum("_n0").alias("readings"),
     )
     level = (
         F.when(F.col("_gid") == 0, F.lit("city_type"))

@@ -137,13 +137,18 @@ def dedup_latest(parsed: DataFrame) -> DataFrame:
     hash-partitioned by ``meter_id`` and sorted by (meter_id, timestamp), so
     every later per-meter window reuses both.
     """
-    distinct_copies = parsed.dropDuplicates(list(PARSED_COLUMNS)).repartition("meter_id")
+    return latest_of_copies(distinct_copies_by_meter(parsed))
+
+
+def distinct_copies_by_meter(parsed: DataFrame) -> DataFrame:
+    """Typed readings with exact repeats collapsed (map-side), hash-partitioned by meter_id."""
+    return parsed.dropDuplicates(list(PARSED_COLUMNS)).repartition("meter_id")
+
+
+def latest_of_copies(copies: DataFrame) -> DataFrame:
+    """Keep the winning copy per (meter_id, timestamp) of meter-partitioned copies."""
     w = Window.partitionBy("meter_id", "timestamp").orderBy(*latest_copy_order())
-    return (
-        distinct_copies.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    return copies.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def validity_flags(df: DataFrame, value_col: str = "units_consumed_raw") -> DataFrame:
@@ -197,7 +202,12 @@ def clean_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     per-meter window) reuses that partitioning and order.  Keeps the helper
     columns ``_es`` and ``_micro`` for later per-meter rules.
     """
-    deduped = meter_order(dedup_latest(parse_readings(raw)))
+    return clean_copies(distinct_copies_by_meter(parse_readings(raw)), params)
+
+
+def clean_copies(copies: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
+    """Meter-partitioned copies -> de-duplicated, validated and forward-filled readings."""
+    deduped = meter_order(latest_of_copies(copies))
     return forward_fill(validity_flags(deduped), params)
 
 

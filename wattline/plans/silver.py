@@ -19,7 +19,6 @@ from wattline.operators.clean import (
     clean_readings,
     enrich_households,
     household_dimension,
-    parse_readings,
 )
 from wattline.operators.detect import detect_anomalies
 
@@ -53,6 +52,19 @@ def flagged_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     return detect_anomalies(clean_readings(raw, params), params)
 
 
+def household_pairs(raw: DataFrame) -> DataFrame:
+    """Every (meter_id, household_id) pair delivered, for the per-meter household map.
+
+    A superset of the pairs Silver keeps is harmless (unused map entries), so
+    this reads just the two id columns and combines them map-side - no
+    timestamp parsing and only a small shuffle.
+    """
+    ids = raw.select("meter_id", "household_id").where(
+        F.col("meter_id").isNotNull() & F.col("household_id").isNotNull()
+    )
+    return ids.distinct()
+
+
 def silver_from_raw(
     raw: DataFrame,
     households: DataFrame,
@@ -65,8 +77,7 @@ def silver_from_raw(
     micro-kWh) for rollups that run in the same plan.
     """
     flagged = flagged_readings(raw, params)
-    pairs = parse_readings(raw).select("meter_id", "household_id")
-    enriched = enrich_households(flagged, household_dimension(households), pairs_source=pairs)
+    enriched = enrich_households(flagged, household_dimension(households), pairs_source=household_pairs(raw))
     cols = list(SILVER_COLUMNS) + (list(HELPER_COLUMNS) if keep_helpers else [])
     return enriched.select(*cols)
 

@@ -76,9 +76,10 @@ def enrich_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings with household attributes, each reading once."""
     raw = _raw(spark, tables_dir)
     filled = clean.clean_readings(raw, DEFAULT)
-    pairs = clean.parse_readings(raw).select("meter_id", "household_id")
     out = clean.enrich_households(
-        filled, clean.household_dimension(_households(spark, tables_dir)), pairs_source=pairs
+        filled,
+        clean.household_dimension(_households(spark, tables_dir)),
+        pairs_source=silver_plan.household_pairs(raw),
     )
     return out.select(
         "meter_id",
