@@ -21,7 +21,6 @@ from wattline.operators import clean, quality, rollup
 from wattline.plans import silver as silver_plan
 from wattline.sources import bronze as bronze_io
 from wattline.sources.counting import write_counted
-from wattline.sources.landing import parse_landing_lines
 from wattline.sources.reports import write_csv_report
 from wattline.sources.tables import DEFAULT_FORMAT
 

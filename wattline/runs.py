@@ -11,7 +11,6 @@ wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT
 from wattline.operators import alerts as alerts_ops
