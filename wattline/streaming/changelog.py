@@ -23,20 +23,49 @@ def batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"_batch={batch_id:020d}")
 
 
-def write_changes(changes: DataFrame, root: str, batch_id: int, alive: F.Column | None = None) -> None:
-    """Write one micro-batch's changed rows (idempotent for a replayed batch id)."""
+def write_changes(
+    changes: DataFrame,
+    root: str,
+    batch_id: int,
+    alive: F.Column | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Write one micro-batch's changed rows (idempotent for a replayed batch id).
+
+    ``partition_by`` lays each batch out by columns readers filter on, so a
+    later batch can read back only the slices it needs.
+    """
     out = changes.withColumn("_alive", alive if alive is not None else F.lit(True))
-    out.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def read_current(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current rows: for each key, the rows written by the latest batch that touched it."""
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_folder(root, batch_id))
+
+
+def read_current(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    keys: list[str],
+    partitions: T.StructType | None = None,
+    where: F.Column | None = None,
+) -> DataFrame:
+    """Current rows: for each key, the rows written by the latest batch that touched it.
+
+    ``partitions`` declares the columns the batches were partitioned by and
+    ``where`` filters on them, pruning whole folders before any row is read.
+    """
+    extra = list(partitions.fields) if partitions is not None else []
     full = T.StructType(
-        schema.fields + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
+        schema.fields
+        + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
+        + extra
     )
     if not _path_exists(spark, root):
         return spark.createDataFrame([], schema)
     data = spark.read.schema(full).parquet(root)
+    if where is not None:
+        data = data.where(where)
     latest = data.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
     return (
         data.join(latest, [*keys, "_batch"], "left_semi")
