@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

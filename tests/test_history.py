@@ -25,6 +25,7 @@ def test_first_closed_totals_match_recompute_at_close(spark, odd_dir):
         mine = first.where(F.col("date") == F.lit(day)).select("meter_id", "readings", "_s")
         assert brute.exceptAll(mine).count() == 0, day
         assert mine.exceptAll(brute).count() == 0, day
+    first.unpersist()
 
 
 def test_as_of_after_last_arrival_equals_final_daily_totals(spark, sf001):
