@@ -193,3 +193,10 @@ def test_hour_start_follows_the_wall_clock(spark):
     raw = at_hours(spark, [(6, "1")], start=dt.datetime(2026, 3, 2, 0, 30, 0))
     s = silver_plan.silver_from_raw(raw, households(spark, []), keep_helpers=True)
     assert rollup.hourly_consumption(s).first().hour_start == dt.datetime(2026, 3, 2, 6, 0)
+
+
+def test_hour_start_late_in_the_hour_and_with_fractions(spark):
+    from wattline.functions.calendar import hour_start
+
+    df = spark.sql("SELECT timestamp_ntz'2026-03-02 06:59:59.75' AS t")
+    assert df.select(hour_start("t")).first()[0] == dt.datetime(2026, 3, 2, 6, 0)

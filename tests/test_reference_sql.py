@@ -63,6 +63,11 @@ CASES = {
     "forecast_error_mape": (runs.forecast_error_mape, ref.FORECAST_ERROR_MAPE_SQL),
     "detection_recall": (runs.detection_recall, ref.DETECTION_RECALL_SQL),
     "spike_factor_tuning": (runs.spike_factor_tuning, ref.SPIKE_FACTOR_TUNING_SQL),
+    "bronze_append_restart": (runs.bronze_append_restart, ref.BRONZE_APPEND_RESTART_SQL),
+    "late_data_upsert": (runs.late_data_upsert, ref.LATE_DATA_UPSERT_SQL),
+    "gold_build": (runs.gold_build, ref.GOLD_BUILD_SQL),
+    "csv_report_export": (runs.csv_report_export, ref.CSV_REPORT_EXPORT_SQL),
+    "raw_to_reports": (runs.raw_to_reports, ref.RAW_TO_REPORTS_SQL),
 }
 
 

@@ -17,7 +17,7 @@ def _c(col: Column | str) -> Column:
 def hour_start(col: Column | str) -> Column:
     """The timestamp cut to its whole wall-clock hour (stays ``timestamp_ntz``)."""
     c = _c(col)
-    into_hour = F.minute(c) * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    into_hour = F.minute(c).cast("bigint") * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
     return F.timestamp_add("MICROSECOND", -into_hour, c)
 
 

@@ -628,3 +628,60 @@ f1 AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn)
 SELECT CAST(factor AS DOUBLE) AS factor, tp, fp, fn, f1,
        COALESCE(f1 IS NOT NULL AND row_number() OVER (ORDER BY f1 DESC NULLS LAST, factor) = 1, false) AS is_best
 FROM f1"""
+
+# ----------------------------------------------------------------- landing batches, streams and job reports
+
+LANDING_AS_READINGS_CTE = r"""
+landing_rows AS (
+  SELECT meter_id, household_id, timestamp, units_consumed, file_name AS source_file, arrived_at AS ingested_at
+  FROM (""" + LANDING_CSV_PARSE_SQL + r""")
+)"""
+
+BRONZE_APPEND_RESTART_SQL = "WITH " + LANDING_AS_READINGS_CTE + """
+SELECT meter_id, household_id, timestamp, units_consumed, ingested_at AS _ingestion_time,
+       CAST(ingested_at AS DATE) AS _ingestion_date, source_file AS _source_file
+FROM (SELECT meter_id, household_id, timestamp, units_consumed, source_file, ingested_at FROM meter_readings
+      UNION ALL SELECT * FROM landing_rows)"""
+
+# Silver over the readings plus the late landing delivery: the same statement with both as input.
+LATE_DATA_UPSERT_SQL = "WITH " + LANDING_AS_READINGS_CTE + ", " + SILVER_CTE.replace(
+    "FROM meter_readings)",
+    "FROM (SELECT meter_id, household_id, timestamp, units_consumed, source_file, ingested_at FROM meter_readings "
+    "UNION ALL SELECT * FROM landing_rows))",
+) + """
+SELECT meter_id, household_id, city, house_type, avg_daily_consumption, timestamp, units_consumed_raw,
+       units_consumed, is_valid, is_imputed, rolling_avg_7d, is_spike, is_zero_extended, is_deviation, hour_of_week
+FROM silver"""
+
+STREAM_HOURLY_ROLLUP_SQL = "WITH " + FILLED_CTE + """
+SELECT meter_id, date_trunc('hour', timestamp) AS hour_start, count(*) AS readings,
+       CAST(sum(micro) AS DOUBLE) / 1e6 / count(*) AS avg_kwh, min(units_consumed_raw) AS min_kwh,
+       max(units_consumed_raw) AS max_kwh, CAST(sum(micro) AS DOUBLE) / 1e6 AS sum_kwh
+FROM exact WHERE is_valid GROUP BY ALL"""
+
+STREAM_QUALITY_COUNTERS_SQL = "WITH " + TYPED_READINGS_CTE + """,
+flags AS (
+  SELECT p.*, date_trunc('hour', ingested_at) AS arrival_hour,
+         (meter_id IS NULL OR household_id IS NULL OR timestamp IS NULL) AS rejected
+  FROM parsed p
+)
+SELECT arrival_hour, count(*) AS rows, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE NOT rejected AND NOT COALESCE(units_consumed_raw >= 0 AND isfinite(units_consumed_raw), false))
+         AS invalid_values,
+       count(*) FILTER (WHERE NOT rejected AND date_diff('second', timestamp, ingested_at) > 86400) AS late_rows
+FROM flags GROUP BY arrival_hour"""
+
+GOLD_BUILD_SQL = "WITH " + DAILY_CTE + """
+SELECT 'hourly_consumption' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT meter_id, date_trunc('hour', timestamp) FROM silver)) AS rows
+UNION ALL SELECT 'daily_consumption', (SELECT count(*) FROM daily)
+UNION ALL SELECT 'monthly_consumption', (SELECT count(*) FROM (SELECT DISTINCT household_id, strftime(date, '%Y-%m') FROM daily))
+UNION ALL SELECT 'consumption_trends', (SELECT count(*) FROM daily)
+UNION ALL SELECT 'anomaly_alerts', (SELECT CAST(sum(anomaly_count) AS BIGINT) FROM daily)"""
+
+CSV_REPORT_EXPORT_SQL = GOLD_BUILD_SQL.replace("AS table_name", "AS report_name")
+
+RAW_TO_REPORTS_SQL = "WITH gold AS (" + GOLD_BUILD_SQL + "), silver_rows AS (" + SILVER_CLEAN_SQL + """)
+SELECT 'bronze' AS stage, 'bronze' AS table_name, (SELECT count(*) FROM meter_readings) AS rows
+UNION ALL SELECT 'silver', 'silver', (SELECT count(*) FROM silver_rows)
+UNION ALL SELECT 'gold', table_name, rows FROM gold
+UNION ALL SELECT 'report', table_name, rows FROM gold"""
