@@ -68,6 +68,7 @@ CASES = {
     "gold_build": (runs.gold_build, ref.GOLD_BUILD_SQL),
     "csv_report_export": (runs.csv_report_export, ref.CSV_REPORT_EXPORT_SQL),
     "raw_to_reports": (runs.raw_to_reports, ref.RAW_TO_REPORTS_SQL),
+    "daily_restatements": (runs.daily_restatements, ref.DAILY_RESTATEMENTS_SQL),
 }
 
 

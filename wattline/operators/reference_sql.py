@@ -685,3 +685,33 @@ SELECT 'bronze' AS stage, 'bronze' AS table_name, (SELECT count(*) FROM meter_re
 UNION ALL SELECT 'silver', 'silver', (SELECT count(*) FROM silver_rows)
 UNION ALL SELECT 'gold', table_name, rows FROM gold
 UNION ALL SELECT 'report', table_name, rows FROM gold"""
+
+# Brute force: every meter-day recomputed at its own close (end of day + 6 h) from the rows known then.
+DAILY_RESTATEMENTS_SQL = "WITH " + DAY_TOTALS_CTE + r""",
+closes AS (SELECT DISTINCT CAST(timestamp AS DATE) AS d FROM typed),
+known AS (
+  SELECT c.d, t.* FROM closes c JOIN typed t ON t.ingested_at <= c.d + INTERVAL 30 HOUR AND CAST(t.timestamp AS DATE) <= c.d
+),
+known_latest AS (
+  SELECT * FROM known
+  QUALIFY row_number() OVER (
+    PARTITION BY d, meter_id, timestamp
+    ORDER BY ingested_at DESC NULLS LAST, units_consumed_raw DESC NULLS LAST,
+             household_id ASC NULLS LAST, source_file ASC NULLS LAST) = 1
+),
+known_filled AS (
+  SELECT d, meter_id, timestamp,
+         CASE WHEN ok THEN units_consumed_raw
+              ELSE COALESCE(last_value(CASE WHEN ok THEN units_consumed_raw END IGNORE NULLS) OVER (
+                     PARTITION BY d, meter_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) END AS v
+  FROM (SELECT *, COALESCE(units_consumed_raw >= 0 AND isfinite(units_consumed_raw), false) AS ok FROM known_latest)
+),
+first AS (
+  SELECT meter_id, d AS date, count(*) AS readings, sum(CAST(CAST(CAST(v AS DECIMAL(18,6)) * 1000000 AS BIGINT) AS HUGEINT)) AS s
+  FROM known_filled WHERE CAST(timestamp AS DATE) = d GROUP BY ALL
+)
+SELECT f.meter_id, f.date, k.readings AS first_readings, f.readings AS final_readings,
+       CAST(k.s AS DOUBLE) / 1e6 AS first_total, CAST(f.s AS DOUBLE) / 1e6 AS final_total,
+       CAST(COALESCE(f.s - k.s, f.s) AS DOUBLE) / 1e6 AS delta_kwh
+FROM day_totals f LEFT JOIN first k USING (meter_id, date)
+WHERE k.s IS NULL OR abs(f.s - k.s) > 500"""
