@@ -129,11 +129,13 @@ def write_silver(silver: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> dic
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count(F.when(c, F.lit(1))).alias(f"{n}") for n, c in quality.silver_counts().items()],
     )
-    # Within each task rows are written date by date, clustered by meter and time, so every
-    # date's files carry tight meter_id statistics for pushdown on per-meter reads.
-    out.sortWithinPartitions("reading_date", "meter_id", "timestamp").write.format(fmt).mode(
-        "overwrite"
-    ).partitionBy("reading_date").save(path)
+    # Rows arrive partitioned by meter, so every task would write a file per date.  A rebalance
+    # on the date lets adaptive execution cut each date into advisory-size partitions (splitting
+    # large dates, merging small ones); inside a task rows are clustered by meter and time, so
+    # each file carries tight meter_id statistics for pushdown on per-meter reads.
+    out.hint("rebalance", "reading_date").sortWithinPartitions("reading_date", "meter_id", "timestamp").write.format(
+        fmt
+    ).mode("overwrite").partitionBy("reading_date").save(path)
     return {k: int(v) for k, v in obs.get.items()}
 
 

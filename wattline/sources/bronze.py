@@ -60,8 +60,10 @@ def write_bronze(bronze: DataFrame, path: str, mode: str = "append", fmt: str =
     """Write Bronze partitioned by ingestion date; append by default. Returns rows written."""
     if mode not in ("append", "overwrite"):
         raise ValueError(f"Bronze write mode must be append or overwrite, not {mode!r}")
+    # Deliveries come in any order; a rebalance on the date keeps the file count near
+    # data size / advisory partition size instead of tasks x dates.
     return write_counted(
-        bronze.select(*BRONZE_COLUMNS),
+        bronze.select(*BRONZE_COLUMNS).hint("rebalance", "_ingestion_date"),
         lambda d: d.write.format(fmt).mode(mode).partitionBy("_ingestion_date").save(path),
         "bronze_rows",
     )
