@@ -1,8 +1,10 @@
 """Learned models on Spark MLlib: fault classifier, next-day load forecast and profile clusters.
 
-Features are built with DataFrame expressions and windows; training and
-scoring are distributed MLlib estimators and transformers, so nothing
-leaves the executors except fitted coefficients and centroids.
+Features are built with DataFrame expressions and windows and the models
+are fitted with distributed MLlib estimators.  Scoring then uses the fitted
+coefficients and centroids as literals in ordinary column expressions, so
+it runs inside generated code with no vector UDF and never ships a fitted
+model object (or its training summary) to the executors.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,16 +101,27 @@ def anomaly_classifier(silver: DataFrame, labels: DataFrame) -> DataFrame:
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01).fit(
         scaler.transform(train)
     )
-    scored = model.transform(scaler.transform(assembler.transform(feats)))
+    margin = linear_score(CLASSIFIER_FEATURES, model.coefficients.toArray(), model.intercept, scaler.std.toArray())
+    scored = feats.withColumn("fault_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
     return scored.join(y, ["meter_id", "timestamp"], "left").select(
         "meter_id",
         "timestamp",
-        vector_to_array("probability")[1].alias("fault_probability"),
+        "fault_probability",
         F.col("label").cast("int").alias("label"),
         (~_holdout("meter_id")).alias("in_training"),
     )
 
 
+def linear_score(cols, weights, intercept, scales=None) -> F.Column:
+    """intercept + sum(w_i * x_i / scale_i) as a column expression (a zero scale drops the feature)."""
+    out = F.lit(float(intercept))
+    for i, (c, w) in enumerate(zip(cols, weights)):
+        scale = 1.0 if scales is None else float(scales[i])
+        if scale != 0.0:
+            out = out + F.col(c) * F.lit(float(w) / scale)
+    return out
+
+
 def next_day_features(day_totals: DataFrame) -> DataFrame:
     """Per meter-day: the day's total and features known the day before (lags, trailing mean, calendar)."""
     w = Window.partitionBy("meter_id").orderBy("date")
@@ -142,15 +155,15 @@ def next_day_load_model(day_totals: DataFrame, holdout_days: int = 14) -> DataFr
     f = f.select("*", *dow)
     inputs = ["lag1", "lag7", "sma7_prev", "weekend"] + [f"dow{k}" for k in range(2, 8)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    data = assembler.transform(f)
     model = LinearRegression(labelCol="total_kwh", featuresCol="features", regParam=0.01).fit(
-        data.where(~F.col("held_out"))
+        assembler.transform(f.where(~F.col("held_out")))
     )
-    return model.transform(data).select(
+    predicted = linear_score(inputs, model.coefficients.toArray(), model.intercept)
+    return f.select(
         "meter_id",
         "date",
         F.col("total_kwh").alias("actual"),
-        F.col("prediction").alias("predicted"),
+        predicted.alias("predicted"),
         "sma_forecast",
         "held_out",
     )
@@ -179,15 +192,25 @@ def profile_vectors(hourly: DataFrame) -> DataFrame:
     return per_meter.select("meter_id", F.array(*halves).alias("shape"))
 
 
+def nearest_center(array_col: str, centers: list[list[float]]) -> F.Column:
+    """Index of the nearest centre (squared Euclidean distance), ties to the lower index."""
+    dists = []
+    for i, c in enumerate(centers):
+        diff = F.zip_with(F.col(array_col), F.array(*[F.lit(float(x)) for x in c]), lambda a, b: (a - b) * (a - b))
+        d = F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)
+        dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
+    return F.least(*dists)["i"] if len(dists) > 1 else dists[0]["i"]
+
+
 def meter_profile_clusters(hourly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster meters by normalised weekday/weekend load shape with k-means.
 
     Output: meter_id, cluster, the 48-value shape, and the hour of the
     weekday and weekend peak of that shape.
     """
-    v = profile_vectors(hourly).withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(v)
-    out = model.transform(v)
+    shapes = profile_vectors(hourly)
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(shapes.withColumn("features", array_to_vector("shape")))
+    out = shapes.withColumn("cluster", nearest_center("shape", [c.tolist() for c in model.clusterCenters()]))
     wd = F.slice("shape", 1, 24)
     we = F.slice("shape", 25, 24)
     return out.select(
