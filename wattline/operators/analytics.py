@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.calendar import epoch_seconds, hour_start, is_weekend, month_key
 from wattline.functions.exact import MICRO, int_div, micro_to_kwh, round_ratio, wide
+from wattline.operators import rollup
 from wattline.operators.alerts import alert_rows, with_expectation
 
 
@@ -20,8 +21,14 @@ def _mean_micro(total: str, count: str) -> F.Column:
     return F.col(total).cast("double") / F.col(count) / F.lit(float(MICRO))
 
 
-def with_city(rows: DataFrame, attributes: DataFrame, cols=("city",)) -> DataFrame:
-    """Attach meter attributes (one row per meter) by meter_id."""
+def with_city(rows: DataFrame, attributes: DataFrame | None = None, cols=("city",)) -> DataFrame:
+    """Attach meter attributes by meter_id.
+
+    Without ``attributes`` they come from the rows' own ``_attr`` (hourly or
+    daily rollups) through a window over the meter - one pass, no join.
+    """
+    if attributes is None:
+        return rollup.with_meter_attributes(rows, cols)
     return rows.join(attributes.select("meter_id", *cols), "meter_id", "left")
 
 
@@ -85,7 +92,7 @@ def city_daily_load(silver: DataFrame) -> DataFrame:
     )
 
 
-def house_type_hourly_profile(hourly: DataFrame, attributes: DataFrame) -> DataFrame:
+def house_type_hourly_profile(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """Mean hourly load per (house_type, weekday/weekend, hour of day)."""
     h = with_city(hourly, attributes, ("house_type",))
     g = h.groupBy(
@@ -219,7 +226,7 @@ def approx_distinct_meters_daily(silver: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def approx_load_quantiles(hourly: DataFrame, attributes: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_load_quantiles(hourly: DataFrame, attributes: DataFrame | None = None, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of meter-hour load per (city, month), from mergeable sketches."""
     h = with_city(hourly, attributes)
     g = h.groupBy("city", month_key("hour_start").alias("month")).agg(
@@ -231,7 +238,7 @@ def approx_load_quantiles(hourly: DataFrame, attributes: DataFrame, accuracy: in
     )
 
 
-def city_hour_load(hourly: DataFrame, attributes: DataFrame) -> DataFrame:
+def city_hour_load(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """City load per clock hour: the sum of its meters' hourly totals (exact helper ``_load``)."""
     h = with_city(hourly, attributes)
     return h.groupBy("city", "hour_start").agg(
@@ -239,7 +246,7 @@ def city_hour_load(hourly: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
-def peak_demand_city_hour(hourly: DataFrame, attributes: DataFrame) -> DataFrame:
+def peak_demand_city_hour(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """Per (city, date), the clock hour of greatest total demand (ties to the earliest)."""
     loads = city_hour_load(hourly, attributes)
     best = loads.groupBy("city", F.to_date("hour_start").alias("date")).agg(
@@ -254,7 +261,7 @@ def peak_demand_city_hour(hourly: DataFrame, attributes: DataFrame) -> DataFrame
     )
 
 
-def load_duration_curve(hourly: DataFrame, attributes: DataFrame) -> DataFrame:
+def load_duration_curve(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """Every city hour ranked by load, highest first, with its exceedance share.
 
     The ranking window holds one row per city hour, which grows with the

@@ -44,6 +44,7 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
         F.sum("_micro").alias("_s"),
         F.min("units_consumed").alias("min_kwh"),
         F.max("units_consumed").alias("max_kwh"),
+        latest_attributes().alias("_attr"),
     )
     return g.select(
         "meter_id",
@@ -53,9 +54,43 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
         "max_kwh",
         micro_to_kwh("_s").alias("sum_kwh"),
         "_s",
+        "_attr",
     )
 
 
+def latest_attributes() -> F.Column:
+    """Aggregate: the household attributes of the group's latest reading, with its time."""
+    return F.max(
+        F.struct(
+            F.col("_es").alias("es"),
+            F.col("household_id").alias("household_id"),
+            F.col("city").alias("city"),
+            F.col("house_type").alias("house_type"),
+        )
+    )
+
+
+def with_meter_attributes(rows: DataFrame, cols=("city", "house_type")) -> DataFrame:
+    """Attach the meter's current attributes (of its latest reading) to rollup rows carrying ``_attr``.
+
+    A window over ``meter_id`` on rows that are already partitioned by meter:
+    no join, no second pass over Silver, no shuffle.
+    """
+    latest = F.max("_attr").over(Window.partitionBy("meter_id"))
+    return rows.withColumn("_latest", latest).withColumns({c: F.col(f"_latest.{c}") for c in cols}).drop("_latest")
+
+
+def attributes_from_rollup(rows: DataFrame) -> DataFrame:
+    """meter_attributes from hourly or daily rollup rows that carry ``_attr``.
+
+    The latest reading of a meter is the latest of its groups' latest
+    readings, so the rollup - already aggregated - answers without another
+    pass over Silver.
+    """
+    g = rows.groupBy("meter_id").agg(F.max("_attr").alias("_a"))
+    return g.select("meter_id", "_a.household_id", "_a.city", "_a.house_type")
+
+
 def anomaly_flag_count() -> F.Column:
     """Number of true flags on a reading (0..3); one reading can count twice."""
     return (
@@ -87,6 +122,7 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.sum(anomaly_flag_count()).cast("bigint").alias("anomaly_count"),
         F.max(peak_key()).alias("_peak"),
+        latest_attributes().alias("_attr"),
     )
     day_peak = F.max("_peak").over(Window.partitionBy("meter_id", "date"))
     return g.withColumn("_day_peak", day_peak).select(
@@ -99,6 +135,7 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
         F.hour("_day_peak.ts").alias("peak_hour"),
         "_s",
         "_n",
+        "_attr",
     )
 
 
@@ -169,21 +206,29 @@ def meter_attributes(silver: DataFrame) -> DataFrame:
     return g.select("meter_id", "_a.household_id", "_a.city", "_a.house_type")
 
 
-def trend_rows(daily: DataFrame, attributes: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
-    """Daily rows with meter attributes and the unrounded trailing moving average helpers."""
+def trend_rows(daily: DataFrame, attributes: DataFrame | None = None, params: Thresholds = DEFAULT) -> DataFrame:
+    """Daily rows with meter attributes and the unrounded trailing moving average helpers.
+
+    Without ``attributes`` the meter's current attributes come from the
+    daily rows themselves (their ``_attr``), in the same pass.
+    """
     w = (
         Window.partitionBy("meter_id")
         .orderBy("date", "household_id")
         .rowsBetween(-(params.sma_rows - 1), Window.currentRow)
     )
+    with_attrs = (
+        with_meter_attributes(daily)
+        if attributes is None
+        else daily.join(attributes.select("meter_id", "city", "house_type"), "meter_id", "left")
+    )
     return (
-        daily.join(attributes.select("meter_id", "city", "house_type"), "meter_id", "left")
-        .withColumn("_sma_s", F.sum("_s").over(w))
+        with_attrs.withColumn("_sma_s", F.sum("_s").over(w))
         .withColumn("_sma_n", F.count(F.lit(1)).over(w))
     )
 
 
-def consumption_trends(daily: DataFrame, attributes: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
+def consumption_trends(daily: DataFrame, attributes: DataFrame | None = None, params: Thresholds = DEFAULT) -> DataFrame:
     """Dashboard rows: daily use rounded to 3 decimals with a trailing 7-row moving average."""
     t = trend_rows(daily, attributes, params)
     return t.select(

@@ -185,7 +185,7 @@ def gold_tables(silver: DataFrame, params: Thresholds = DEFAULT, daily: DataFram
         "hourly_consumption": rollup.hourly_consumption(silver),
         "daily_consumption": daily.select(*rollup.DAILY_COLUMNS),
         "monthly_consumption": rollup.monthly_consumption(daily, params).select(*rollup.MONTHLY_COLUMNS),
-        "consumption_trends": rollup.consumption_trends(daily, rollup.meter_attributes(silver), params),
+        "consumption_trends": rollup.consumption_trends(daily, None, params),
         "anomaly_alerts": alerts_ops.anomaly_alerts(silver, params),
     }
 

@@ -159,8 +159,7 @@ def meter_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumption_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily dashboard rows with city, house type and the 7-row moving average."""
-    s = _silver(spark, tables_dir)
-    return rollup.consumption_trends(rollup.daily_rollup(s), rollup.meter_attributes(s), DEFAULT)
+    return rollup.consumption_trends(rollup.daily_rollup(_silver(spark, tables_dir)), None, DEFAULT)
 
 
 def anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,8 +261,7 @@ def city_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def house_type_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hourly load per house type, weekdays and weekends apart."""
-    s = _silver(spark, tables_dir)
-    return analytics.house_type_hourly_profile(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+    return analytics.house_type_hourly_profile(rollup.hourly_rollup(_silver(spark, tables_dir)))
 
 
 def household_declared_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,20 +298,17 @@ def approx_distinct_meters_daily(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_load_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 meter-hour load per city and month."""
-    s = _silver(spark, tables_dir)
-    return analytics.approx_load_quantiles(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+    return analytics.approx_load_quantiles(rollup.hourly_rollup(_silver(spark, tables_dir)))
 
 
 def peak_demand_city_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hour of greatest demand per city and day."""
-    s = _silver(spark, tables_dir)
-    return analytics.peak_demand_city_hour(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+    return analytics.peak_demand_city_hour(rollup.hourly_rollup(_silver(spark, tables_dir)))
 
 
 def load_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every city hour ranked by load."""
-    s = _silver(spark, tables_dir)
-    return analytics.load_duration_curve(rollup.hourly_rollup(s), rollup.meter_attributes(s))
+    return analytics.load_duration_curve(rollup.hourly_rollup(_silver(spark, tables_dir)))
 
 
 def weekday_weekend_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,8 +504,7 @@ def forecast_error_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE and bias of the 7-row moving average used as a next-day forecast, per meter."""
     from wattline.operators import forecast
 
-    s = _silver(spark, tables_dir)
-    trends = rollup.trend_rows(rollup.daily_rollup(s), rollup.meter_attributes(s), DEFAULT)
+    trends = rollup.trend_rows(rollup.daily_rollup(_silver(spark, tables_dir)), None, DEFAULT)
     return forecast.forecast_error_mape(trends)
 
 
