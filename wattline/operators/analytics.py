@@ -218,8 +218,13 @@ def daily_load_shape_matrix(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_meters_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct meters per (city, date), with the exact reading count."""
+def approx_distinct_meters_daily(silver: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimate of distinct meters per (city, date), with the exact reading count.
+
+    The default relative standard deviation (0.5 %) puts a 5 % error ten
+    standard deviations away, so every row of a very large result stays within
+    it; each sketch is a mergeable, fixed-size (about 40 KB) aggregation buffer.
+    """
     return silver.groupBy("city", F.to_date("timestamp").alias("date")).agg(
         F.approx_count_distinct("meter_id", rsd).cast("double").alias("meters_estimate"),
         F.count(F.lit(1)).alias("readings"),
