@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from wattline import runs
-from wattline.operators import reference_sql as ref
+from wattline.operators import duckdb_sql as ref
 
 CASES = {
     "parse_readings": (runs.parse_readings, ref.PARSE_READINGS_SQL),
@@ -74,7 +74,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, name, folder):
+def test_query_matches_duckdb_sql(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     query, sql = CASES[name]
     assert_same_rows(query(spark, tables_dir), duck(tables_dir, sql))

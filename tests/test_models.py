@@ -1,4 +1,4 @@
-"""Learned jobs judged on held-out data.  Every reading and label here is made up for the tests."""
+"""Learned jobs evaluated on held-out data.  Every reading and label here is made up for the tests."""
 
 from __future__ import annotations
 
