@@ -140,3 +140,21 @@ def test_workspaces_are_fresh(spark):
     a = tables.new_workspace(spark, "x")
     b = tables.new_workspace(spark, "x")
     assert a != b and posixpath.dirname(a) == posixpath.dirname(b)
+
+
+def test_silver_partitioned_by_meter_reads_back_unchanged(spark, odd_dir):
+    lay = layout(spark, "test-silver-by-meter")
+    raw = tables.read_table(spark, odd_dir, tables.READINGS)
+    hh = tables.read_table(spark, odd_dir, tables.HOUSEHOLDS)
+    silver = silver_plan.silver_from_raw(raw, hh, keep_helpers=True)
+    jobs.write_silver(silver, lay.silver, partition_by="meter_id")
+    back = jobs.read_silver(spark, lay.silver)
+    assert back.schema == silver_plan.SILVER_SCHEMA
+    same_multiset(back, silver_plan.public(silver))
+    # A made-up legacy meter with a numeric-looking id keeps its leading zeros.
+    from tests.rows import households, hourly
+
+    legacy = silver_plan.silver_from_raw(hourly(spark, ["1", "2"], meter="007"), households(spark, []), keep_helpers=True)
+    path = lay.path("legacy")
+    jobs.write_silver(legacy, path, partition_by="meter_id")
+    assert {r.meter_id for r in jobs.read_silver(spark, path).collect()} == {"007"}

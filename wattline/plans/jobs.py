@@ -114,8 +114,17 @@ def write_quarantine(raw: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode:
     return {"rejected_rows": int(got["rejected_rows"]), "input_rows": int(got["input_rows"])}
 
 
-def write_silver(silver: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> dict[str, int]:
-    """Write Silver partitioned by reading date; returns row and flag counts observed on the write."""
+def write_silver(
+    silver: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: str = "reading_date"
+) -> dict[str, int]:
+    """Write Silver partitioned by reading date (or by ``meter_id``); returns counts observed on the write.
+
+    Partitioning by meter gives one folder per meter, which suits per-meter
+    reprocessing of small fleets but not large ones; the declared read schema
+    keeps ids such as ``007`` as strings either way.
+    """
+    if partition_by not in ("reading_date", "meter_id"):
+        raise ValueError("Silver is partitioned by reading_date or meter_id")
     from pyspark.sql import Observation
 
     obs = Observation("silver")
@@ -133,9 +142,9 @@ def write_silver(silver: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> dic
     # on the date lets adaptive execution cut each date into advisory-size partitions (splitting
     # large dates, merging small ones); inside a task rows are clustered by meter and time, so
     # each file carries tight meter_id statistics for pushdown on per-meter reads.
-    out.hint("rebalance", "reading_date").sortWithinPartitions("reading_date", "meter_id", "timestamp").write.format(
+    out.hint("rebalance", partition_by).sortWithinPartitions(partition_by, "meter_id", "timestamp").write.format(
         fmt
-    ).mode("overwrite").partitionBy("reading_date").save(path)
+    ).mode("overwrite").partitionBy(partition_by).save(path)
     return {k: int(v) for k, v in obs.get.items()}
 
 
