@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -114,7 +115,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def decoded(parts):
+    def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restore = decoder(shared.value)
         for part in parts:
             yield part.map(restore)
