@@ -46,7 +46,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, odd_texts):
 def test_counts_equal_tokenizers(spark, odd_texts):
     with open(os.path.join(FOLDER, token_counts.VOCABULARY), encoding="utf-8") as f:
         content = f.read()
-    want = [len(Tokenizer.from_str(content).encode(t or "", add_special_tokens=False).ids) for t in odd_texts]
+    library = Tokenizer.from_str(content)
+    want = [len(library.encode(t or "", add_special_tokens=False).ids) for t in odd_texts]
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, content).collect()}
     assert [got[i] for i in range(len(odd_texts))] == want
