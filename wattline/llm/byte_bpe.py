@@ -14,12 +14,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from wattline.llm import pair_merging, pretokens
 from wattline.llm.batches import with_text_columns
@@ -123,13 +124,27 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
     return encoded.withColumn(to, decoded(ids))
 
 
+def round_trip(ranks: dict[bytes, int]) -> Callable[[list[str | None]], list[list]]:
+    """The function that encodes texts, decodes the ids, and returns counts and digests of both."""
+    encode_texts, restore = encoder(ranks), decoder(ranks)
+
+    def digests(texts: list[str | None]) -> list[list]:
+        sizes, ids, _ = encode_texts(texts)
+        return [sizes, [sha256(i).hexdigest() for i in ids], [sha256(restore(i)).hexdigest() for i in ids]]
+
+    return digests
+
+
 def document_token_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
     ranks = read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, ranks, keep_text=False), ranks).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    shared = spark.sparkContext.broadcast(ranks)  # one vocabulary file
+    new = StructType(
+        [
+            StructField("n_tokens", LongType()),
+            StructField("ids_sha256", StringType()),
+            StructField("decoded_sha256", StringType()),
+        ]
     )
+    return with_text_columns(docs, new, lambda: round_trip(shared.value), keep_text=False)
