@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted reading-time form: yyyy-MM-dd HH:mm:ss with ASCII digits.
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A decimal number in plain or exponent notation, ASCII digits only, blanks around it allowed.
-NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 # Non-finite spellings, any letter case.
-NAN_PATTERN = r"(?i)^[ \t]*[+-]?nan[ \t]*$"
-POS_INF_PATTERN = r"(?i)^[ \t]*[+]?inf(inity)?[ \t]*$"
-NEG_INF_PATTERN = r"(?i)^[ \t]*-inf(inity)?[ \t]*$"
+NAN_PATTERN = r"(?i)^[ \t]*[+-]?nan[ \t]*\z"
+POS_INF_PATTERN = r"(?i)^[ \t]*[+]?inf(inity)?[ \t]*\z"
+NEG_INF_PATTERN = r"(?i)^[ \t]*-inf(inity)?[ \t]*\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT, Thresholds
 from wattline.functions.calendar import epoch_seconds
-from wattline.functions.exact import to_micro
+from wattline.functions.exact import rest_of, to_micro
 from wattline.functions.parsing import (
     is_finite_non_negative,
     parse_number,
@@ -190,6 +190,7 @@ def forward_fill(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
         )
         .withColumn("is_imputed", ~F.col("is_valid") & F.col("_filled").isNotNull())
         .withColumn("_micro", to_micro("units_consumed"))
+        .withColumn("_rest", rest_of("units_consumed", "_micro"))
         .drop("_filled")
     )
 
@@ -200,7 +201,7 @@ def clean_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     After the de-duplication the readings are hash-partitioned by
     ``meter_id`` and sorted by time; the fill window (and every later
     per-meter window) reuses that partitioning and order.  Keeps the helper
-    columns ``_es`` and ``_micro`` for later per-meter rules.
+    columns ``_es``, ``_micro`` and ``_rest`` for later per-meter rules.
     """
     return clean_copies(distinct_copies_by_meter(parse_readings(raw)), params)
 

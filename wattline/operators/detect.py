@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT, Thresholds
 from wattline.functions.calendar import hour_of_week
-from wattline.functions.exact import MICRO, wide
+from wattline.functions.exact import MICRO, micro_to_kwh, wide
 
 
 def _dec(x: float) -> F.Column:
@@ -22,7 +22,7 @@ def _dec(x: float) -> F.Column:
 
 
 def rolling_window_stats(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
-    """Add ``readings_in_window``, ``_win_sum`` and ``rolling_avg_7d``.
+    """Add ``readings_in_window``, ``_win_sum``, ``_win_rest`` and ``rolling_avg_7d``.
 
     The window of a reading at t holds the meter's readings in
     [t - lookback, t - 1 s]: the previous days by wall-clock time, never the
@@ -33,41 +33,44 @@ def rolling_window_stats(df: DataFrame, params: Thresholds = DEFAULT) -> DataFra
     order by ``timestamp``, the order the de-duplication already produced.
     """
 
-    def running(fn: str, upto_s: int) -> F.Column:
+    def running(fn: str, upto_s: int, of: str = "_micro") -> F.Column:
         return F.expr(
-            f"{fn}(_micro) OVER (PARTITION BY meter_id ORDER BY timestamp "
+            f"{fn}({of}) OVER (PARTITION BY meter_id ORDER BY timestamp "
             f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{upto_s}' SECOND PRECEDING)"
         )
 
     old = params.lookback_s + 1
     n = F.coalesce(running("count", 1), F.lit(0)) - F.coalesce(running("count", old), F.lit(0))
     s = F.coalesce(running("sum", 1), F.lit(0)) - F.coalesce(running("sum", old), F.lit(0))
+    r = F.coalesce(running("sum", 1, "_rest"), F.lit(0.0)) - F.coalesce(running("sum", old, "_rest"), F.lit(0.0))
+    exact = F.col("_win_sum").cast("double") / F.col("readings_in_window") / F.lit(float(MICRO))
     return (
         df.withColumn("readings_in_window", n)
         .withColumn("_win_sum", s)
+        .withColumn("_win_rest", r)
         .withColumn(
             "rolling_avg_7d",
-            F.when(
-                F.col("readings_in_window") > 0,
-                F.col("_win_sum").cast("double")
-                / F.col("readings_in_window")
-                / F.lit(float(MICRO)),
-            ),
+            F.when(F.col("readings_in_window") > 0, exact + F.col("_win_rest") / F.col("readings_in_window")),
         )
     )
 
 
+def above_mean(factor: F.Column) -> F.Column:
+    """Whether a reading is above ``factor`` x its trailing mean: x n > factor S."""
+    n = F.col("readings_in_window")
+    exact = wide("_micro") * wide(n) > factor * wide("_win_sum")
+    rough = F.col("units_consumed") * n > factor.cast("double") * micro_to_kwh("_win_sum", "_win_rest")
+    return F.when((F.col("_rest") == 0) & (F.col("_win_rest") == 0), exact).otherwise(rough)
+
+
 def spike_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     """Add ``is_spike``: strictly above factor x the trailing mean, compared exactly.
 
     ``x * n > factor * window_sum`` on whole micro-kWh; an empty (or too
     short) window never flags, and any positive value over a zero mean does.
     """
-    n = F.col("readings_in_window")
-    fires = wide("_micro") * wide(n) > _dec(params.spike_factor) * wide("_win_sum")
-    return df.withColumn(
-        "is_spike", F.coalesce((n >= params.spike_min_history) & fires, F.lit(False))
-    )
+    enough = F.col("readings_in_window") >= params.spike_min_history
+    return df.withColumn("is_spike", F.coalesce(enough & above_mean(_dec(params.spike_factor)), F.lit(False)))
 
 
 def zero_run_ids(df: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def zero_run_ids(df: DataFrame) -> DataFrame:
         .orderBy("timestamp")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return df.withColumn("_run", F.count(F.when(F.col("_micro") != 0, F.lit(1))).over(rows))
+    return df.withColumn("_run", F.count(F.when(F.col("units_consumed") != 0, F.lit(1))).over(rows))
 
 
 def zero_extended_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
@@ -88,11 +91,11 @@ def zero_extended_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFram
     it adds a sort but no shuffle.
     """
     with_runs = zero_run_ids(df)
-    zeros = F.sum(F.when(F.col("_micro") == 0, F.lit(1)).otherwise(F.lit(0))).over(
+    zeros = F.sum(F.when(F.col("units_consumed") == 0, F.lit(1)).otherwise(F.lit(0))).over(
         Window.partitionBy("meter_id", "_run")
     )
     return with_runs.withColumn(
-        "is_zero_extended", (F.col("_micro") == 0) & (zeros >= params.zero_run_length)
+        "is_zero_extended", (F.col("units_consumed") == 0) & (zeros >= params.zero_run_length)
     ).drop("_run")
 
 
@@ -104,9 +107,16 @@ def hour_of_week_stats(df: DataFrame) -> DataFrame:
         .withColumn("_how_n", F.count(F.lit(1)).over(grp))
         .withColumn("_how_s", F.sum("_micro").over(grp))
         .withColumn("_how_q", F.sum(wide("_micro") * wide("_micro")).over(grp))
+        .withColumn("_how_r", F.sum("_rest").over(grp))
+        .withColumn("_how_p", F.sum(rest_of_square()).over(grp))
     )
 
 
+def rest_of_square() -> F.Column:
+    """The square of a reading less that of its whole micro-kWh, in kWh."""
+    return F.col("_rest") * (F.col("_rest") + 2 * micro_to_kwh("_micro"))
+
+
 def deviation_test(x, n, s, q, k: float) -> F.Column:
     """|x - mean| > k * std_pop with std_pop > 0, exactly: (n x - S)^2 > k^2 (n Q - S^2) > 0."""
     spread = wide(n) * wide(q) - wide(s) * wide(s)
@@ -121,11 +131,17 @@ def deviation_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     The profile includes every reading of the meter, earlier and later; groups
     of fewer than six readings can never exceed two population deviations.
     """
-    stats = hour_of_week_stats(df)
-    return stats.withColumn(
-        "is_deviation",
-        deviation_test("_micro", "_how_n", "_how_s", "_how_q", params.deviation_k),
-    ).drop("_how_n", "_how_s", "_how_q")
+    exact = deviation_test("_micro", "_how_n", "_how_s", "_how_q", params.deviation_k)
+    n, mean = F.col("_how_n"), micro_to_kwh("_how_s", "_how_r") / F.col("_how_n")
+    variance = (F.col("_how_q").cast("double") / float(MICRO) ** 2 + F.col("_how_p")) / n - mean * mean
+    far = F.abs(F.col("units_consumed") - mean) > params.deviation_k * F.sqrt(variance)
+    rough = F.coalesce((variance > 0) & far, F.lit(False))
+    ordinary = (F.col("_how_r") == 0) & (F.col("_how_p") == 0)
+    return (
+        hour_of_week_stats(df)
+        .withColumn("is_deviation", F.when(ordinary, exact).otherwise(rough))
+        .drop("_how_n", "_how_s", "_how_q", "_how_r", "_how_p")
+    )
 
 
 def hour_of_week_baseline(clean: DataFrame) -> DataFrame:
@@ -139,20 +155,24 @@ def hour_of_week_baseline(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("_micro").alias("_s"),
         F.sum(wide("_micro") * wide("_micro")).alias("_q"),
+        F.sum("_rest").alias("_r"),
+        F.sum(rest_of_square()).alias("_p"),
+        F.stddev_pop("units_consumed").alias("_std"),
     )
     spread = (wide("n") * wide("_q") - wide("_s") * wide("_s")).cast("double")
+    exact = F.sqrt(spread) / F.col("n") / F.lit(float(MICRO))
     return g.select(
         "meter_id",
         "hour_of_week",
         "n",
-        (F.col("_s").cast("double") / F.col("n") / F.lit(float(MICRO))).alias("mean"),
-        (F.sqrt(spread) / F.col("n") / F.lit(float(MICRO))).alias("std_pop"),
+        (F.col("_s").cast("double") / F.col("n") / F.lit(float(MICRO)) + F.col("_r") / F.col("n")).alias("mean"),
+        F.when((F.col("_r") == 0) & (F.col("_p") == 0), exact).otherwise(F.col("_std")).alias("std_pop"),
     )
 
 
 def extended_zero_runs(clean: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     """One row per run of at least ``zero_run_length`` consecutive zero readings per meter."""
-    runs = zero_run_ids(clean).where(F.col("_micro") == 0)
+    runs = zero_run_ids(clean).where(F.col("units_consumed") == 0)
     return (
         runs.groupBy("meter_id", "_run")
         .agg(

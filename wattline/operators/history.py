@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT, Thresholds
 from wattline.functions.calendar import epoch_seconds, hour_start
-from wattline.functions.exact import micro_to_kwh, to_micro
+from wattline.functions.exact import micro_to_kwh, rest_of, to_micro
 from wattline.functions.parsing import is_finite_non_negative
 from wattline.operators import clean
 
@@ -61,14 +61,14 @@ def readings_as_of(raw: DataFrame, as_of, params: Thresholds = DEFAULT) -> DataF
 def daily_totals(clean_rows: DataFrame) -> DataFrame:
     """Per meter and wall-clock date: readings and total kWh (exact helper ``_s``)."""
     g = clean_rows.groupBy("meter_id", F.to_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("_micro").alias("_s")
+        F.count(F.lit(1)).alias("readings"), F.sum("_micro").alias("_s"), F.sum("_rest").alias("_r")
     )
-    return g.select("meter_id", "date", "readings", micro_to_kwh("_s").alias("total_kwh"), "_s")
+    return g.select("meter_id", "date", "readings", micro_to_kwh("_s", "_r").alias("total_kwh"), "_s", "_r")
 
 
 def daily_totals_as_of(raw: DataFrame, as_of, params: Thresholds = DEFAULT) -> DataFrame:
     """Daily meter totals reproduced from the rows that had arrived by ``as_of``."""
-    return daily_totals(readings_as_of(raw, as_of, params)).drop("_s")
+    return daily_totals(readings_as_of(raw, as_of, params)).drop("_s", "_r")
 
 
 def _ceil_day(ts: F.Column) -> F.Column:
@@ -156,7 +156,9 @@ def first_closed_totals(parsed: DataFrame, close_after_hours: int = 6, params: T
         ),
     )
     return filled.groupBy("meter_id", "date").agg(
-        F.count(F.lit(1)).alias("readings"), F.sum(to_micro("units_consumed")).alias("_s")
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(to_micro("units_consumed")).alias("_s"),
+        F.sum(rest_of("units_consumed", to_micro("units_consumed"))).alias("_r"),
     )
 
 
@@ -168,19 +170,22 @@ def daily_restatements(raw: DataFrame, close_after_hours: int = 6, tolerance_mic
     """
     parsed = clean.parse_readings(raw)
     first = first_closed_totals(parsed, close_after_hours).select(
-        "meter_id", "date", F.col("readings").alias("first_readings"), F.col("_s").alias("_fs")
+        "meter_id", "date", F.col("readings").alias("first_readings"), F.col("_s").alias("_fs"), F.col("_r").alias("_fr")
     )
     final = daily_totals(clean.clean_readings(raw)).select(
-        "meter_id", "date", F.col("readings").alias("final_readings"), F.col("_s").alias("_ls")
+        "meter_id", "date", F.col("readings").alias("final_readings"), F.col("_s").alias("_ls"), F.col("_r").alias("_lr")
     )
     both = final.join(first, ["meter_id", "date"], "left")
-    changed = F.col("_fs").isNull() | (F.abs(F.col("_ls") - F.col("_fs")) > tolerance_micro)
+    moved = (F.abs(F.col("_ls") - F.col("_fs")) > tolerance_micro) | (F.col("_lr") != F.col("_fr"))
+    changed = F.col("_fs").isNull() | moved
     return both.where(changed).select(
         "meter_id",
         "date",
         "first_readings",
         "final_readings",
-        micro_to_kwh("_fs").alias("first_total"),
-        micro_to_kwh("_ls").alias("final_total"),
-        micro_to_kwh(F.coalesce(F.col("_ls") - F.col("_fs"), F.col("_ls"))).alias("delta_kwh"),
+        micro_to_kwh("_fs", "_fr").alias("first_total"),
+        micro_to_kwh("_ls", "_lr").alias("final_total"),
+        micro_to_kwh(
+            F.coalesce(F.col("_ls") - F.col("_fs"), F.col("_ls")), F.coalesce(F.col("_lr") - F.col("_fr"), F.col("_lr"))
+        ).alias("delta_kwh"),
     )

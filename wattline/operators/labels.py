@@ -12,8 +12,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.exact import wide
+from wattline.operators.detect import above_mean
 
+# What the spike rule reads of a reading.
+SCORED = ("units_consumed", "_micro", "_rest", "readings_in_window", "_win_sum", "_win_rest")
 # Label kinds and the alert type each is matched against.
 KIND_TO_ALERT = (("outage", "ZERO_EXTENDED"), ("spike", "SPIKE"))
 
@@ -90,12 +92,11 @@ def spike_factor_tuning(
 ) -> DataFrame:
     """Grid search of the spike factor on F1 against labelled spikes and checked-normal periods.
 
-    ``rolling`` holds readings with ``_micro``, ``readings_in_window`` and
-    ``_win_sum``.  Only labelled readings are scored; each is tried against
+    ``rolling`` holds readings with the columns ``SCORED``.  Only labelled readings are scored; each is tried against
     every candidate factor by exploding a short constant array.
     """
     events = label_events(labels)
-    r = rolling.select("meter_id", "timestamp", "_micro", "readings_in_window", "_win_sum")
+    r = rolling.select("meter_id", "timestamp", *SCORED)
     spikes = events.where(F.col("kind") == "spike").select(
         "meter_id", F.col("start_ts").alias("timestamp")
     ).distinct()
@@ -103,7 +104,7 @@ def spike_factor_tuning(
     normal = events.where(F.col("kind") == "normal")
     negatives = (
         _inside(normal, r)
-        .select("a.meter_id", "a.timestamp", "a._micro", "a.readings_in_window", "a._win_sum")
+        .select("a.meter_id", "a.timestamp", *(f"a.{c}" for c in SCORED))
         .distinct()
         .withColumn("_pos", F.lit(False))
     )
@@ -111,8 +112,7 @@ def spike_factor_tuning(
         "factor", F.explode(F.array(*[F.lit(Decimal(repr(f))) for f in factors]))
     )
     flag = F.coalesce(
-        (F.col("readings_in_window") >= 1)
-        & (wide("_micro") * wide("readings_in_window") > F.col("factor") * wide("_win_sum")),
+        (F.col("readings_in_window") >= 1) & above_mean(F.col("factor")),
         F.lit(False),
     )
     g = scored.groupBy("factor").agg(

@@ -41,15 +41,15 @@ def _holdout(col: str, share: int = 5) -> F.Column:
 def reading_features(silver: DataFrame) -> DataFrame:
     """Per-reading features for fault scoring (Silver with ``_micro`` and ``_es``)."""
     meter = Window.partitionBy("meter_id").orderBy("_es")
-    run_id = F.count(F.when(F.col("_micro") != 0, F.lit(1))).over(
+    run_id = F.count(F.when(F.col("units_consumed") != 0, F.lit(1))).over(
         meter.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     how = Window.partitionBy("meter_id", "hour_of_week")
     f = silver.withColumn("_run", run_id).withColumn(
         "zero_run_len",
         F.when(
-            F.col("_micro") == 0,
-            F.sum(F.when(F.col("_micro") == 0, 1).otherwise(0)).over(Window.partitionBy("meter_id", "_run")),
+            F.col("units_consumed") == 0,
+            F.sum(F.when(F.col("units_consumed") == 0, 1).otherwise(0)).over(Window.partitionBy("meter_id", "_run")),
         ).otherwise(F.lit(0)).cast("double"),
     )
     mean = F.avg("units_consumed").over(how)
@@ -60,7 +60,7 @@ def reading_features(silver: DataFrame) -> DataFrame:
         "units_consumed",
         F.coalesce("rolling_avg_7d", F.lit(0.0)).alias("rolling_avg"),
         (F.col("units_consumed") / (F.coalesce("rolling_avg_7d", F.lit(0.0)) + F.lit(0.01))).alias("ratio_to_rolling"),
-        (F.col("_micro") == 0).cast("double").alias("is_zero"),
+        (F.col("units_consumed") == 0).cast("double").alias("is_zero"),
         "zero_run_len",
         F.when(std > 0, (F.col("units_consumed") - mean) / std).otherwise(F.lit(0.0)).alias("how_z"),
         F.hour("timestamp").cast("double").alias("hour"),

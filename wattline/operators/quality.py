@@ -97,7 +97,7 @@ def unmatched_households(silver: DataFrame, households: DataFrame) -> DataFrame:
         F.countDistinct("meter_id").alias("meters"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        micro_to_kwh(F.sum("_micro")).alias("kwh"),
+        micro_to_kwh(F.sum("_micro"), F.sum("_rest")).alias("kwh"),
     )
     known = households.where(F.col("household_id").isNotNull()).select("household_id").distinct()
     return per_household.join(known, "household_id", "left_anti")

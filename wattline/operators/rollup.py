@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT, Thresholds
 from wattline.functions.calendar import hour_start, month_key
-from wattline.functions.exact import MICRO, micro_to_kwh, round_micro, round_ratio, wide
+from wattline.functions.exact import MICRO, micro_to_kwh, rest_of, round_micro, round_ratio, to_micro, wide
 
 DAILY_COLUMNS = (
     "meter_id",
@@ -26,7 +26,8 @@ DAILY_COLUMNS = (
 
 
 def _mean_kwh(total_micro: str, count: str) -> F.Column:
-    return F.col(total_micro).cast("double") / F.col(count) / F.lit(float(MICRO))
+    """Mean of values whose exact total is ``total_micro`` and whose rests add up to ``_r``."""
+    return F.col(total_micro).cast("double") / F.col(count) / F.lit(float(MICRO)) + F.col("_r") / F.col(count)
 
 
 HOURLY_COLUMNS = ("meter_id", "hour_start", "avg_kwh", "min_kwh", "max_kwh", "sum_kwh")
@@ -42,6 +43,7 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
     g = silver.groupBy("meter_id", hour_start("timestamp").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_micro").alias("_s"),
+        F.sum("_rest").alias("_r"),
         F.min("units_consumed").alias("min_kwh"),
         F.max("units_consumed").alias("max_kwh"),
         latest_attributes().alias("_attr"),
@@ -52,8 +54,9 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
         _mean_kwh("_s", "_n").alias("avg_kwh"),
         "min_kwh",
         "max_kwh",
-        micro_to_kwh("_s").alias("sum_kwh"),
+        micro_to_kwh("_s", "_r").alias("sum_kwh"),
         "_s",
+        "_r",
         "_attr",
     )
 
@@ -80,17 +83,6 @@ def with_meter_attributes(rows: DataFrame, cols=("city", "house_type")) -> DataF
     return rows.withColumn("_latest", latest).withColumns({c: F.col(f"_latest.{c}") for c in cols}).drop("_latest")
 
 
-def attributes_from_rollup(rows: DataFrame) -> DataFrame:
-    """meter_attributes from hourly or daily rollup rows that carry ``_attr``.
-
-    The latest reading of a meter is the latest of its groups' latest
-    readings, so the rollup - already aggregated - answers without another
-    pass over Silver.
-    """
-    g = rows.groupBy("meter_id").agg(F.max("_attr").alias("_a"))
-    return g.select("meter_id", "_a.household_id", "_a.city", "_a.house_type")
-
-
 def anomaly_flag_count() -> F.Column:
     """Number of true flags on a reading (0..3); one reading can count twice."""
     return (
@@ -103,7 +95,7 @@ def anomaly_flag_count() -> F.Column:
 def peak_key() -> F.Column:
     """Orders readings by value, then earlier time first; max() picks the day's peak."""
     return F.struct(
-        F.col("_micro").alias("v"),
+        F.col("units_consumed").alias("v"),
         (-F.col("_es")).alias("neg_es"),
         F.col("timestamp").alias("ts"),
         F.col("units_consumed").alias("kwh"),
@@ -119,6 +111,7 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
     """
     g = silver.groupBy("meter_id", F.to_date("timestamp").alias("date"), "household_id").agg(
         F.sum("_micro").alias("_s"),
+        F.sum("_rest").alias("_r"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(anomaly_flag_count()).cast("bigint").alias("anomaly_count"),
         F.max(peak_key()).alias("_peak"),
@@ -129,11 +122,12 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
         "meter_id",
         "date",
         "household_id",
-        micro_to_kwh("_s").alias("total_kwh_daily"),
+        micro_to_kwh("_s", "_r").alias("total_kwh_daily"),
         _mean_kwh("_s", "_n").alias("avg_hourly_kwh"),
         "anomaly_count",
         F.hour("_day_peak.ts").alias("peak_hour"),
         "_s",
+        "_r",
         "_n",
         "_attr",
     )
@@ -148,6 +142,7 @@ def daily_peak_hour(clean: DataFrame) -> DataFrame:
     g = clean.groupBy("meter_id", F.to_date("timestamp").alias("date")).agg(
         F.max(peak_key()).alias("_p"),
         F.sum("_micro").alias("_s"),
+        F.sum("_rest").alias("_r"),
     )
     return g.select(
         "meter_id",
@@ -155,8 +150,9 @@ def daily_peak_hour(clean: DataFrame) -> DataFrame:
         F.col("_p.ts").alias("peak_ts"),
         F.hour("_p.ts").alias("peak_hour"),
         F.col("_p.kwh").alias("peak_kwh"),
-        micro_to_kwh("_s").alias("total_kwh"),
+        micro_to_kwh("_s", "_r").alias("total_kwh"),
         "_s",
+        "_r",
     )
 
 
@@ -168,13 +164,14 @@ def monthly_consumption(daily: DataFrame, params: Thresholds = DEFAULT) -> DataF
     """
     g = daily.groupBy("household_id", month_key("date").alias("month")).agg(
         F.sum("_s").alias("_s"),
+        F.sum("_r").alias("_r"),
         F.count(F.lit(1)).alias("days_recorded"),
         F.sum("anomaly_count").cast("bigint").alias("total_anomalies"),
     )
     return g.select(
         "household_id",
         "month",
-        micro_to_kwh("_s").alias("total_kwh_monthly"),
+        micro_to_kwh("_s", "_r").alias("total_kwh_monthly"),
         _mean_kwh("_s", "days_recorded").alias("avg_daily_kwh"),
         "total_anomalies",
         "days_recorded",
@@ -184,9 +181,16 @@ def monthly_consumption(daily: DataFrame, params: Thresholds = DEFAULT) -> DataF
             4,
         ).alias("anomaly_rate"),
         "_s",
+        "_r",
     )
 
 
+def monthly_from_daily(daily: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
+    """Monthly rows from stored daily rows, whose totals are exact to the micro-kWh again once parsed."""
+    exact = daily.withColumn("_s", to_micro("total_kwh_daily"))
+    return monthly_consumption(exact.withColumn("_r", rest_of("total_kwh_daily", "_s")), params).select(*MONTHLY_COLUMNS)
+
+
 MONTHLY_COLUMNS = (
     "household_id",
     "month",
@@ -224,6 +228,7 @@ def trend_rows(daily: DataFrame, attributes: DataFrame | None = None, params: Th
     )
     return (
         with_attrs.withColumn("_sma_s", F.sum("_s").over(w))
+        .withColumn("_sma_r", F.sum("_r").over(w))
         .withColumn("_sma_n", F.count(F.lit(1)).over(w))
     )
 
@@ -236,9 +241,9 @@ def consumption_trends(daily: DataFrame, attributes: DataFrame | None = None, pa
         "city",
         "house_type",
         "date",
-        round_micro(F.col("_s"), 1, 3).alias("total_kwh_daily"),
-        round_micro(F.col("_s"), F.col("_n"), 3).alias("avg_hourly_kwh"),
+        round_micro(F.col("_s"), 1, 3, "_r").alias("total_kwh_daily"),
+        round_micro(F.col("_s"), F.col("_n"), 3, "_r").alias("avg_hourly_kwh"),
         "peak_hour",
-        round_micro(F.col("_sma_s"), F.col("_sma_n"), 3).alias("sma_7day"),
+        round_micro(F.col("_sma_s"), F.col("_sma_n"), 3, "_sma_r").alias("sma_7day"),
         "anomaly_count",
     )

@@ -34,11 +34,13 @@ GOLD_TABLES = (
 
 # Stored Silver carries the exact rolling-window helpers next to the 15 public
 # columns; readers use the declared schema and see only the public ones.
+STORED_HELPERS = ("readings_in_window", "_win_sum", "_win_rest")
 SILVER_STORAGE_SCHEMA = T.StructType(
     silver_plan.SILVER_SCHEMA.fields
     + [
         T.StructField("readings_in_window", T.LongType()),
         T.StructField("_win_sum", T.LongType()),
+        T.StructField("_win_rest", T.DoubleType()),
         T.StructField("reading_date", T.DateType()),
     ]
 )
@@ -82,8 +84,12 @@ class Layout:
     def silver(self) -> str:
         return self.path("silver")
 
-    def gold(self, name: str) -> str:
-        return self.path("gold", name)
+    def gold(self, name: str, version: str = "") -> str:
+        return self.path("gold", name + version)
+
+    @property
+    def gold_versions(self) -> str:
+        return self.path("gold_versions")
 
     def report(self, name: str) -> str:
         return self.path("reports", name)
@@ -130,8 +136,7 @@ def write_silver(
     obs = Observation("silver")
     out = silver.select(
         *silver_plan.SILVER_COLUMNS,
-        "readings_in_window",
-        "_win_sum",
+        *STORED_HELPERS,
         F.to_date("timestamp").alias("reading_date"),
     ).observe(
         obs,
@@ -200,10 +205,10 @@ def gold_tables(silver: DataFrame, params: Thresholds = DEFAULT, daily: DataFram
 
 
 def write_gold(tables: dict[str, DataFrame], layout: Layout, version: str = "") -> dict[str, int]:
-    """Overwrite each Gold table; returns rows written per table."""
+    """Overwrite each Gold table of a version; returns rows written per table."""
     counts = {}
     for name, df in tables.items():
-        target = layout.gold(name + version)
+        target = layout.gold(name, version)
         counts[name] = write_counted(
             df, lambda d, t=target: d.write.format(layout.fmt).mode("overwrite").save(t), name
         )
@@ -219,19 +224,34 @@ def run_gold(spark: SparkSession, layout: Layout, params: Thresholds = DEFAULT,
     silver = read_silver(spark, silver_path or layout.silver, layout.fmt, helpers=True)
     daily = rollup.daily_rollup(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return write_gold(gold_tables(silver, params, daily), layout)
+        counts = write_gold(gold_tables(silver, params, daily), layout)
+        publish_gold(spark, layout, "", "overwrite")
+        return counts
     finally:
         daily.unpersist()
 
 
+def publish_gold(spark: SparkSession, layout: Layout, version: str, mode: str = "append") -> None:
+    """Make a completely written version the one that ``read_gold`` returns."""
+    number = 0 if mode == "overwrite" else len(gold_versions(spark, layout))
+    row = spark.createDataFrame([(number, version)], "number int, version string")
+    row.coalesce(1).write.mode(mode).parquet(layout.gold_versions)
+
+
+def gold_versions(spark: SparkSession, layout: Layout) -> list[str]:
+    """Published versions, the current one last; one short row per version."""
+    return [r.version for r in spark.read.parquet(layout.gold_versions).orderBy("number").collect()]
+
+
 def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return spark.read.format(layout.fmt).load(layout.gold(name))
+    """The current version of a Gold table."""
+    return spark.read.format(layout.fmt).load(layout.gold(name, gold_versions(spark, layout)[-1]))
 
 
-def run_reports(spark: SparkSession, layout: Layout, single_file: bool = True) -> dict[str, int]:
+def run_reports(spark: SparkSession, layout: Layout) -> dict[str, int]:
     """One headed CSV folder per Gold table; returns data lines written per report."""
     return {
-        name: write_csv_report(read_gold(spark, layout, name), layout.report(name), single_file)
+        name: write_csv_report(read_gold(spark, layout, name), layout.report(name))
         for name in GOLD_TABLES
     }
 
@@ -288,13 +308,14 @@ def upsert_silver(
     raw = clean.raw_from_bronze(bronze).join(affected, "meter_id", "left_semi")
     recomputed = silver_plan.silver_from_raw(raw, households, params, keep_helpers=True)
     kept = current_silver.join(affected, "meter_id", "left_anti")
-    cols = list(silver_plan.SILVER_COLUMNS) + ["readings_in_window", "_win_sum"]
+    cols = [*silver_plan.SILVER_COLUMNS, *STORED_HELPERS]
     return kept.select(*cols).unionByName(recomputed.select(*cols))
 
 
 def upsert_gold(
     spark: SparkSession,
     layout: Layout,
+    old_silver: DataFrame,
     new_silver: DataFrame,
     affected: DataFrame,
     version: str,
@@ -302,27 +323,27 @@ def upsert_gold(
 ) -> dict[str, int]:
     """Replace the Gold rows of affected meters, and the monthly rows of their households.
 
-    Unaffected rows are carried over from the current Gold tables; the new
-    version is written beside them (``<table><version>``).
+    A correction can move a meter to another household, so the households it had
+    in the old Silver count as affected too.  Their months are added up from the
+    new daily rows, not from their readings.  The result is written beside the
+    current version and becomes current once all tables are complete.
     """
-    households_hit = (
-        new_silver.join(affected, "meter_id", "left_semi").select("household_id").distinct()
-    )
     scope = new_silver.join(affected, "meter_id", "left_semi")
     fresh = gold_tables(scope, params)
-    household_scope = new_silver.join(households_hit, "household_id", "left_semi")
-    fresh["monthly_consumption"] = rollup.monthly_consumption(
-        rollup.daily_rollup(household_scope), params
-    ).select(*rollup.MONTHLY_COLUMNS)
-    merged = {}
-    for name, df in fresh.items():
+
+    def merged(name: str, rows: DataFrame, scope: DataFrame, key: str) -> DataFrame:
         old = read_gold(spark, layout, name)
-        if name == "monthly_consumption":
-            kept = old.join(households_hit, "household_id", "left_anti")
-        else:
-            kept = old.join(affected, "meter_id", "left_anti")
-        out = kept.unionByName(df.select(*old.columns))
-        if name == "anomaly_alerts":
-            out = out.orderBy("timestamp", "meter_id", "anomaly_type")
-        merged[name] = out
-    return write_gold(merged, layout, version)
+        return old.join(scope, key, "left_anti").unionByName(rows.select(*old.columns))
+
+    tables = {n: merged(n, rows, affected, "meter_id") for n, rows in fresh.items() if n != "monthly_consumption"}
+    tables["anomaly_alerts"] = tables["anomaly_alerts"].orderBy("timestamp", "meter_id", "anomaly_type")
+    counts = write_gold(tables, layout, version)
+    before = old_silver.join(affected, "meter_id", "left_semi").select("household_id")
+    households = before.unionByName(scope.select("household_id")).distinct()
+    daily = spark.read.format(layout.fmt).load(layout.gold("daily_consumption", version))
+    monthly = rollup.monthly_from_daily(daily.join(households, "household_id", "left_semi"), params)
+    counts |= write_gold(
+        {"monthly_consumption": merged("monthly_consumption", monthly, households, "household_id")}, layout, version
+    )
+    publish_gold(spark, layout, version)
+    return counts

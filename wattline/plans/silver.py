@@ -44,7 +44,7 @@ SILVER_SCHEMA = T.StructType(
 SILVER_COLUMNS = tuple(f.name for f in SILVER_SCHEMA.fields)
 FLAG_COLUMNS = ("is_spike", "is_zero_extended", "is_deviation")
 # Exact helpers carried inside one plan: epoch second, micro-kWh and the rolling window sums.
-HELPER_COLUMNS = ("_es", "_micro", "readings_in_window", "_win_sum")
+HELPER_COLUMNS = ("_es", "_micro", "_rest", "readings_in_window", "_win_sum", "_win_rest")
 
 
 def flagged_readings(raw: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
@@ -85,7 +85,7 @@ def silver_from_raw(
 def with_helpers(silver: DataFrame) -> DataFrame:
     """Silver read back from storage, with the helper columns the rollups use."""
     from wattline.functions.calendar import epoch_seconds
-    from wattline.functions.exact import to_micro
+    from wattline.functions.exact import rest_of, to_micro
 
     cols = silver.columns
     out = silver
@@ -93,6 +93,8 @@ def with_helpers(silver: DataFrame) -> DataFrame:
         out = out.withColumn("_es", epoch_seconds("timestamp"))
     if "_micro" not in cols:
         out = out.withColumn("_micro", to_micro("units_consumed"))
+    if "_rest" not in cols:
+        out = out.withColumn("_rest", rest_of("units_consumed", "_micro"))
     return out
 
 

@@ -143,7 +143,7 @@ def daily_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter and day: the largest reading, when it happened, and the day's total."""
-    return rollup.daily_peak_hour(_clean(spark, tables_dir)).drop("_s")
+    return rollup.daily_peak_hour(_clean(spark, tables_dir)).drop("_s", "_r")
 
 
 def monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,12 +473,12 @@ def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         appender.append_files_once(spark, batch, layout.bronze, layout.bronze_log)
         bronze = appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
         affected = jobs.affected_meters(batch)
-        new_silver = jobs.upsert_silver(
-            spark, bronze, households, jobs.read_silver(spark, current, helpers=True), affected, DEFAULT
-        )
+        old_silver = jobs.read_silver(spark, current, helpers=True)
+        new_silver = jobs.upsert_silver(spark, bronze, households, old_silver, affected, DEFAULT)
         target = layout.path("silver" + version)
         jobs.write_silver(new_silver, target)
-        jobs.upsert_gold(spark, layout, jobs.read_silver(spark, target, helpers=True), affected, version, DEFAULT)
+        written = jobs.read_silver(spark, target, helpers=True)
+        jobs.upsert_gold(spark, layout, old_silver, written, affected, version, DEFAULT)
         current = target
     return jobs.read_silver(spark, current)
 

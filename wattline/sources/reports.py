@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattline.sources.counting import write_counted
 
 CSV_OPTIONS = {
-    "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
 }
 
+#: Spark passes over files that begin with an underscore, and it sorts before the part files.
+HEADER_FILE = "_header.csv"
+
+#: Stands for an empty string while a report is read; in the file it is a pair of quotes.
+EMPTY = "\x00empty"
+
 
-def write_csv_report(table: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write one headed CSV folder; returns the data lines written (without the header).
+def write_csv_report(table: DataFrame, path: str) -> int:
+    """Write one CSV folder with a single header line; returns the data lines written.
 
-    With ``single_file`` the rows are gathered into one part file after a
-    parallel read, so the folder holds exactly one header line; without it
-    every part file carries its own header and the write stays fully parallel.
+    The rows are written in parallel, without headers. The header is a file of
+    its own that comes first by name, so the folder's files one after another
+    are one CSV file. NULL is an empty field, an empty string a pair of quotes.
     """
-    out = table.repartition(1) if single_file else table
 
     def write(d: DataFrame) -> None:
-        d.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        d.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
-    return write_counted(out, write, "report_rows")
+    rows = write_counted(table, write, "report_rows")
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(table.columns)
+    context = table.sparkSession.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path, HEADER_FILE)
+    out = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(line.getvalue().encode()))
+    finally:
+        out.close()
+    return rows
 
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:
     """Read a report back with the table's column types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY).schema(schema).csv(path)
+    texts = [c for c, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
