@@ -33,9 +33,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="wattline-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-tests-"))
     yield session
 
 

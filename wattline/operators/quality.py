@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wattline.functions.calendar import epoch_seconds, hour_start, month_key
 from wattline.functions.exact import micro_to_kwh
 from wattline.functions.parsing import parse_wallclock
-from wattline.operators.clean import latest_copy_key, reject_reason
+from wattline.operators.clean import by_meter_rows, latest_copy_key, reject_reason
 
 def silver_counts() -> dict[str, F.Column]:
     """Conditions counted per Silver row: invalid, imputed and each rule flag."""
@@ -86,6 +86,54 @@ def quality_summary(raw: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def value_lineage(clean: DataFrame) -> DataFrame:
+    """For every cleaned reading, the delivered copy it was kept from and the one its value came from.
+
+    A valid reading's value is its own; a filled one carries that of the meter's
+    latest earlier valid reading; without one there is no origin.
+    """
+    own = F.struct(
+        F.col("timestamp").alias("at"), F.col("ingested_at").alias("arrived"), F.col("source_file").alias("file")
+    )
+    origin = F.last(F.when(F.col("is_valid"), own), ignorenulls=True).over(by_meter_rows())
+    return clean.withColumn("_origin", origin).select(
+        "meter_id",
+        "timestamp",
+        "units_consumed",
+        "is_imputed",
+        F.col("ingested_at").alias("_ingestion_time"),
+        F.col("source_file").alias("_source_file"),
+        F.col("_origin.at").alias("value_timestamp"),
+        F.col("_origin.arrived").alias("value_ingestion_time"),
+        F.col("_origin.file").alias("value_source_file"),
+    )
+
+
+def late_share_by_bound(parsed: DataFrame, bounds_days: tuple[int, ...] = (1, 3, 7, 14)) -> DataFrame:
+    """Share of arrivals per gateway and reading date that come later than each of several bounds.
+
+    Every delivered copy counts, since a stream meets them all. The gateway is
+    the part of the file's path that is ``gw-`` and digits.
+    """
+    delay = epoch_seconds("ingested_at") - epoch_seconds("timestamp")
+    gateway = F.regexp_extract("source_file", r"(?:^|/)(gw-[0-9]+)/", 1)
+    g = parsed.groupBy(F.when(gateway != "", gateway).alias("gateway"), F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.max(delay).alias("max_delay_s"),
+        *[_count_if(delay > days * 86400).alias(f"_late{days}") for days in bounds_days],
+    )
+    bounds = F.array(*[F.struct(F.lit(d).alias("days"), F.col(f"_late{d}").alias("late")) for d in bounds_days])
+    return g.withColumn("_b", F.explode(bounds)).select(
+        "gateway",
+        "date",
+        F.col("_b.days").alias("bound_days"),
+        "arrivals",
+        F.col("_b.late").alias("late_arrivals"),
+        (F.col("_b.late") / F.col("arrivals")).alias("late_share"),
+        "max_delay_s",
+    )
+
+
 def unmatched_households(silver: DataFrame, households: DataFrame) -> DataFrame:
     """Households that send readings but have no row in the household export.
 

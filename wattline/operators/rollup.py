@@ -38,9 +38,21 @@ def hourly_consumption(silver: DataFrame) -> DataFrame:
     return hourly_rollup(silver).select(*HOURLY_COLUMNS)
 
 
-def hourly_rollup(silver: DataFrame) -> DataFrame:
-    """Hourly rows with the exact helper ``_s`` (micro-kWh total)."""
-    g = silver.groupBy("meter_id", hour_start("timestamp").alias("hour_start")).agg(
+def utc_hourly_consumption(silver: DataFrame, ahead_minutes: int = 330) -> DataFrame:
+    """Hourly rows by the clock hours of UTC, for wall-clock times ``ahead_minutes`` ahead of it.
+
+    ``hour_start`` is still local, so it can lie within a local hour.
+    """
+    utc = hour_start(F.timestamp_add("MINUTE", F.lit(-ahead_minutes), F.col("timestamp")))
+    hours = hourly_rollup(silver, F.timestamp_add("MINUTE", F.lit(ahead_minutes), utc))
+    start_utc = F.timestamp_add("MINUTE", F.lit(-ahead_minutes), F.col("hour_start")).alias("hour_start_utc")
+    return hours.select("meter_id", "hour_start", start_utc, *HOURLY_COLUMNS[2:])
+
+
+def hourly_rollup(silver: DataFrame, start: F.Column | None = None) -> DataFrame:
+    """Hourly rows with the exact helper ``_s``; ``start`` gives each reading's hour, else the wall-clock one."""
+    start = hour_start("timestamp") if start is None else start
+    g = silver.groupBy("meter_id", start.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_micro").alias("_s"),
         F.sum("_rest").alias("_r"),

@@ -20,7 +20,9 @@ from wattline.operators import alerts as alerts_ops
 from wattline.operators import clean, quality, rollup
 from wattline.plans import silver as silver_plan
 from wattline.sources import bronze as bronze_io
+from wattline.sources import csv_files
 from wattline.sources.counting import write_counted
+from wattline.sources.landing import parse_landing_lines
 from wattline.sources.reports import write_csv_report
 from wattline.sources.tables import DEFAULT_FORMAT
 
@@ -284,6 +286,17 @@ def raw_to_reports(
     return out
 
 
+def csv_files_to_silver(
+    spark: SparkSession, readings_path: str, arrivals: DataFrame, households_path: str, layout: Layout
+) -> DataFrame:
+    """Take delivered CSV files to Bronze, the quarantine and Silver; returns Silver as stored."""
+    lines = parse_landing_lines(csv_files.read_delivered_lines(spark, readings_path, arrivals))
+    bronze_io.write_bronze(bronze_io.bronze_from_landing(lines), layout.bronze, "append", layout.fmt)
+    households = csv_files.read_households_csv(spark, households_path)
+    run_silver(spark, bronze_io.read_bronze(spark, layout.bronze, layout.fmt), households, layout)
+    return read_silver(spark, layout.silver, layout.fmt)
+
+
 # ----------------------------------------------------------------- late data
 
 

@@ -483,6 +483,21 @@ def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_silver(spark, current)
 
 
+def silver_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which delivered file each cleaned reading's value came from."""
+    return quality.value_lineage(_clean(spark, tables_dir))
+
+
+def late_arrival_watermark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of readings per gateway and day that arrive later than several bounds."""
+    return quality.late_share_by_bound(clean.parse_readings(_raw(spark, tables_dir)))
+
+
+def utc_hourly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly consumption by the clock hours of UTC."""
+    return rollup.utc_hourly_consumption(_silver(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- forecasts, labels and models
 
 # As-of moment used by the registered as-of query: mid-way through the delivery span.

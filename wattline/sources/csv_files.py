@@ -52,7 +52,21 @@ def bronze_from_csv(spark: SparkSession, path: str, batch_time: str | None = Non
     return stamp_lineage(raw, arrived, "source_file")
 
 
+def read_delivered_lines(spark: SparkSession, path: str, arrivals: DataFrame) -> DataFrame:
+    """Delivered files as numbered lines, ready for ``landing.parse_landing_lines``.
+
+    ``arrivals`` names each file: path, file_name and arrived_at.  A file is read
+    whole, which its size, some hours of one gateway, allows.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    lines = files.join(arrivals, "path").select(
+        "file_name", "arrived_at", F.posexplode(F.split("value", "\n")).alias("_k", "line")
+    )
+    return lines.select("file_name", (F.col("_k") + 1).alias("line_no"), "line", "arrived_at")
+
+
 def read_households_csv(spark: SparkSession, path: str) -> DataFrame:
     """The household export as strings, bound by header name (typing happens in the dimension)."""
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df = spark.read.options(header="true", inferSchema="false", **verbatim).csv(path)
     return df.select(*[F.col(c).cast("string") for c in HOUSEHOLD_COLUMNS])
