@@ -76,5 +76,5 @@ def test_odd_rows(spark, model):
     assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
     assert toxicity.with_toxicity(docs.limit(0), model).count() == 0
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, toxic int")
-    assert toxicity.fit(docs.join(labels, "doc_id")) is None
+    assert toxicity.fit(docs, labels) is None
     assert toxicity.without_toxic(docs, labels).count() == 4

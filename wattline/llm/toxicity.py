@@ -302,18 +302,19 @@ def scorer(model: Model | None) -> Callable[[list[str | None]], list[np.ndarray]
 # -------------------------------------------------------------------------- jobs
 
 
-def fit(labelled: DataFrame) -> Model | None:
-    """Train on a bounded sample of rows with doc_id, text and toxic."""
-    rows = labelled.where(F.col("toxic").isNotNull() & F.char_length("text").between(1, SAMPLE_CHARS))
-    sample = [
-        r
-        for label in (0, 1)
-        for r in rows.where(F.col("toxic") == label)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .select("text", "toxic")
-        .limit(SAMPLE_TEXTS)
-        .collect()
-    ]
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """The third of the ids from which nothing is learnt."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
+    """Train on a bounded sample of the labels that are not held out, and the texts they belong to."""
+    known = labels.where(~held_out()).select("doc_id", "toxic")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    clean, toxic = (known.where(F.col("toxic") == k).orderBy(*by_hash).limit(SAMPLE_TEXTS) for k in (0, 1))
+    chosen = F.broadcast(clean.unionByName(toxic))  # SAMPLE_TEXTS rows of each kind at most
+    texts = docs.select("doc_id", "text").where(F.char_length("text").between(1, SAMPLE_CHARS))
+    sample = sorted(texts.join(chosen, "doc_id").select("doc_id", "text", "toxic").collect())
     return train([r.text for r in sample], [r.toxic for r in sample])
 
 
@@ -323,27 +324,16 @@ def with_toxicity(docs: DataFrame, model: Model | None, text: str = "text", keep
     return with_text_columns(docs, RESULT, lambda: scorer(shared.value), text, keep_text)
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
-    """The third of the ids from which nothing is learnt."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
-
-
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with labels, less those held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model that learnt from the labels not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    model = fit(docs, read_table(spark, tables_dir, "labels"))
     scored = with_toxicity(docs.withColumn("held_out", held_out()), model, keep_text=False)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score under the threshold, with their columns unchanged."""
-    model = fit(labelled_documents(docs, labels))
+    model = fit(docs, labels)
     scored = with_toxicity(docs.select("doc_id", "text"), model, keep_text=False)
     return docs.join(scored.where(F.col("score") >= THRESHOLD).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
