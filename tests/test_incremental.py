@@ -113,5 +113,5 @@ def test_reports_keep_blanks_and_empty_strings(spark):
     ).repartition(3)
     assert reports.write_csv_report(df, path) == 5
     assert table(reports.read_csv_report(spark, path, df.schema)) == table(df)
-    lines = [r.value for r in spark.read.text(f"{path}/*").collect()]
-    assert lines.count("id,city,kwh") <= 1 and len([x for x in lines if x != "id,city,kwh"]) == 5
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert lines.count("id,city,kwh") == 1 and len(lines) == 6

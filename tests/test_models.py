@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from tests.rows import ARRIVAL, RAW_SCHEMA
-from wattline.operators import analytics, clean, models, rollup
+from wattline.operators import analytics, clean, labels, models, rollup
 from wattline.plans import silver as silver_plan
 
 START = dt.datetime(2026, 3, 2)
@@ -112,3 +112,40 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf01):
             slack = max(1, math.floor(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_next_day_after_the_last_is_forecast(spark):
+    raw = spark.createDataFrame(series(3, 40, lambda m, ts: f"{1 + m + ts.hour / 24:.3f}"), RAW_SCHEMA)
+    out = models.next_day_load_model(rollup.daily_peak_hour(clean.clean_readings(raw)))
+    ahead = out.where("actual is null").collect()
+    assert {r.meter_id: r.date for r in ahead} == {f"M{m:03d}": (START + dt.timedelta(days=40)).date() for m in range(3)}
+    assert all(r.held_out and r.predicted > 0 for r in ahead)
+
+
+def test_classifier_without_labels_gives_no_probability(spark):
+    raw = spark.createDataFrame(series(2, 3, lambda m, ts: "1"), RAW_SCHEMA)
+    s = silver_plan.silver_from_raw(raw, spark.createDataFrame([], "household_id string, city string, house_type string, avg_daily_consumption string"), keep_helpers=True)
+    scored = models.anomaly_classifier(s, spark.createDataFrame([], LABEL_SCHEMA))
+    assert scored.count() == 144 and scored.where("fault_probability is not null").count() == 0
+
+
+def test_high_band_lies_above_medium(spark):
+    """Spike alerts of rising deviation: false ones up to 100 %, confirmed ones from 60 % on (made up)."""
+    alerts, known = [], []
+    for k, (pct, fault) in enumerate([(40, 0), (60, 1), (80, 0), (100, 0), (120, 1), (200, 1), (300, 1)]):
+        at = START + dt.timedelta(hours=k)
+        alerts.append((f"M{k}", at, "SPIKE", float(pct)))
+        known.append((k, f"M{k}", at, at, "spike" if fault else "normal", "desk"))
+    rows = labels.severity_band_calibration(
+        spark.createDataFrame(alerts, "meter_id string, timestamp timestamp_ntz, anomaly_type string, deviation_pct double"),
+        spark.createDataFrame(known, LABEL_SCHEMA),
+        thresholds=(25, 50, 110, 150, 250),
+    ).collect()
+    assert [r.threshold for r in rows if r.is_medium_band] == [25]
+    assert [r.threshold for r in rows if r.is_high_band] == [110]
+    top = labels.severity_band_calibration(
+        spark.createDataFrame(alerts[4:], "meter_id string, timestamp timestamp_ntz, anomaly_type string, deviation_pct double"),
+        spark.createDataFrame(known[4:], LABEL_SCHEMA),
+        thresholds=(25, 50),
+    ).collect()
+    assert [(r.threshold, r.is_medium_band, r.is_high_band) for r in sorted(top)] == [(25, True, False), (50, False, True)]

@@ -150,9 +150,9 @@ def severity_band_calibration(
     window of its own type, and a false alarm when it lies in a
     checked-normal window.  For every candidate threshold the table gives the
     confirmed and false alerts at or above it, the precision and the share
-    of confirmed alerts kept.  The suggested HIGH band is the smallest
-    threshold whose precision reaches ``high_precision``; MEDIUM likewise
-    with ``medium_precision``.
+    of confirmed alerts kept.  The suggested MEDIUM band begins at the
+    smallest threshold whose precision reaches ``medium_precision``; HIGH at
+    the smallest one above it whose precision reaches ``high_precision``.
     """
     spark = alerts.sparkSession
     kinds = _kinds(spark)
@@ -193,17 +193,23 @@ def severity_band_calibration(
     # One row per candidate threshold: a tiny table, ranked in one partition.
     first = Window.orderBy("threshold")
 
-    def first_reaching(p: float) -> F.Column:
-        reach = F.coalesce(F.col("precision") >= p, F.lit(False))
-        earlier = F.sum(reach.cast("int")).over(first.rowsBetween(Window.unboundedPreceding, -1))
-        return reach & (F.coalesce(earlier, F.lit(0)) == 0)
+    def count_before(flag: F.Column) -> F.Column:
+        earlier = F.sum(flag.cast("int")).over(first.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(earlier, F.lit(0))
 
+    def reaches(p: float) -> F.Column:
+        return F.coalesce(F.col("precision") >= p, F.lit(False))
+
+    medium = reaches(medium_precision) & (count_before(reaches(medium_precision)) == 0)
+    out = out.withColumn("is_medium_band", medium)
+    out = out.withColumn("_may_be_high", reaches(high_precision) & (count_before(F.col("is_medium_band")) > 0))
+    high = F.col("_may_be_high") & (count_before(F.col("_may_be_high")) == 0)
     return out.select(
         "threshold",
         "confirmed_at_or_above",
         "false_at_or_above",
         "precision",
         "recall",
-        first_reaching(high_precision).alias("is_high_band"),
-        first_reaching(medium_precision).alias("is_medium_band"),
+        high.alias("is_high_band"),
+        "is_medium_band",
     )

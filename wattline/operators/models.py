@@ -92,17 +92,22 @@ def anomaly_classifier(silver: DataFrame, labels: DataFrame) -> DataFrame:
     Meters are split deterministically; about a fifth are held out from
     training.  Output: meter_id, timestamp, fault_probability, the label
     where one exists, and whether the reading's meter was used for training.
+    Without labels of both kinds to train on, the probability is NULL.
     """
     feats = reading_features(silver)
     assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="_raw_features")
     y = labelled_readings(feats, labels)
     train = assembler.transform(feats.join(y, ["meter_id", "timestamp"]).where(~_holdout("meter_id")))
-    scaler = StandardScaler(inputCol="_raw_features", outputCol="features").fit(train)
-    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01).fit(
-        scaler.transform(train)
-    )
-    margin = linear_score(CLASSIFIER_FEATURES, model.coefficients.toArray(), model.intercept, scaler.std.toArray())
-    scored = feats.withColumn("fault_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    if train.select("label").distinct().count() < 2:
+        probability = F.lit(None).cast("double")
+    else:
+        scaler = StandardScaler(inputCol="_raw_features", outputCol="features").fit(train)
+        model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01).fit(
+            scaler.transform(train)
+        )
+        margin = linear_score(CLASSIFIER_FEATURES, model.coefficients.toArray(), model.intercept, scaler.std.toArray())
+        probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    scored = feats.withColumn("fault_probability", probability)
     return scored.join(y, ["meter_id", "timestamp"], "left").select(
         "meter_id",
         "timestamp",
@@ -143,14 +148,17 @@ def next_day_load_model(day_totals: DataFrame, holdout_days: int = 14) -> DataFr
     """Linear next-day forecast from lags, trailing mean and calendar, against the moving average.
 
     Trained on all but each meter's last ``holdout_days`` days; every day with
-    full features is scored.  Output: meter_id, date, actual, predicted,
+    full features is scored, and so is the day after each meter's last one,
+    whose actual is NULL.  Output: meter_id, date, actual, predicted,
     sma_forecast and whether the day was held out.
     """
-    f = next_day_features(day_totals).where(
+    ahead = day_totals.groupBy("meter_id").agg(F.date_add(F.max("date"), 1).alias("date"))
+    known = day_totals.select("meter_id", "date", "_s")
+    f = next_day_features(known.unionByName(ahead, allowMissingColumns=True)).where(
         F.col("lag1").isNotNull() & F.col("lag7").isNotNull() & F.col("sma7_prev").isNotNull()
     )
-    last = F.max("date").over(Window.partitionBy("meter_id"))
-    f = f.withColumn("held_out", F.col("date") > F.date_sub(last, holdout_days))
+    last = F.max(F.when(F.col("total_kwh").isNotNull(), F.col("date"))).over(Window.partitionBy("meter_id"))
+    f = f.withColumn("held_out", F.col("total_kwh").isNull() | (F.col("date") > F.date_sub(last, holdout_days)))
     dow = [F.when(F.col("dow") == k, 1.0).otherwise(0.0).alias(f"dow{k}") for k in range(2, 8)]
     f = f.select("*", *dow)
     inputs = ["lag1", "lag7", "sma7_prev", "weekend"] + [f"dow{k}" for k in range(2, 8)]

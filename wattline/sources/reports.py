@@ -19,8 +19,8 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
-#: Spark passes over files that begin with an underscore, and it sorts before the part files.
-HEADER_FILE = "_header.csv"
+#: Sorts before the part files.
+HEADER_FILE = "header.csv"
 
 #: Stands for an empty string while a report is read; in the file it is a pair of quotes.
 EMPTY = "\x00empty"
@@ -52,6 +52,7 @@ def write_csv_report(table: DataFrame, path: str) -> int:
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:
     """Read a report back with the table's column types."""
-    rows = spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY).schema(schema).csv(path)
+    options = CSV_OPTIONS | {"emptyValue": EMPTY, "pathGlobFilter": "part-*"}
+    rows = spark.read.options(**options).schema(schema).csv(path)
     texts = [c for c, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
