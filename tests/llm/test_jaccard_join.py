@@ -59,8 +59,10 @@ def test_equals_all_pairs(spark, monkeypatch, size, percent, last_round):
     assert rows == expected(texts, size, percent)
 
 
-def test_components_of_a_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
+@pytest.mark.parametrize("most", [1_000_000, 9])
+def test_components_of_a_chain(spark, monkeypatch, most):
+    monkeypatch.setattr("wattline.llm.components.TASK_EDGES", most)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 99), (99, 100), (7, 7)], "a long, b long").repartition(8)
     found = {r.node: r.component for r in components(edges).collect()}
     assert found == {i: 1 for i in range(1, 61)} | {99: 99, 100: 99}
 

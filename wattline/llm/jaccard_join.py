@@ -8,8 +8,8 @@ each pair left is compared exactly, once.  Equal sets are one document here.
 
 Only components are asked for, so pairs already connected need no comparison.
 Where many near copies meet, one document of each meeting point is compared with
-all others first; that connects the copies and leaves few pairs open.  No pair
-is dropped: the rest is compared in the last round.
+all others first, as long as that connects enough of them to halve the pairs
+left open.  No pair is dropped: the rest is compared in the last round.
 
 Defined results: null, empty and wordless texts have empty sets and no links;
 texts with fewer words than an n-gram have one, the whole text.
@@ -24,9 +24,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from wattline.llm.batches import with_text_columns
+from wattline.llm.batches import slices
 from wattline.llm.components import components
 from wattline.sources.tables import new_workspace, read_table
 
@@ -36,15 +35,17 @@ PERCENT = 90
 #: N-grams are counted over all documents in 2**COUNTER_BITS counters chosen by hash.
 COUNTER_BITS = 20
 
-#: The last round starts when its candidates are at most so many times the prefix entries.
+#: The last round starts when its pairs are at most so many times the prefix entries, or no longer halve.
 LAST_ROUND = 3
 
+#: Compared documents are picked by a broadcast list of ids up to this length, else by a join.
+LISTED_IDS = 2_000_000
+
 #: Fields of 16 bits that tell how a set is spread over equal ranges of hashes, four to an integer.
 FIELDS = 8
 
-SETS = StructType(
-    [StructField("n_shingles", LongType()), StructField("signature", BinaryType()), StructField("shingles", BinaryType())]
-)
+SURVEYED = "doc_id long, n_shingles long, signature binary, counts binary"
+ENTRIES = "shingle long, position long, doc_id long, n long, spread0 long, spread1 long"
 
 
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -61,62 +62,63 @@ def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(total)
 
 
-def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with n_shingles, the set as packed hashes, and its signature."""
+def survey(docs: DataFrame, size: int) -> DataFrame:
+    """Size and signature of every document's set, and one row per task with its counts by counter.
 
-    def start():
-        def compute(texts: list[str | None]) -> list[list]:
-            sets = [shingles(t, size) for t in texts]
-            packed = [s.tobytes() for s in sets]
-            return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, packed)), packed]
+    Sets are larger than their texts, so they are made again where they are needed and never stored.
+    """
 
-        return compute
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = [shingles(t, size) for t in part.column("text").to_pylist()]
+                total += np.bincount(counter(np.concatenate(sets)), minlength=len(total))
+                yield rows(part.column("doc_id"), list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), [None] * len(sets))
+        yield rows([None], [None], [None], [total.tobytes()])
 
-    return with_text_columns(docs, SETS, start, text, keep_text=False)
+    def rows(*columns) -> pa.RecordBatch:
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        names = ("doc_id", "n_shingles", "signature", "counts")
+        return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    return docs.select("doc_id", "text").mapInArrow(measure, SURVEYED)
 
-def count_by_hash(sets: DataFrame) -> np.ndarray:
-    """How many documents have an n-gram of each counter; tasks' counts are added up in a tree."""
-    size = 1 << COUNTER_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            joined = [np.frombuffer(p, np.uint64) for p in batch.column(0).to_pylist()]
-            for k in range(0, len(joined), 2000):
-                total += np.bincount(counter(np.concatenate(joined[k : k + 2000])), minlength=size)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+def added_up(parts: DataFrame) -> np.ndarray:
+    """The sum of packed counts, taken in a tree so that no task or driver gets all of them."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            for packed in batch.column(0):
+            for packed in batch.column("counts"):
                 total += np.frombuffer(packed.as_buffer(), np.int64)
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
-    parts = sets.select("shingles").mapInArrow(count, "counts binary")
-    tasks = sets.rdd.getNumPartitions()
+    tasks = parts.count()
     while tasks > 8:
         tasks = -(-tasks // 8)
         parts = parts.repartition(tasks).mapInArrow(add, "counts binary")
-    return sum((np.frombuffer(r.counts, np.int64) for r in parts.collect()), np.zeros(size, np.int64))
+    return sum((np.frombuffer(r.counts, np.int64) for r in parts.collect()), np.zeros(1 << COUNTER_BITS, np.int64))
 
 
 def counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def prefix_entries(sets: DataFrame, counts: np.ndarray, percent: int = PERCENT) -> DataFrame:
+def prefix_entries(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """The rarest n-grams of every set, as many as a similar set must share one of: shingle, position, doc_id, n, spread."""
-    shared = sets.sparkSession.sparkContext.broadcast(counts)  # 2**COUNTER_BITS numbers
+    shared = docs.sparkSession.sparkContext.broadcast(counts)  # 2**COUNTER_BITS numbers
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = shared.value
-        for batch in batches:
+        for part in (p for batch in batches for p in slices(batch, "text")):
             found = []
-            for doc_id, packed in zip(batch.column("doc_id").to_pylist(), batch.column("shingles").to_pylist()):
-                own = np.frombuffer(packed, np.uint64)
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                own = shingles(text, size)
                 n = len(own)
+                if not n:
+                    continue
                 length = n - -(-percent * n // 100) + 1
                 first = own[np.lexsort((own, rare[counter(own)]))[:length]]
                 fields = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=FIELDS)
@@ -129,16 +131,19 @@ def prefix_entries(sets: DataFrame, counts: np.ndarray, percent: int = PERCENT)
                 names=["shingle", "position", "doc_id", "n", "spread0", "spread1"],
             )
 
-    schema = "shingle long, position long, doc_id long, n long, spread0 long, spread1 long"
-    return sets.select("doc_id", "shingles").mapInArrow(entries, schema)
+    return docs.select("doc_id", "text").mapInArrow(entries, ENTRIES)
 
 
 def may_be_similar(percent: int) -> Column:
-    """Whether entries x and y of one n-gram can belong to similar sets, by size, position and spread."""
+    """Whether x and y can belong to similar sets if this is the first n-gram that they share.
+
+    Then all they have in common comes at or after it, which bounds it by the
+    positions; sizes and spreads bound it too.  Similar sets pass at their first
+    shared n-gram, so it does not matter that they may fail at later ones.
+    """
     c = F.col
     needed = percent * (c("x.n") + c("y.n"))  # (100 + percent) times the least common part
-    before = F.least("x.position", "y.position")
-    after = F.least(c("x.n") - c("x.position"), c("y.n") - c("y.position"))
+    common = F.least(c("x.n") - c("x.position"), c("y.n") - c("y.position"))
     spread = F.lit(0)
     for name in ("spread0", "spread1"):
         for k in range(0, 64, 16):
@@ -146,51 +151,52 @@ def may_be_similar(percent: int) -> Column:
     long = F.greatest("x.n", "y.n") >= 1 << 15
     return (
         (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * (before + after) >= needed)
+        & ((100 + percent) * common >= needed)
         & (long | ((100 + percent) * spread >= needed))
     )
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        recent: tuple[int | None, np.ndarray] = (None, np.empty(0))
+        for part in (p for batch in batches for p in slices(batch, "y")):
             similar = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
+            for a, x, y in zip(part.column("a").to_pylist(), part.column("x"), part.column("y")):
+                if a != recent[0]:  # pairs of one document often follow each other
+                    recent = a, shingles(x.as_py(), size)
+                both = np.sort(np.concatenate([recent[1], shingles(y.as_py(), size)]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 similar.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    known = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(name))
-    return pairs.join(known("a", "x"), "a").join(known("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
-        compare, "a long, b long"
-    )
+    known = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
+    joined = pairs.join(known("b", "y"), "b").join(known("a", "x"), "a")
+    return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def similar_components(sets: DataFrame, folder: str, percent: int = PERCENT) -> DataFrame:
-    """``node`` and ``component`` for all linked rows of ``sets``, which must differ in their sets."""
-    spark = sets.sparkSession
+def similar_components(docs: DataFrame, entries: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for all linked documents, from the prefix entries of different sets."""
+    spark = docs.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    entries = stored(prefix_entries(sets, count_by_hash(sets), percent), "entries")
     met = entries.groupBy("shingle").agg(F.count("*").alias("_met")).where("_met > 1").select("shingle")
+    met = met.hint("merge")  # grows with the corpus
     open_entries = stored(entries.join(met, "shingle").withColumn("component", F.col("doc_id")), "open-0")
     edges = labels = None
-    for k in range(1, 1 << 30):
+    before = float("inf")
+    for k in range(1, 100):
         inside = open_entries.groupBy("shingle", "component").agg(F.count("*").alias("own"))
         by_shingle = inside.groupBy("shingle").agg(F.sum("own").alias("all"), F.sum(F.col("own") * F.col("own")).alias("same"))
-        pairs, size = by_shingle.agg(
-            F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.sum("all")
-        ).first()
+        pairs, number = by_shingle.agg(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.sum("all")).first()
         if not pairs:
             break
-        last = pairs <= LAST_ROUND * size
+        last = pairs <= LAST_ROUND * number or pairs > before / 2
+        before = float(pairs)
         x, y = open_entries.alias("x"), open_entries.alias("y")
         if last:
             order = F.col("x.doc_id") < F.col("y.doc_id")
@@ -201,8 +207,13 @@ def similar_components(sets: DataFrame, folder: str, percent: int = PERCENT) ->
         met_pairs = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
             order & (F.col("x.component") != F.col("y.component")) & may_be_similar(percent)
         )
-        candidates = met_pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        found = stored(verified(candidates.distinct(), sets, percent), f"edges-{k}")
+        both = F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+        candidates = stored(met_pairs.select(*both).distinct(), f"candidates-{k}")
+        compared = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"compared-{k}")
+        if compared.count() <= LISTED_IDS:
+            compared = F.broadcast(compared)
+        texts = stored(docs.select("doc_id", "text").join(compared, "doc_id", "left_semi"), f"texts-{k}")
+        found = stored(verified(candidates, texts, size, percent), f"edges-{k}")
         edges = found if edges is None else edges.unionByName(found)
         labels = components(edges)
         if last:
@@ -217,16 +228,18 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every document."""
     spark = docs.sparkSession
     folder = new_workspace(spark, "jaccard-join")
-    shingle_sets(docs.select("doc_id", "text"), size).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    survey(docs, size).write.parquet(f"{folder}/survey")
+    surveyed = spark.read.parquet(f"{folder}/survey")
+    counts = added_up(surveyed.where("counts is not null").select("counts"))
+    sets = surveyed.where("doc_id is not null").select("doc_id", "n_shingles", "signature")
     equal = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
-    distinct = sets.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    distinct.write.parquet(f"{folder}/distinct")
-    linked = similar_components(spark.read.parquet(f"{folder}/distinct"), folder, percent)
+    different = equal.select(F.col("first").alias("doc_id")).hint("merge")  # grows with the corpus
+    prefix_entries(docs, counts, size, percent).join(different, "doc_id", "left_semi").write.parquet(f"{folder}/entries")
+    linked = similar_components(docs, spark.read.parquet(f"{folder}/entries"), folder, size, percent)
     firsts = equal.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         "signature", F.coalesce("component", "first").alias("component")
     )
-    placed = sets.select("doc_id", "n_shingles", "signature").join(firsts, "signature", "left")
+    placed = sets.join(firsts, "signature", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
