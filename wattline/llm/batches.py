@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Bytes of text handed to Python at once; a longer text is a batch of its own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,6 +34,17 @@ def without(docs: DataFrame, names: Sequence[str]) -> DataFrame:
     return docs.select(*(docs[f"`{c}`"] for c in docs.columns if c.lower() not in taken))
 
 
+def kept_where(docs: DataFrame, judged: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``docs`` whose columns from ``judged`` meet the condition, with their own columns unchanged.
+
+    All columns but the text travel as one, so none can clash with what
+    ``judged`` adds, and no join is needed.
+    """
+    others = F.struct(*(docs[f"`{c}`"] for c in docs.columns if c != "text")).alias("_others")
+    passed = judged(docs.select("text", others)).where(condition)
+    return passed.select(*("text" if c == "text" else F.col(f"_others.`{c}`") for c in docs.columns))
+
+
 def with_text_columns(
     docs: DataFrame,
     new: StructType,

@@ -27,7 +27,7 @@ from wattline.llm.batches import with_text_columns
 from wattline.sources.tables import read_table
 
 #: Distinct pieces remembered by a Python worker before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from wattline.llm.batches import with_text_columns, without
+from wattline.llm.batches import kept_where, with_text_columns, without
 from wattline.sources.tables import read_table
 
 WINDOW = 10
@@ -164,5 +164,4 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no passage of the benchmark occurs, with their columns unchanged."""
-    found = find_benchmark_passages(docs.select("doc_id", "text"), benchmark)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return kept_where(docs, lambda d: find_benchmark_passages(d, benchmark), F.col("n_hit") == 0)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from wattline.llm.batches import with_text_columns
+from wattline.llm.batches import kept_where, with_text_columns
 from wattline.sources.tables import read_table
 
 WINDOW = 24
@@ -52,7 +52,7 @@ LEAST_SEEN = 4
 LEAST_STRENGTH = 3.0
 
 #: Distinct words remembered by a Python worker before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 #: Positions in the table of inputs: of no word, and of a word without evidence.
 EMPTY, PLAIN = 0, 1
@@ -335,5 +335,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score under the threshold, with their columns unchanged."""
     model = fit(docs, labels)
-    scored = with_toxicity(docs.select("doc_id", "text"), model, keep_text=False)
-    return docs.join(scored.where(F.col("score") >= THRESHOLD).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return kept_where(docs, lambda d: with_toxicity(d, model), F.col("score") < THRESHOLD)
