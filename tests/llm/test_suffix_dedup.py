@@ -50,6 +50,17 @@ def test_equals_search_in_order(spark, monkeypatch, most):
         assert a == b
 
 
+def test_runs_of_many_lengths(spark, monkeypatch):
+    """Runs of one character equal each other in part, also where their anchor has too many stretches to sort."""
+    monkeypatch.setattr(suffix_dedup, "SORTED_STRETCHES", 3)
+    texts = ["-" * n for n in (120, 140, 99, 163, 100, 187, 350)]
+    texts += [f"made up {n} " + "-" * n + f" text {n}" for n in (111, 135, 158, 420)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = suffix_dedup.without_repeats(docs.repartition(3)).collect()
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows)
+    assert got == expected(texts)
+
+
 def test_suffix_order():
     rnd = np.random.default_rng(4)
     for n in [*range(1, 30), 500]:

@@ -13,8 +13,8 @@ windows with one anchor form a stretch.  Then
 
 An anchor with a great many different stretches, such as one in a line that
 countless documents begin with, is not sorted in one task: its windows go by
-longer anchors instead, in the end by their whole content, where equal stretches
-are all that is left to find.
+longer anchors instead, in the end by their whole content.  All windows of such an
+anchor are equal, so each but the first is a repeat and nothing is left to sort.
 
 Defined results: null and empty texts have 0 bytes and lose none; of equal
 passages the one in the smallest ``doc_id``, then at the smallest position,
@@ -126,7 +126,9 @@ def stretches(texts: list[bytes], wanted: list[np.ndarray] | None, size: int) ->
     cyclic = leaving[starts + sizes - 1] > leaving[starts]
     keep = inside[starts]
     starts, sizes, cyclic = starts[keep], sizes[keep], cyclic[keep]
-    content = mixed(whole[starts] * np.uint64(FACTOR) + whole[starts + sizes - 1]) + sizes.astype(np.uint64)
+    content = mixed(whole[starts] * np.uint64(FACTOR) + whole[starts + sizes - 1])
+    if size < LENGTH:  # else all windows of an anchor are equal, however many follow each other
+        content += sizes.astype(np.uint64)
     own = owner[starts]
     begin = ends[own] - np.array([len(t) for t in texts])[own]
     return own, starts - begin, sizes, anchors[starts].view(np.int64), content.view(np.int64), cyclic
@@ -232,10 +234,12 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
         kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds"))
         known = met.join(firsts, ["anchor", "content"]).withColumn("later", F.col("again") | (F.col("doc_id") > F.col("first")))
         known = stored(known.join(kinds, "anchor").where("later or cyclic or kinds > 1"), f"known-{size}")
-        spans.append(known.where("later").select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end")))
+        end = (F.col("start") + F.col("n") + LENGTH - 1).alias("end")
+        spans.append(known.where("later").select("doc_id", "start", end))
         left = known.where("not later")
-        if size == LENGTH:
-            break  # a window that is its own anchor equals all others of that anchor
+        if size == LENGTH:  # the first stretch of an anchor repeats its own first window
+            spans.append(left.where("n > 1").select("doc_id", (F.col("start") + 1).alias("start"), end))
+            break
         spans.append(stored(sort_stretches(docs, left.where(F.col("kinds") <= SORTED_STRETCHES)), f"sorted-{size}"))
         many = left.where(F.col("kinds") > SORTED_STRETCHES)
         if many.isEmpty():
