@@ -50,3 +50,22 @@ def test_odd_rows(spark):
     assert found == {1: "und", 2: "und", 3: "und", 4: "one", 5: "one"}
     assert language_id.train(labelled.limit(0)) is None
     assert language_id.identify(docs.limit(0), model).count() == 0
+
+
+def test_blocks_keep_every_gram(spark, monkeypatch):
+    """A model in many blocks gives what one table gives, and a rare language has a limit too."""
+    words = {"one": "abcdefgh", "two": "efghijkl", "rare": "mnopqabc"}  # made-up languages
+    rows = []
+    for lang, letters in words.items():
+        for i in range(3 if lang == "rare" else 60):
+            text = " ".join(letters[(i * k) % 7 :] + letters[: (i + k) % 5] for k in range(1, 9))
+            rows.append((len(rows), text, lang))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts = [t for _, t, _ in rows[::7]] + [rows[-1][1], "abc xyz", None, "é"]
+    whole = language_id.train(labelled)
+    assert len(whole.blocks) == 1 and np.isfinite(whole.limits).all()
+    monkeypatch.setattr(language_id, "BLOCK_CELLS", 60)
+    cut = language_id.train(labelled)
+    assert len(cut.blocks) > len(words) and cut.languages == whole.languages
+    np.testing.assert_allclose(cut.cross_entropy(texts)[0], whole.cross_entropy(texts)[0], rtol=1e-5)
+    np.testing.assert_allclose(cut.limits, whole.limits, rtol=1e-5)
