@@ -50,3 +50,12 @@ def test_empty_tables(spark):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).first().n_hit == 0
     assert decontamination.find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert decontamination.without_contaminated(docs, benchmark).count() == 0
+
+
+def test_items_without_an_id(spark):
+    """Made-up items that lack an id are found like others, each as one item."""
+    docs = spark.createDataFrame([(1, "so one two three, then four five six"), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three"), (None, "four five six"), ("a", None)], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, len(r.hit_items)) for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert found == {1: (6, 2), 2: (0, 0)}
+    assert [r.doc_id for r in decontamination.without_contaminated(docs, items).collect()] == [2]

@@ -7,7 +7,8 @@ word by word, and finds all patterns at once; hits are reported as words and as
 character offsets of the original text.
 
 Defined results: null and empty texts and items have no words and no hits;
-repeated items each count; an empty benchmark hits nothing.
+repeated items each count; an empty benchmark hits nothing; an item without an
+id goes by the MD5 digest of its text.
 """
 
 from __future__ import annotations
@@ -102,7 +103,8 @@ def scanner(items: list[tuple[str, str]], window: int) -> Callable[[list[str | N
 
 def item_blocks(benchmark: DataFrame, limit: int) -> list[list[tuple[str, str]]]:
     """The items in blocks of about ``limit`` bytes of text, each small enough to send to every task."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.md5(F.col("text").cast("binary"))).alias("item_id")
+    items = benchmark.where("text is not null").select(item_id, "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // limit) or 1
     in_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
