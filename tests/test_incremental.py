@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from wattline.operators import clean
-from wattline.plans import jobs
+from wattline.plans import jobs, lake
 from wattline.plans import silver as silver_plan
 from wattline.sources import appender, bronze, reports
+from wattline.sources.store import Store
 from wattline.sources.tables import new_workspace
 from wattline.streaming import jobs as streams
 
@@ -42,35 +43,69 @@ def rebuilt(spark):
     return {name: table(df) for name, df in jobs.gold_tables(silver).items()}
 
 
-def test_two_late_batches_equal_a_rebuild(spark, rebuilt):
-    layout = jobs.Layout(new_workspace(spark, "incremental-test"))
-    households = rows.households(spark, HOUSES)
-    first, *late = (bronze.bronze_from_readings(d) for d in deliveries(spark))
-    jobs.run_silver(spark, first, households, layout)
-    jobs.run_gold(spark, layout)
-    path, everything = layout.silver, first
-    for k, batch in enumerate(late):
-        everything = everything.unionByName(batch)
-        affected = jobs.affected_meters(batch)
-        old = jobs.read_silver(spark, path, helpers=True)
-        path = layout.path(f"silver_{k}")
-        jobs.write_silver(jobs.upsert_silver(spark, everything, households, old, affected), path)
-        jobs.upsert_gold(spark, layout, old, jobs.read_silver(spark, path, helpers=True), affected, f"_{k}")
+def test_late_batches_equal_a_rebuild(spark, rebuilt):
+    store = Store(spark, new_workspace(spark, "incremental-test"), 4)
+    for k, delivery in enumerate(deliveries(spark)):
+        for _ in range(2):  # the second time changes nothing
+            state = lake.merge_delivery(
+                store, bronze.bronze_from_readings(delivery), rows.households(spark, HOUSES), source="gateway", number=k
+            )
+            assert state.number == k + 1
     for name in jobs.GOLD_TABLES:
-        assert table(jobs.read_gold(spark, layout, name)) == rebuilt[name], name
+        assert table(store.current().read(name)) == rebuilt[name], name
+
+
+def test_a_late_batch_rewrites_the_buckets_of_its_meters_only(spark):
+    store = Store(spark, new_workspace(spark, "incremental-test"), 16)
+    fleet = [rows.hourly(spark, ["1", "0", "0", "0", "2"], f"M{m}", f"H{m}") for m in range(30)]
+    houses = rows.households(spark, HOUSES)
+    before = lake.merge_delivery(store, bronze.bronze_from_readings(reduce(lambda a, b: a.unionByName(b), fleet)), houses)
+    late = rows.hourly(spark, ["7"], "M3", "H3", start=rows.START + dt.timedelta(days=1), source="late")
+    delivery = bronze.bronze_from_readings(late)
+    after = lake.merge_delivery(store, delivery, houses)
+    own = store.buckets_in(late, "meter_id")
+    for name in ("silver", "outage_runs", "hourly_consumption", "daily_consumption", "consumption_trends", "anomaly_alerts"):
+        old, new = before.folders(name), after.folders(name)
+        assert [b for b in new if new[b] != old[b]] == own, name
+    assert all(f"bucket={own[0]}/" in f for f in after.read("bronze", own).inputFiles())
+    report = {r.meter_id: r for r in lake.merge_report(before, after, delivery).collect()}
+    assert len(report) == 30 and [m for m, r in report.items() if r.is_affected] == ["M3"]
+    assert (report["M3"].rows_before, report["M3"].rows_after) == (5, 6)
+    assert all(r.is_rewritten == (r.bucket == own[0]) for r in report.values())
+
+
+def test_a_change_that_stops_or_comes_second_is_not_seen(spark):
+    store = Store(spark, new_workspace(spark, "store-test"), 3)
+    numbers = lambda *n: spark.createDataFrame([(i, str(i)) for i in n], "id long, name string")
+    first = store.change()
+    first.append("numbers", numbers(*range(10)), "id")
+    first.publish()
+    stopped, second = store.change(), store.change()
+    stopped.replace("numbers", numbers(99), "id")
+    second.append("numbers", numbers(10), "id")
+    assert sorted(r.id for r in store.current().read("numbers").collect()) == [*range(10)]
+    second.publish()
+    with pytest.raises(RuntimeError):
+        stopped.publish()
+    third = store.change()
+    assert third.compact("numbers", most=1) == store.buckets_in(numbers(10), "id")
+    third.publish()
+    assert max(map(len, store.current().folders("numbers").values())) == 1
+    assert sorted(r.id for r in store.current().read("numbers").collect()) == [*range(11)]
+    store.restore(1)
+    assert sorted(r.id for r in Store(spark, store.root).current().read("numbers").collect()) == [*range(10)]
 
 
 def test_streamed_gold_equals_a_rebuild(spark, rebuilt):
     root = new_workspace(spark, "stream-test")
-    path = lambda name: f"{root}/{name}"
+    store = Store(spark, f"{root}/lake", 4)
     for delivery in deliveries(spark):
-        delivery.write.mode("append").parquet(path("landing"))
+        delivery.write.mode("append").parquet(f"{root}/landing")
         streams.stream_silver_upsert(
-            spark, path("landing"), rows.households(spark, HOUSES), path("bronze"), path("silver"), path("alerts"),
-            path("gold"), path("checkpoint"),
+            spark, f"{root}/landing", rows.households(spark, HOUSES), store, f"{root}/checkpoint"
         ).awaitTermination()
     for name in jobs.GOLD_TABLES:
-        assert table(streams.read_streamed_gold(spark, path("gold"), name)) == rebuilt[name], name
+        assert table(store.current().read(name)) == rebuilt[name], name
 
 
 def test_a_reading_dated_ahead_drops_nothing(spark):

@@ -1,4 +1,4 @@
-"""Whole jobs: Bronze -> Silver -> Gold -> reports, and incremental late-data upserts.
+"""Whole jobs: Bronze -> Silver -> Gold -> reports.
 
 Each stage writes its tables to storage and the next stage reads them back,
 so lineage is cut at every layer and a lost executor only recomputes the
@@ -86,12 +86,8 @@ class Layout:
     def silver(self) -> str:
         return self.path("silver")
 
-    def gold(self, name: str, version: str = "") -> str:
-        return self.path("gold", name + version)
-
-    @property
-    def gold_versions(self) -> str:
-        return self.path("gold_versions")
+    def gold(self, name: str) -> str:
+        return self.path("gold", name)
 
     def report(self, name: str) -> str:
         return self.path("reports", name)
@@ -194,23 +190,28 @@ def run_silver(
 # ----------------------------------------------------------------- gold
 
 
-def gold_tables(silver: DataFrame, params: Thresholds = DEFAULT, daily: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five Gold tables from Silver (with helpers); one daily rollup feeds three of them."""
+def gold_tables(
+    silver: DataFrame, params: Thresholds = DEFAULT, daily: DataFrame | None = None, ordered: bool = True
+) -> dict[str, DataFrame]:
+    """The five Gold tables from Silver (with helpers); one daily rollup feeds three of them.
+
+    Alerts are in time order unless ``ordered`` is off.
+    """
     daily = rollup.daily_rollup(silver) if daily is None else daily
     return {
         "hourly_consumption": rollup.hourly_consumption(silver),
         "daily_consumption": daily.select(*rollup.DAILY_COLUMNS),
         "monthly_consumption": rollup.monthly_consumption(daily, params).select(*rollup.MONTHLY_COLUMNS),
         "consumption_trends": rollup.consumption_trends(daily, None, params),
-        "anomaly_alerts": alerts_ops.anomaly_alerts(silver, params),
+        "anomaly_alerts": alerts_ops.anomaly_alerts(silver, params, ordered=ordered),
     }
 
 
-def write_gold(tables: dict[str, DataFrame], layout: Layout, version: str = "") -> dict[str, int]:
-    """Overwrite each Gold table of a version; returns rows written per table."""
+def write_gold(tables: dict[str, DataFrame], layout: Layout) -> dict[str, int]:
+    """Overwrite each Gold table; returns rows written per table."""
     counts = {}
     for name, df in tables.items():
-        target = layout.gold(name, version)
+        target = layout.gold(name)
         counts[name] = write_counted(
             df, lambda d, t=target: d.write.format(layout.fmt).mode("overwrite").save(t), name
         )
@@ -226,28 +227,13 @@ def run_gold(spark: SparkSession, layout: Layout, params: Thresholds = DEFAULT,
     silver = read_silver(spark, silver_path or layout.silver, layout.fmt, helpers=True)
     daily = rollup.daily_rollup(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = write_gold(gold_tables(silver, params, daily), layout)
-        publish_gold(spark, layout, "", "overwrite")
-        return counts
+        return write_gold(gold_tables(silver, params, daily), layout)
     finally:
         daily.unpersist()
 
 
-def publish_gold(spark: SparkSession, layout: Layout, version: str, mode: str = "append") -> None:
-    """Make a completely written version the one that ``read_gold`` returns."""
-    number = 0 if mode == "overwrite" else len(gold_versions(spark, layout))
-    row = spark.createDataFrame([(number, version)], "number int, version string")
-    row.coalesce(1).write.mode(mode).parquet(layout.gold_versions)
-
-
-def gold_versions(spark: SparkSession, layout: Layout) -> list[str]:
-    """Published versions, the current one last; one short row per version."""
-    return [r.version for r in spark.read.parquet(layout.gold_versions).orderBy("number").collect()]
-
-
 def read_gold(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """The current version of a Gold table."""
-    return spark.read.format(layout.fmt).load(layout.gold(name, gold_versions(spark, layout)[-1]))
+    return spark.read.format(layout.fmt).load(layout.gold(name))
 
 
 def run_reports(spark: SparkSession, layout: Layout) -> dict[str, int]:
@@ -295,68 +281,3 @@ def csv_files_to_silver(
     households = csv_files.read_households_csv(spark, households_path)
     run_silver(spark, bronze_io.read_bronze(spark, layout.bronze, layout.fmt), households, layout)
     return read_silver(spark, layout.silver, layout.fmt)
-
-
-# ----------------------------------------------------------------- late data
-
-
-def affected_meters(batch_bronze: DataFrame) -> DataFrame:
-    """Meters the batch holds a typed reading for (one row per meter)."""
-    return clean.parse_readings(clean.raw_from_bronze(batch_bronze)).select("meter_id").distinct()
-
-
-def upsert_silver(
-    spark: SparkSession,
-    bronze: DataFrame,
-    households: DataFrame,
-    current_silver: DataFrame,
-    affected: DataFrame,
-    params: Thresholds = DEFAULT,
-) -> DataFrame:
-    """New Silver: affected meters recomputed over their whole history, other meters kept as they were.
-
-    Both sides are filtered with semi/anti joins on meter_id against the
-    affected-meter list, which is bounded by the late batch, not by history.
-    """
-    raw = clean.raw_from_bronze(bronze).join(affected, "meter_id", "left_semi")
-    recomputed = silver_plan.silver_from_raw(raw, households, params, keep_helpers=True)
-    kept = current_silver.join(affected, "meter_id", "left_anti")
-    cols = [*silver_plan.SILVER_COLUMNS, *STORED_HELPERS]
-    return kept.select(*cols).unionByName(recomputed.select(*cols))
-
-
-def upsert_gold(
-    spark: SparkSession,
-    layout: Layout,
-    old_silver: DataFrame,
-    new_silver: DataFrame,
-    affected: DataFrame,
-    version: str,
-    params: Thresholds = DEFAULT,
-) -> dict[str, int]:
-    """Replace the Gold rows of affected meters, and the monthly rows of their households.
-
-    A correction can move a meter to another household, so the households it had
-    in the old Silver count as affected too.  Their months are added up from the
-    new daily rows, not from their readings.  The result is written beside the
-    current version and becomes current once all tables are complete.
-    """
-    scope = new_silver.join(affected, "meter_id", "left_semi")
-    fresh = gold_tables(scope, params)
-
-    def merged(name: str, rows: DataFrame, scope: DataFrame, key: str) -> DataFrame:
-        old = read_gold(spark, layout, name)
-        return old.join(scope, key, "left_anti").unionByName(rows.select(*old.columns))
-
-    tables = {n: merged(n, rows, affected, "meter_id") for n, rows in fresh.items() if n != "monthly_consumption"}
-    tables["anomaly_alerts"] = tables["anomaly_alerts"].orderBy("timestamp", "meter_id", "anomaly_type")
-    counts = write_gold(tables, layout, version)
-    before = old_silver.join(affected, "meter_id", "left_semi").select("household_id")
-    households = before.unionByName(scope.select("household_id")).distinct()
-    daily = spark.read.format(layout.fmt).load(layout.gold("daily_consumption", version))
-    monthly = rollup.monthly_from_daily(daily.join(households, "household_id", "left_semi"), params)
-    counts |= write_gold(
-        {"monthly_consumption": merged("monthly_consumption", monthly, households, "household_id")}, layout, version
-    )
-    publish_gold(spark, layout, version)
-    return counts

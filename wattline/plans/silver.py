@@ -100,7 +100,3 @@ def with_helpers(silver: DataFrame) -> DataFrame:
 
 def public(silver: DataFrame) -> DataFrame:
     return silver.select(*SILVER_COLUMNS)
-
-
-def reading_date_column() -> F.Column:
-    return F.to_date("timestamp").alias("reading_date")

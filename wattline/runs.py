@@ -11,6 +11,7 @@ wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.config import DEFAULT
 from wattline.operators import alerts as alerts_ops
@@ -451,36 +452,38 @@ def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the new Silver; it equals a full rebuild over the readings plus the
     late batch.  The batch is applied twice - the second time changes nothing.
     """
-    from wattline.plans import jobs
+    from wattline.plans import lake
     from wattline.sources import appender
     from wattline.sources import bronze as bronze_io
     from wattline.sources.landing import parse_landing_lines
+    from wattline.sources.store import Store
 
     layout = _layout(spark, "late-upsert")
+    store = Store(spark, layout.path("lake"))
     households = _households(spark, tables_dir)
-    appender.append_files_once(
-        spark, bronze_io.bronze_from_readings(_raw(spark, tables_dir)), layout.bronze, layout.bronze_log
-    )
-    bronze = appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
-    jobs.run_silver(spark, bronze, households, layout, DEFAULT)
-    jobs.run_gold(spark, layout, DEFAULT)
-
+    lake.merge_delivery(store, bronze_io.bronze_from_readings(_raw(spark, tables_dir)), households)
     lines = parse_landing_lines(tables.read_table(spark, tables_dir, tables.LANDING_LINES))
-    lines.where("is_corrupt").write.mode("overwrite").parquet(layout.path("landing_quarantine"))
+    lines.where("is_corrupt").write.parquet(layout.quarantine)
     batch = bronze_io.bronze_from_landing(lines)
-    current = layout.silver
-    for version in ("_v1", "_v2"):
-        appender.append_files_once(spark, batch, layout.bronze, layout.bronze_log)
-        bronze = appender.read_committed_bronze(spark, layout.bronze, layout.bronze_log)
-        affected = jobs.affected_meters(batch)
-        old_silver = jobs.read_silver(spark, current, helpers=True)
-        new_silver = jobs.upsert_silver(spark, bronze, households, old_silver, affected, DEFAULT)
-        target = layout.path("silver" + version)
-        jobs.write_silver(new_silver, target)
-        written = jobs.read_silver(spark, target, helpers=True)
-        jobs.upsert_gold(spark, layout, old_silver, written, affected, version, DEFAULT)
-        current = target
-    return jobs.read_silver(spark, current)
+    files, _ = appender.batch_id_of(batch.select("_source_file").distinct())
+    for _ in range(2):
+        lake.merge_delivery(store, batch, households, source=f"files {files}")
+    return silver_plan.public(store.current().read("silver"))
+
+
+def bucketed_silver_merge(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Merge the readings of the last arrival date into Silver stored in buckets; per meter, what was rewritten."""
+    from wattline.plans import lake
+    from wattline.sources.bronze import bronze_from_readings
+    from wattline.sources.store import Store
+
+    store = Store(spark, tables.new_workspace(spark, "bucketed-silver"), buckets)
+    bronze = bronze_from_readings(_raw(spark, tables_dir))
+    last = bronze.agg(F.max("_ingestion_date")).first()[0]
+    delivery = bronze.where(F.col("_ingestion_date") == F.lit(last))
+    before = lake.merge_delivery(store, bronze.where(F.col("_ingestion_date") < F.lit(last)), _households(spark, tables_dir))
+    after = lake.merge_delivery(store, delivery, _households(spark, tables_dir))
+    return lake.merge_report(before, after, delivery)
 
 
 def silver_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

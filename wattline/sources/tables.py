@@ -43,26 +43,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint location."""
     return posixpath.join(shared_root(spark), "wattline", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def read_layer(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema=None) -> DataFrame:
-    """Read a layer table in the given format (Parquet by default; Delta when installed)."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def write_layer(
-    df: DataFrame,
-    path: str,
-    *,
-    mode: str = "overwrite",
-    fmt: str = DEFAULT_FORMAT,
-    partition_by: list[str] | tuple[str, ...] = (),
-) -> None:
-    """Write a layer table; the format is passed through to Spark's writer."""
-    writer = df.write.format(fmt).mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)

@@ -82,27 +82,3 @@ def read_current_rows(spark: SparkSession, root: str, schema: T.StructType) -> D
     if not _path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(full).parquet(root).where(F.col("_alive")).select(*[f.name for f in schema.fields])
-
-
-def write_meter_rows(rows: DataFrame, meters: DataFrame, root: str, batch_id: int) -> None:
-    """Replace all rows of the given meters: their new rows, plus a tombstone for meters left with none."""
-    tomb_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "meter_id"]
-    tombstones = meters.select("meter_id", *tomb_cols).withColumn("_alive", F.lit(False))
-    out = rows.withColumn("_alive", F.lit(True)).unionByName(tombstones)
-    out.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def read_meter_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Current rows of a table replaced meter by meter: each meter's rows from its latest batch."""
-    full = T.StructType(
-        schema.fields + [T.StructField("_alive", T.BooleanType()), T.StructField("_batch", T.LongType())]
-    )
-    if not _path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    data = spark.read.schema(full).parquet(root)
-    latest = data.groupBy("meter_id").agg(F.max("_batch").alias("_batch"))
-    return (
-        data.join(latest, ["meter_id", "_batch"], "left_semi")
-        .where(F.col("_alive"))
-        .select(*[f.name for f in schema.fields])
-    )
