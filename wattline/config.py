@@ -13,6 +13,7 @@ class Thresholds:
     spike_factor      a reading is a spike above factor x its trailing mean
     spike_min_history readings the trailing window must hold before a spike can fire
     zero_run_length   zero readings in a row that make an outage
+    zero_run_max_gap_s seconds between two readings above which a run of zeros ends; None for no limit
     deviation_k       standard deviations from the hour-of-week mean that make a deviation
     severity_high     |percent deviation| at or above which an alert is HIGH
     severity_medium   |percent deviation| at or above which an alert is MEDIUM
@@ -25,6 +26,7 @@ class Thresholds:
     spike_factor: float = 3.0
     spike_min_history: int = 1
     zero_run_length: int = 3
+    zero_run_max_gap_s: int | None = None
     deviation_k: float = 2.0
     severity_high: float = 200.0
     severity_medium: float = 75.0

@@ -50,6 +50,20 @@ def micro_to_kwh(col: Column | str, rest: Column | str | None = None) -> Column:
     return kwh if rest is None else kwh + _c(rest)
 
 
+def energy(name: str, micro: str = "_micro", rest: str = "_rest", where: Column | None = None) -> tuple[Column, Column]:
+    """Two aggregates that make up a total: ``name``, the whole micro-kWh, and ``name_rest``; see ``kwh``."""
+    chosen = (lambda c: F.col(c)) if where is None else (lambda c: F.when(where, F.col(c)))
+    return F.sum(chosen(micro)).alias(name), F.sum(chosen(rest)).alias(f"{name}_rest")
+
+
+def kwh(name: str, count: Column | str | None = None) -> Column:
+    """A total of ``energy`` in kWh, or its mean over ``count``."""
+    whole, rest = F.col(name).cast("double"), F.col(f"{name}_rest")
+    if count is None:
+        return whole / F.lit(float(MICRO)) + rest
+    return whole / _c(count) / F.lit(float(MICRO)) + rest / _c(count)
+
+
 def int_div(a: Column, b: Column) -> Column:
     """Truncating integer division of exact integers (SQL ``a div b``)."""
     return F.call_function("div", a, b)

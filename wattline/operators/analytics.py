@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.config import Thresholds
 from wattline.functions.calendar import epoch_seconds, hour_start, is_weekend, month_key
-from wattline.functions.exact import MICRO, int_div, micro_to_kwh, round_ratio, wide
+from wattline.functions.exact import energy, int_div, kwh, round_ratio, wide
 from wattline.operators import rollup
 from wattline.operators.alerts import alert_rows, with_expectation
+from wattline.operators.detect import extended_zero_runs
 
-
-def _mean_micro(total: str, count: str) -> F.Column:
-    return F.col(total).cast("double") / F.col(count) / F.lit(float(MICRO))
+#: Outages whose readings follow each other within an hour.
+HOURLY_OUTAGES = Thresholds(zero_run_max_gap_s=3600)
 
 
 def with_city(rows: DataFrame, attributes: DataFrame | None = None, cols=("city",)) -> DataFrame:
@@ -59,6 +60,29 @@ def outage_events_by_city(runs: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def supply_reliability_indices(silver: DataFrame, params: Thresholds = HOURLY_OUTAGES) -> DataFrame:
+    """SAIFI, SAIDI and CAIDI per city and month, from runs of zeros without a gap.
+
+    An outage belongs to the city and month of its first reading and lasts as
+    many clock hours as hold its readings.
+    """
+    runs = extended_zero_runs(
+        silver, params, F.min_by("city", "_es").alias("city"), F.countDistinct(hour_start("timestamp")).alias("hours")
+    )
+    outages = runs.groupBy("city", month_key("run_start").alias("month")).agg(
+        F.count("*").alias("outages"), F.sum("hours").alias("outage_hours")
+    )
+    fleet = silver.groupBy("city", month_key("timestamp").alias("month")).agg(F.countDistinct("meter_id").alias("meters"))
+    both = fleet.unionByName(outages, allowMissingColumns=True).groupBy("city", "month")  # so that a NULL city is a group too
+    counts = both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("meters", "outages", "outage_hours")))
+    return counts.select(
+        "*",
+        (F.col("outages") / F.col("meters")).alias("saifi"),
+        (F.col("outage_hours") / F.col("meters")).alias("saidi_hours"),
+        F.try_divide("outage_hours", "outages").alias("caidi_hours"),
+    )
+
+
 def top_anomalous_meters_monthly(silver: DataFrame, top: int = 10) -> DataFrame:
     """Per month, the meters with the most alerts (ties by meter_id), ranks 1..top."""
     a = with_expectation(alert_rows(silver))
@@ -77,18 +101,18 @@ def top_anomalous_meters_monthly(silver: DataFrame, top: int = 10) -> DataFrame:
 def city_daily_load(silver: DataFrame) -> DataFrame:
     """Per (city, date): total kWh, reporting meters, readings and imputed kWh."""
     g = silver.groupBy("city", F.to_date("timestamp").alias("date")).agg(
-        F.sum("_micro").alias("_s"),
+        *energy("_total"),
         F.countDistinct("meter_id").alias("meters"),
         F.count(F.lit(1)).alias("readings"),
-        F.sum(F.when(F.col("is_imputed"), F.col("_micro")).otherwise(F.lit(0))).alias("_imp"),
+        *energy("_imputed", where=F.col("is_imputed")),
     )
     return g.select(
         "city",
         "date",
-        micro_to_kwh("_s").alias("total_kwh"),
+        kwh("_total").alias("total_kwh"),
         "meters",
         "readings",
-        micro_to_kwh("_imp").alias("imputed_kwh"),
+        F.coalesce(kwh("_imputed"), F.lit(0.0)).alias("imputed_kwh"),
     )
 
 
@@ -100,22 +124,22 @@ def house_type_hourly_profile(hourly: DataFrame, attributes: DataFrame | None =
         F.when(is_weekend("hour_start"), F.lit("weekend")).otherwise(F.lit("weekday")).alias("day_kind"),
         F.hour("hour_start").alias("hour"),
     ).agg(
-        F.sum("_s").alias("_s"),
+        *energy("_total", "_s", "_r"),
         F.count(F.lit(1)).alias("meter_hours"),
         F.countDistinct("meter_id").alias("meters"),
     )
     return g.select(
-        "house_type", "day_kind", "hour", _mean_micro("_s", "meter_hours").alias("mean_kwh"), "meter_hours", "meters"
+        "house_type", "day_kind", "hour", kwh("_total", "meter_hours").alias("mean_kwh"), "meter_hours", "meters"
     )
 
 
 def household_declared_vs_actual(daily: DataFrame, dimension: DataFrame) -> DataFrame:
     """Measured daily use per household (all meters) against its declared daily use."""
     g = daily.groupBy("household_id").agg(
-        F.countDistinct("date").alias("days"), F.sum("_s").alias("_s")
+        F.countDistinct("date").alias("days"), *energy("_total", "_s", "_r")
     )
     out = g.join(dimension.select("household_id", "avg_daily_consumption"), "household_id", "left")
-    actual = _mean_micro("_s", "days")
+    actual = kwh("_total", "days")
     declared = F.col("avg_daily_consumption")
     return out.select(
         "household_id",
@@ -129,7 +153,7 @@ def household_declared_vs_actual(daily: DataFrame, dimension: DataFrame) -> Data
 def top_households_monthly(monthly: DataFrame, dimension: DataFrame, top: int = 5) -> DataFrame:
     """The largest consuming households per (city, month), ranks 1..top."""
     m = monthly.join(dimension.select("household_id", "city"), "household_id", "left")
-    w = Window.partitionBy("city", "month").orderBy(F.col("_s").desc(), F.col("household_id").asc())
+    w = Window.partitionBy("city", "month").orderBy(F.col("total_kwh_monthly").desc(), F.col("household_id").asc())
     return (
         m.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top)
@@ -144,19 +168,20 @@ def sliding_peak_load(silver: DataFrame, width_hours: int = 3) -> DataFrame:
     table - and each hour then contributes to the windows starting at it and
     the ``width_hours - 1`` hours before.
     """
-    per_hour = silver.groupBy("city", hour_start("timestamp").alias("_h")).agg(F.sum("_micro").alias("_s"))
+    per_hour = silver.groupBy("city", hour_start("timestamp").alias("_h")).agg(*energy("_hour"))
     starts = per_hour.select(
         "city",
-        "_s",
+        "_hour",
+        "_hour_rest",
         F.explode(F.sequence(F.lit(0), F.lit(width_hours - 1))).alias("_back"),
         "_h",
-    ).select("city", "_s", F.timestamp_add("HOUR", -F.col("_back"), F.col("_h")).alias("_start"))
-    windows = starts.groupBy("city", "_start").agg(F.sum("_s").alias("_load"))
+    ).select("city", "_hour", "_hour_rest", F.timestamp_add("HOUR", -F.col("_back"), F.col("_h")).alias("_start"))
+    windows = starts.groupBy("city", "_start").agg(*energy("_load", "_hour", "_hour_rest"))
     best = windows.groupBy("city", F.to_date("_start").alias("date")).agg(
-        F.max(F.struct(F.col("_load"), (-epoch_seconds("_start")).alias("_neg"), F.col("_start"))).alias("_b")
+        F.max(F.struct(kwh("_load").alias("kwh"), (-epoch_seconds("_start")).alias("_neg"), F.col("_start"))).alias("_b")
     )
     return best.select(
-        "city", "date", F.col("_b._start").alias("peak_window_start"), micro_to_kwh("_b._load").alias("peak_kwh")
+        "city", "date", F.col("_b._start").alias("peak_window_start"), F.col("_b.kwh").alias("peak_kwh")
     )
 
 
@@ -170,7 +195,7 @@ def city_house_type_cube(silver: DataFrame) -> DataFrame:
     """
     base = silver.groupBy(
         "city", "house_type", month_key("timestamp").alias("month"), "meter_id", "household_id"
-    ).agg(F.sum("_micro").alias("_s0"), F.count(F.lit(1)).alias("_n0"))
+    ).agg(*energy("_own"), F.count(F.lit(1)).alias("_n0"))
     g = base.groupingSets(
         [["city", "house_type", "month"], ["city", "month"], ["house_type", "month"], ["month"]],
         "city",
@@ -178,7 +203,7 @@ def city_house_type_cube(silver: DataFrame) -> DataFrame:
         "month",
     ).agg(
         (F.grouping("city") * 2 + F.grouping("house_type")).alias("_gid"),
-        F.sum("_s0").alias("_s"),
+        *energy("_total", "_own", "_own_rest"),
         F.countDistinct("meter_id").alias("meters"),
         F.countDistinct("household_id").alias("households"),
         F.sum("_n0").alias("readings"),
@@ -194,7 +219,7 @@ def city_house_type_cube(silver: DataFrame) -> DataFrame:
         "city",
         "house_type",
         "month",
-        micro_to_kwh("_s").alias("total_kwh"),
+        kwh("_total").alias("total_kwh"),
         "meters",
         "households",
         "readings",
@@ -205,15 +230,15 @@ def daily_load_shape_matrix(clean: DataFrame) -> DataFrame:
     """Per meter-day, a 24-element array of hourly kWh (NULL for hours without readings)."""
     hour = F.hour("timestamp")
     g = clean.groupBy("meter_id", F.to_date("timestamp").alias("date")).agg(
-        *[F.sum(F.when(hour == h, F.col("_micro"))).alias(f"_h{h}") for h in range(24)],
-        F.sum("_micro").alias("_s"),
+        *[part for h in range(24) for part in energy(f"_h{h}", where=hour == h)],
+        *energy("_total"),
     )
-    arr = F.array(*[micro_to_kwh(f"_h{h}") for h in range(24)])
+    arr = F.array(*[kwh(f"_h{h}") for h in range(24)])
     return g.select(
         "meter_id",
         "date",
         arr.alias("hourly_kwh"),
-        micro_to_kwh("_s").alias("total_kwh"),
+        kwh("_total").alias("total_kwh"),
         F.size(F.filter(arr, lambda x: x.isNotNull())).cast("int").alias("hours_present"),
     )
 
@@ -244,24 +269,25 @@ def approx_load_quantiles(hourly: DataFrame, attributes: DataFrame | None = None
 
 
 def city_hour_load(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
-    """City load per clock hour: the sum of its meters' hourly totals (exact helper ``_load``)."""
+    """City load per clock hour: the sum of its meters' hourly totals."""
     h = with_city(hourly, attributes)
-    return h.groupBy("city", "hour_start").agg(
-        F.sum("_s").alias("_load"), F.countDistinct("meter_id").alias("meters")
+    loads = h.groupBy("city", "hour_start").agg(
+        *energy("_load", "_s", "_r"), F.countDistinct("meter_id").alias("meters")
     )
+    return loads.select("city", "hour_start", kwh("_load").alias("load_kwh"), "meters")
 
 
 def peak_demand_city_hour(hourly: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """Per (city, date), the clock hour of greatest total demand (ties to the earliest)."""
     loads = city_hour_load(hourly, attributes)
     best = loads.groupBy("city", F.to_date("hour_start").alias("date")).agg(
-        F.max(F.struct("_load", (-epoch_seconds("hour_start")).alias("_neg"), "hour_start", "meters")).alias("_b")
+        F.max(F.struct("load_kwh", (-epoch_seconds("hour_start")).alias("_neg"), "hour_start", "meters")).alias("_b")
     )
     return best.select(
         "city",
         "date",
         F.col("_b.hour_start").alias("peak_hour_start"),
-        micro_to_kwh("_b._load").alias("peak_kwh"),
+        F.col("_b.load_kwh").alias("peak_kwh"),
         F.col("_b.meters").alias("meters"),
     )
 
@@ -273,13 +299,13 @@ def load_duration_curve(hourly: DataFrame, attributes: DataFrame | None = None)
     calendar span, not with the number of meters.
     """
     loads = city_hour_load(hourly, attributes)
-    w = Window.partitionBy("city").orderBy(F.col("_load").desc(), F.col("hour_start").asc())
+    w = Window.partitionBy("city").orderBy(F.col("load_kwh").desc(), F.col("hour_start").asc())
     n = F.count(F.lit(1)).over(Window.partitionBy("city"))
     return loads.select(
         "city",
         "hour_start",
         F.row_number().over(w).cast("bigint").alias("rank"),
-        micro_to_kwh("_load").alias("load_kwh"),
+        "load_kwh",
         n.alias("_n"),
     ).select("city", "hour_start", "rank", "load_kwh", (F.col("rank") / F.col("_n")).alias("exceedance"))
 
@@ -290,11 +316,11 @@ def weekday_weekend_ratio(day_totals: DataFrame) -> DataFrame:
     g = day_totals.groupBy("meter_id").agg(
         F.count(F.when(~wk, F.lit(1))).alias("weekday_days"),
         F.count(F.when(wk, F.lit(1))).alias("weekend_days"),
-        F.sum(F.when(~wk, F.col("_s"))).alias("_wd"),
-        F.sum(F.when(wk, F.col("_s"))).alias("_we"),
+        *energy("_wd", "_s", "_r", ~wk),
+        *energy("_we", "_s", "_r", wk),
     )
-    wd = F.when(F.col("weekday_days") > 0, _mean_micro("_wd", "weekday_days"))
-    we = F.when(F.col("weekend_days") > 0, _mean_micro("_we", "weekend_days"))
+    wd = F.when(F.col("weekday_days") > 0, kwh("_wd", "weekday_days"))
+    we = F.when(F.col("weekend_days") > 0, kwh("_we", "weekend_days"))
     return g.select(
         "meter_id",
         "weekday_days",
@@ -312,9 +338,9 @@ def typical_day_profile_median(clean: DataFrame) -> DataFrame:
     partitioning; percentiles are picked with exact integer rank arithmetic.
     """
     grp = Window.partitionBy("meter_id", "_hour")
-    ranked = clean.select("meter_id", F.hour("timestamp").alias("_hour"), "units_consumed", "_micro").select(
+    ranked = clean.select("meter_id", F.hour("timestamp").alias("_hour"), "units_consumed", "_micro", "_rest").select(
         "*",
-        F.row_number().over(grp.orderBy("_micro")).alias("_r"),
+        F.row_number().over(grp.orderBy("units_consumed")).alias("_r"),
         F.count(F.lit(1)).over(grp).alias("_n"),
     )
     n = F.col("_n")
@@ -322,7 +348,7 @@ def typical_day_profile_median(clean: DataFrame) -> DataFrame:
     hi = int_div(n + 2, F.lit(2))
     g = ranked.groupBy("meter_id", "_hour").agg(
         F.first("_n").alias("n"),
-        F.sum(F.when((F.col("_r") == lo) | (F.col("_r") == hi), F.col("_micro"))).alias("_mid"),
+        *energy("_mid", where=(F.col("_r") == lo) | (F.col("_r") == hi)),
         F.count(F.when((F.col("_r") == lo) | (F.col("_r") == hi), F.lit(1))).alias("_mid_n"),
         F.max(F.when(F.col("_r") == int_div(n + 9, F.lit(10)), F.col("units_consumed"))).alias("p10_kwh"),
         F.max(F.when(F.col("_r") == int_div(n * 9 + 9, F.lit(10)), F.col("units_consumed"))).alias("p90_kwh"),
@@ -331,7 +357,7 @@ def typical_day_profile_median(clean: DataFrame) -> DataFrame:
         "meter_id",
         F.col("_hour").cast("int").alias("hour"),
         "n",
-        _mean_micro("_mid", "_mid_n").alias("median_kwh"),
+        kwh("_mid", "_mid_n").alias("median_kwh"),
         "p10_kwh",
         "p90_kwh",
     )
@@ -341,12 +367,12 @@ def household_hourly_load(silver: DataFrame) -> DataFrame:
     """Per household and clock hour across all its meters: kWh, meters, readings and anomalous readings."""
     any_flag = F.col("is_spike") | F.col("is_zero_extended") | F.col("is_deviation")
     g = silver.groupBy("household_id", hour_start("timestamp").alias("hour_start")).agg(
-        F.sum("_micro").alias("_s"),
+        *energy("_total"),
         F.countDistinct("meter_id").alias("meters"),
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(any_flag, F.lit(1))).alias("anomalies"),
     )
-    return g.select("household_id", "hour_start", micro_to_kwh("_s").alias("kwh"), "meters", "readings", "anomalies")
+    return g.select("household_id", "hour_start", kwh("_total").alias("kwh"), "meters", "readings", "anomalies")
 
 
 def month_over_month_change(monthly: DataFrame) -> DataFrame:
@@ -358,16 +384,17 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
         "month",
         "total_kwh_monthly",
         "_s",
-        F.lag("month").over(w).alias("_pm"),
-        F.lag("_s").over(w).alias("_ps"),
+        "_r",
+        *(F.lag(c).over(w).alias(f"_p{c}") for c in ("month", "total_kwh_monthly", "_s", "_r")),
     )
-    prev_s = F.when(F.col("_pm") == prev_month, F.col("_ps"))
+    follows = F.col("_pmonth") == prev_month
+    prev_s, before = F.when(follows, F.col("_p_s")), F.when(follows, F.col("_ptotal_kwh_monthly"))
+    exact = round_ratio((wide("_s") - wide(prev_s)) * 100, prev_s, 2)
+    rough = F.when(before > 0, F.round((F.col("total_kwh_monthly") - before) / before * 100, 2))
     return m.select(
         "household_id",
         "month",
         "total_kwh_monthly",
-        micro_to_kwh(prev_s).alias("prev_kwh"),
-        round_ratio((wide("_s") - wide(prev_s)) * 100, prev_s, 2).alias("change_pct"),
+        before.alias("prev_kwh"),
+        F.when((F.col("_r") == 0) & (F.col("_p_r") == 0), exact).otherwise(rough).alias("change_pct"),
     )
-
-

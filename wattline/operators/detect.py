@@ -73,24 +73,32 @@ def spike_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     return df.withColumn("is_spike", F.coalesce(enough & above_mean(_dec(params.spike_factor)), F.lit(False)))
 
 
-def zero_run_ids(df: DataFrame) -> DataFrame:
-    """Add ``_run``: the running count of non-zero readings, constant along a zero run."""
+def zero_run_ids(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
+    """Add ``_run``: the running count of readings that end a zero run, constant along a run.
+
+    These are the non-zero ones and, with ``zero_run_max_gap_s``, those that come later after the one before.
+    """
     rows = (
         Window.partitionBy("meter_id")
         .orderBy("timestamp")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return df.withColumn("_run", F.count(F.when(F.col("units_consumed") != 0, F.lit(1))).over(rows))
+    ends = F.col("units_consumed") != 0
+    if params.zero_run_max_gap_s is not None:
+        before = F.lag("_es").over(Window.partitionBy("meter_id").orderBy("timestamp"))
+        df = df.withColumn("_gap", F.coalesce(F.col("_es") - before, F.lit(0)))
+        ends |= F.col("_gap") > params.zero_run_max_gap_s
+    return df.withColumn("_run", F.count(F.when(ends, F.lit(1))).over(rows)).drop("_gap")
 
 
 def zero_extended_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
     """Add ``is_zero_extended``: the reading is zero and its run has at least ``zero_run_length`` zeros.
 
-    Runs count readings, not hours; a time gap does not end a run.  The run
+    Runs count readings, not hours.  The run
     window is (meter_id, run id), a refinement of the meter partitioning, so
     it adds a sort but no shuffle.
     """
-    with_runs = zero_run_ids(df)
+    with_runs = zero_run_ids(df, params)
     zeros = F.sum(F.when(F.col("units_consumed") == 0, F.lit(1)).otherwise(F.lit(0))).over(
         Window.partitionBy("meter_id", "_run")
     )
@@ -170,9 +178,12 @@ def hour_of_week_baseline(clean: DataFrame) -> DataFrame:
     )
 
 
-def extended_zero_runs(clean: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
-    """One row per run of at least ``zero_run_length`` consecutive zero readings per meter."""
-    runs = zero_run_ids(clean).where(F.col("units_consumed") == 0)
+def extended_zero_runs(clean: DataFrame, params: Thresholds = DEFAULT, *more: F.Column) -> DataFrame:
+    """One row per run of at least ``zero_run_length`` consecutive zero readings per meter.
+
+    ``more`` are further aggregates over the readings of a run.
+    """
+    runs = zero_run_ids(clean, params).where(F.col("units_consumed") == 0)
     return (
         runs.groupBy("meter_id", "_run")
         .agg(
@@ -181,6 +192,7 @@ def extended_zero_runs(clean: DataFrame, params: Thresholds = DEFAULT) -> DataFr
             F.count(F.lit(1)).alias("readings"),
             F.count(F.when(~F.col("is_valid"), F.lit(1))).alias("invalid_readings"),
             F.min_by("household_id", "_es").alias("_first_household"),
+            *more,
         )
         .where(F.col("readings") >= params.zero_run_length)
     )

@@ -715,3 +715,27 @@ SELECT f.meter_id, f.date, k.readings AS first_readings, f.readings AS final_rea
        CAST(COALESCE(f.s - k.s, f.s) AS DOUBLE) / 1e6 AS delta_kwh
 FROM day_totals f LEFT JOIN first k USING (meter_id, date)
 WHERE k.s IS NULL OR abs(f.s - k.s) > 500"""
+
+SUPPLY_RELIABILITY_SQL = "WITH " + SILVER_CTE + """,
+steps AS (
+  SELECT *, (micro <> 0 OR timestamp - lag(timestamp) OVER (PARTITION BY meter_id ORDER BY timestamp) > INTERVAL 1 HOUR) AS ends
+  FROM silver
+),
+unbroken AS (
+  SELECT *, count(*) FILTER (WHERE ends) OVER (PARTITION BY meter_id ORDER BY timestamp) AS unbroken_id FROM steps
+),
+outage AS (
+  SELECT arg_min_null(city, timestamp) AS city, min(timestamp) AS run_start,
+         count(DISTINCT date_trunc('hour', timestamp)) AS hours
+  FROM unbroken WHERE micro = 0 GROUP BY meter_id, unbroken_id HAVING count(*) >= 3
+),
+fleet AS (
+  SELECT city, strftime(timestamp, '%Y-%m') AS month, count(DISTINCT meter_id) AS meters FROM silver GROUP BY ALL
+),
+outages AS (
+  SELECT city, strftime(run_start, '%Y-%m') AS month, count(*) AS outages, sum(hours) AS outage_hours FROM outage GROUP BY ALL
+)
+SELECT f.city, f.month, meters, COALESCE(outages, 0) AS outages, CAST(COALESCE(outage_hours, 0) AS BIGINT) AS outage_hours,
+       COALESCE(outages, 0) / meters AS saifi, COALESCE(outage_hours, 0) / meters AS saidi_hours,
+       outage_hours / outages AS caidi_hours
+FROM fleet f LEFT JOIN outages o ON f.city IS NOT DISTINCT FROM o.city AND f.month = o.month"""

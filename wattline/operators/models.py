@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.calendar import is_weekend
-from wattline.functions.exact import MICRO
+from wattline.functions.exact import micro_to_kwh
 from wattline.operators.labels import label_events
 
 CLASSIFIER_FEATURES = (
@@ -130,7 +130,7 @@ def linear_score(cols, weights, intercept, scales=None) -> F.Column:
 def next_day_features(day_totals: DataFrame) -> DataFrame:
     """Per meter-day: the day's total and features known the day before (lags, trailing mean, calendar)."""
     w = Window.partitionBy("meter_id").orderBy("date")
-    total = F.col("_s").cast("double") / F.lit(float(MICRO))
+    total = micro_to_kwh("_s", "_r")
     d = day_totals.select("meter_id", "date", total.alias("total_kwh"))
     prev7 = w.rowsBetween(-7, -1)
     return d.select(
@@ -150,10 +150,11 @@ def next_day_load_model(day_totals: DataFrame, holdout_days: int = 14) -> DataFr
     Trained on all but each meter's last ``holdout_days`` days; every day with
     full features is scored, and so is the day after each meter's last one,
     whose actual is NULL.  Output: meter_id, date, actual, predicted,
-    sma_forecast and whether the day was held out.
+    sma_forecast and whether the day was held out.  Where the history is too
+    short to leave any day for training, predictions are NULL.
     """
     ahead = day_totals.groupBy("meter_id").agg(F.date_add(F.max("date"), 1).alias("date"))
-    known = day_totals.select("meter_id", "date", "_s")
+    known = day_totals.select("meter_id", "date", "_s", "_r")
     f = next_day_features(known.unionByName(ahead, allowMissingColumns=True)).where(
         F.col("lag1").isNotNull() & F.col("lag7").isNotNull() & F.col("sma7_prev").isNotNull()
     )
@@ -163,10 +164,12 @@ def next_day_load_model(day_totals: DataFrame, holdout_days: int = 14) -> DataFr
     f = f.select("*", *dow)
     inputs = ["lag1", "lag7", "sma7_prev", "weekend"] + [f"dow{k}" for k in range(2, 8)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    model = LinearRegression(labelCol="total_kwh", featuresCol="features", regParam=0.01).fit(
-        assembler.transform(f.where(~F.col("held_out")))
-    )
-    predicted = linear_score(inputs, model.coefficients.toArray(), model.intercept)
+    train = assembler.transform(f.where(~F.col("held_out")))
+    if train.isEmpty():
+        predicted = F.lit(None).cast("double")
+    else:
+        model = LinearRegression(labelCol="total_kwh", featuresCol="features", regParam=0.01).fit(train)
+        predicted = linear_score(inputs, model.coefficients.toArray(), model.intercept)
     return f.select(
         "meter_id",
         "date",
@@ -214,11 +217,16 @@ def meter_profile_clusters(hourly: DataFrame, k: int = 4, seed: int = 7) -> Data
     """Cluster meters by normalised weekday/weekend load shape with k-means.
 
     Output: meter_id, cluster, the 48-value shape, and the hour of the
-    weekday and weekend peak of that shape.
+    weekday and weekend peak of that shape.  Without two different shapes all
+    meters are in cluster 0.
     """
     shapes = profile_vectors(hourly)
-    model = KMeans(k=k, seed=seed, featuresCol="features").fit(shapes.withColumn("features", array_to_vector("shape")))
-    out = shapes.withColumn("cluster", nearest_center("shape", [c.tolist() for c in model.clusterCenters()]))
+    if shapes.select("shape").distinct().limit(2).count() < 2:
+        out = shapes.withColumn("cluster", F.lit(0))
+    else:
+        vectors = shapes.withColumn("features", array_to_vector("shape"))
+        model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
+        out = shapes.withColumn("cluster", nearest_center("shape", [c.tolist() for c in model.clusterCenters()]))
     wd = F.slice("shape", 1, 24)
     we = F.slice("shape", 25, 24)
     return out.select(

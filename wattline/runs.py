@@ -250,6 +250,11 @@ def outage_events_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.outage_events_by_city(runs_df, clean.household_dimension(_households(spark, tables_dir)))
 
 
+def supply_reliability_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages per meter, outage hours per meter and hours per outage, by city and month."""
+    return analytics.supply_reliability_indices(_silver(spark, tables_dir))
+
+
 def top_anomalous_meters_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten meters with the most alerts in each month."""
     return analytics.top_anomalous_meters_monthly(_silver(spark, tables_dir))
@@ -446,12 +451,8 @@ def raw_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts_frame(spark, rows, "stage string, table_name string, rows bigint")
 
 
-def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build Silver and Gold, then merge the late landing delivery, recomputing only affected meters.
-
-    Returns the new Silver; it equals a full rebuild over the readings plus the
-    late batch.  The batch is applied twice - the second time changes nothing.
-    """
+def _merged_late_delivery(spark: SparkSession, tables_dir: str) -> tuple:
+    """The stored layers before and after the landing delivery; corrupt lines go to the quarantine."""
     from wattline.plans import lake
     from wattline.sources import appender
     from wattline.sources import bronze as bronze_io
@@ -461,14 +462,27 @@ def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _layout(spark, "late-upsert")
     store = Store(spark, layout.path("lake"))
     households = _households(spark, tables_dir)
-    lake.merge_delivery(store, bronze_io.bronze_from_readings(_raw(spark, tables_dir)), households)
+    before = lake.merge_delivery(store, bronze_io.bronze_from_readings(_raw(spark, tables_dir)), households)
     lines = parse_landing_lines(tables.read_table(spark, tables_dir, tables.LANDING_LINES))
     lines.where("is_corrupt").write.parquet(layout.quarantine)
     batch = bronze_io.bronze_from_landing(lines)
     files, _ = appender.batch_id_of(batch.select("_source_file").distinct())
-    for _ in range(2):
-        lake.merge_delivery(store, batch, households, source=f"files {files}")
-    return silver_plan.public(store.current().read("silver"))
+    return before, lake.merge_delivery(store, batch, households, source=f"files {files}")
+
+
+def late_data_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Silver and Gold, then merge the late landing delivery, recomputing only affected meters.
+
+    Returns the new Silver; it equals a full rebuild over the readings plus the late batch.
+    """
+    return silver_plan.public(_merged_late_delivery(spark, tables_dir)[1].read("silver"))
+
+
+def late_delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver row that the late landing delivery added or changed."""
+    from wattline.plans import lake
+
+    return lake.changed_rows(*_merged_late_delivery(spark, tables_dir))
 
 
 def bucketed_silver_merge(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
@@ -486,6 +500,20 @@ def bucketed_silver_merge(spark: SparkSession, tables_dir: str, buckets: int = 6
     return lake.merge_report(before, after, delivery)
 
 
+def meter_replacement_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver per series of exchanged meters, stored with its hourly and daily rollups; returns the series."""
+    from wattline.operators import series
+
+    read = lambda name: tables.read_table(spark, tables_dir, name)
+    layout = _layout(spark, "meter-series")
+    raw = _raw(spark, tables_dir).unionByName(read(tables.EXCHANGE_READINGS))
+    series.silver_series(raw, read(tables.EXCHANGES)).write.parquet(layout.path("series"))
+    stored = spark.read.parquet(layout.path("series"))
+    for name, rows in series.series_rollups(stored).items():
+        rows.write.parquet(layout.path(name))
+    return series.public_series(stored)
+
+
 def silver_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which delivered file each cleaned reading's value came from."""
     return quality.value_lineage(_clean(spark, tables_dir))
@@ -518,6 +546,13 @@ def exponential_smoothing_forecast(spark: SparkSession, tables_dir: str) -> Data
     return forecast.exponential_smoothing_forecast(rollup.daily_peak_hour(_clean(spark, tables_dir)), 0.3)
 
 
+def week_ahead_city_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected load per city for every hour of the coming week, after a backtest over the last one."""
+    from wattline.operators import forecast
+
+    return forecast.week_ahead_city_load(_silver(spark, tables_dir))
+
+
 def forecast_error_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE and bias of the 7-row moving average used as a next-day forecast, per meter."""
     from wattline.operators import forecast

@@ -17,6 +17,8 @@ READINGS = "meter_readings"
 HOUSEHOLDS = "household_info"
 LANDING_LINES = "landing_csv_lines"
 LABELS = "anomaly_labels"
+EXCHANGES = "meter_exchanges"
+EXCHANGE_READINGS = "exchange_readings"
 
 DEFAULT_FORMAT = "parquet"
 
