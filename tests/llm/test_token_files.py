@@ -35,6 +35,12 @@ def test_files_hold_the_library_ids_in_order(spark, monkeypatch):
         start += len(want)
 
 
+def test_several_tasks_read_the_files(spark):
+    files = spark.createDataFrame([(f"f{i}", 0) for i in range(40)], "file string, start long").coalesce(1)
+    read = token_files.read_token_files(files, "file:///nowhere")
+    assert read.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_empty_table(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8") as f:
         content = f.read()

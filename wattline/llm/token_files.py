@@ -21,16 +21,19 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.batches import slices
+from wattline.llm.pair_merging import byte_alphabet
 from wattline.sources.tables import new_workspace, read_table
 
 MAGIC = b"IDPLANES"
@@ -40,11 +43,18 @@ WIDTH = 4  # bytes of an id
 #: Ids in one file; a task with more writes several files.
 FILE_IDS = 1 << 26
 
+#: Bytes of text encoded at once: the more, the fewer words are looked up twice.
+ENCODED_BYTES = 8 << 20
+
 #: Distinct words remembered by a Python worker before it starts anew.
 REMEMBERED = 1_000_000
 
 VOCABULARY = "byte_bpe_50k.json"
 
+#: Marks that start a piece of their own after a letter, and do not occur in special strings.
+MARKS = ".,;:!?#$&%*()+=/"
+CLOSED = rf"\pL[{MARKS}]+$"
+
 #: How the vocabulary file writes a blank at the start of a token.
 BLANK = "\u0120"
 
@@ -126,20 +136,29 @@ def read_documents(folder: str, name: str) -> Iterator[tuple[int, int, np.ndarra
 # --------------------------------------------------------------------- encoding
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordIds(dict):
     """Ids of a word with the blank before it, from the tokenizers library.
 
     No piece of a byte-level vocabulary reaches across the left side of a single
     blank between visible characters, so a text's ids are those of its words one
-    after another, and each distinct word is encoded once.
+    after another, and each distinct word is encoded once.  Marks after a word's
+    last letter are pieces of their own, so words that differ in them share the rest.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.marks: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        if self.tokenizer.normalizer is not None:
+            raise ValueError("vocabularies that change texts before splitting them are not supported")
+        self.alphabet = dict(enumerate(byte_alphabet()))
         size = self.tokenizer.get_vocab_size()
         self.after_blank = np.array([(self.tokenizer.id_to_token(i) or "").startswith(BLANK) for i in range(size)])
 
@@ -148,7 +167,18 @@ class WordIds(dict):
         return [np.array(f.ids, "<u4").tobytes() for f in found]
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one text and cut its ids where a word's blank begins."""
+        """Encode new words.
+
+        One of letters only is a single piece, which the library's model takes as
+        it is.  The others are encoded in one text, whose ids are cut where a
+        word's blank begins.
+        """
+        merged = self.tokenizer.model.tokenize
+        for word in words:
+            if word.isalpha():
+                piece = word.encode().decode("latin-1").translate(self.alphabet)
+                self[word] = array("I", [t.id for t in merged(BLANK + piece)]).tobytes()
+        words = [w for w in words if w not in self]
         if not words:
             return
         ids = np.frombuffer(self.library([" " + " ".join(words)])[0], "<u4")
@@ -160,30 +190,47 @@ class WordIds(dict):
         else:
             self.update(zip(words, self.library([" " + w for w in words])))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of every text.
+
+        Words are counted off in Arrow, so that each distinct one of a batch is
+        looked up once; the ids of the texts are then gathered in one step.
+        """
         if len(self) > REMEMBERED:
             self.clear()
-        firsts, words, ends = [], [], []
-        for text in texts:
-            first, *rest = text.split(" ") if text else [""]
-            firsts.append(first)
-            words += rest
-            ends.append(len(words))
-        packed = list(map(self.get, words))
+            self.marks.clear()
+        lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        begins = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+        coded = lists.flatten().dictionary_encode()
+        place = coded.indices.to_numpy().astype(np.int64)
+        closed = pc.match_substring_regex(coded.dictionary, CLOSED)
+        words = as_strings(coded.dictionary)
+        stems = as_strings(pc.if_else(closed, pc.utf8_rtrim(coded.dictionary, MARKS), coded.dictionary))
+        packed = list(map(self.get, stems))
         new = [i for i, ids in enumerate(packed) if ids is None]
-        self.learn([w for w in {words[i] for i in new} if w and not w[0].isspace() and not w[-1].isspace()])
+        self.learn([w for w in {stems[i] for i in new} if w and not w[0].isspace() and not w[-1].isspace()])
         for i in new:
-            packed[i] = self.get(words[i])
-        results = []
-        for text, first, a, b, start in zip(texts, self.library(firsts), [0, *ends], ends, firsts):
-            own = packed[a:b]
-            if not text:
-                ids = b""
-            elif start and not start[-1].isspace() and None not in own:
-                ids = first + b"".join(own)
-            else:  # white space beside a blank
-                ids = self.library([text])[0]
-            results.append(np.frombuffer(ids, "<u4"))
+            packed[i] = self.get(stems[i])
+        unknown = np.array([ids is None for ids in packed], bool)  # white space beside a blank
+        for i in np.flatnonzero(closed.to_numpy(zero_copy_only=False) & ~unknown).tolist():
+            marks = words[i][len(stems[i]) :]
+            packed[i] += self.marks.get(marks) or self.marks.setdefault(marks, self.library([marks])[0])
+
+        firsts = [words[i] for i in place[begins].tolist()]  # no blank before them
+        place[begins] = len(words) + np.arange(len(begins))
+        alone = np.array([not w or w[-1].isspace() for w in firsts], bool)
+        odd = np.logical_or.reduceat(np.concatenate([unknown, alone])[place], begins) if len(begins) else alone
+        packed = [ids or b"" for ids in packed] + self.library(firsts)
+
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // WIDTH
+        ids, before = np.frombuffer(b"".join(packed), "<u4"), np.cumsum(sizes) - sizes
+        own = sizes[place]
+        ends = np.cumsum(own)
+        gathered = ids[np.repeat(before[place] - ends + own, own) + np.arange(own.sum())]
+        results = np.split(gathered, ends[begins[1:] - 1])
+        whole = np.flatnonzero(odd).tolist()
+        for i, found in zip(whole, self.library([texts[i].as_py() or "" for i in whole])):
+            results[i] = np.frombuffer(found, "<u4")
         return results
 
 
@@ -209,8 +256,8 @@ def write_token_files(
         end = np.array([end_id], "<u4")
         files: list[PlaneWriter] = []
         for batch in batches:
-            for part in slices(batch, "text"):
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(part.column("text").to_pylist())):
+            for part in slices(batch, "text", ENCODED_BYTES):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(part.column("text"))):
                     if not files or files[-1].total >= FILE_IDS:
                         if files:
                             files[-1].close()
@@ -260,7 +307,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         names = ("doc_id", "start", "n_tokens", "token_ids")
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return files.select("file", "start").repartition("file").mapInArrow(
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # without a number, few tasks would get all files
+    return files.select("file", "start").repartition(tasks).mapInArrow(
         read, "doc_id long, start long, n_tokens long, token_ids binary"
     )
 

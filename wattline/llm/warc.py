@@ -47,13 +47,10 @@ RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type
 
 def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
     """A zstandard dictionary for the pages; empty if there are too few to train one."""
-    sample = (
-        pages.where(F.char_length("html").between(1, SAMPLE_CHARS))
-        .orderBy(F.xxhash64("page_id"), "page_id")
-        .select("html")
-        .limit(SAMPLE_PAGES)
-    )
-    texts = [r.html.encode() for r in sample.collect()]
+    usable = pages.where(F.char_length("html").between(1, SAMPLE_CHARS))
+    ids = usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    chosen = usable.where(F.col("page_id").isin([r.page_id for r in ids.collect()]))
+    texts = [r.html.encode() for r in chosen.select("html").limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(size, texts, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
@@ -63,15 +60,16 @@ def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
 def with_first_copy(pages: DataFrame, least: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: the smallest page_id with the same payload, if that is another page.
 
-    Payloads under ``least`` bytes refer to no other page.
+    Payloads under ``least`` bytes refer to no other page.  Copies are found among
+    ids and hashes; pages are matched by their id, so a page that is everywhere
+    does not gather in one task.
     """
     payload = F.coalesce("html", F.lit(""))
     keyed = pages.withColumn("_sha1", F.when(F.octet_length(payload) >= least, F.sha1(payload.cast("binary"))))
-    repeated = (
-        keyed.groupBy("_sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("_copies")).where("_copies > 1")
-    )
-    other = F.when(F.col("refers_to") != F.col("page_id"), F.col("refers_to"))
-    return keyed.join(repeated, "_sha1", "left").withColumn("refers_to", other).drop("_sha1", "_copies")
+    hashes = keyed.select("_sha1", "page_id")
+    firsts = hashes.groupBy("_sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("_copies"))
+    copies = hashes.join(firsts.where("_copies > 1").drop("_copies"), "_sha1").where("refers_to != page_id").distinct()
+    return keyed.drop("refers_to").join(copies, ["page_id", "_sha1"], "left").drop("_sha1")
 
 
 def record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
@@ -210,7 +208,8 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    return files.select("file").repartition("file").mapInArrow(read, RECORDS)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # without a number, few tasks would get all files
+    return files.select("file").repartition(tasks).mapInArrow(read, RECORDS)
 
 
 SCHEMA = pa.schema(
