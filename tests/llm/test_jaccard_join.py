@@ -67,6 +67,19 @@ def test_components_of_a_chain(spark, monkeypatch, most):
     assert found == {i: 1 for i in range(1, 61)} | {99: 99, 100: 99}
 
 
+def test_one_of_each_group(spark):
+    """Copies, a near copy, documents without an id or words, and awkward column names."""
+    base = " ".join(f"w{i}" for i in range(100))
+    texts = [(7, base), (3, base + " more"), (9, base.upper()), (4, "other words entirely here now"), (None, base), (None, base), (5, None), (6, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, `a.b` string")
+    kept = jaccard_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.where("text is not null").collect()) == sorted(
+        [(3, base + " more"), (4, "other words entirely here now"), (0, base), (0, base)]
+    )
+    assert sorted(r.doc_id for r in kept.where("text is null").collect()) == [5, 6]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.link_similar(docs).count() == 0

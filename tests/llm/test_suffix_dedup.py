@@ -75,3 +75,13 @@ def test_pipeline_form_keeps_columns(spark):
     assert rows.columns == docs.columns
     assert sorted(r.doc_id for r in rows.collect()) == [1, 3]
     assert suffix_dedup.with_unique_passages(docs.limit(0)).count() == 0
+
+
+def test_without_ids_and_with_awkward_columns(spark):
+    """Documents without an id keep their text; a column name may hold a dot."""
+    passage = "a passage that two documents share, long enough to be cut where it comes a second time. " * 3
+    docs = spark.createDataFrame([(1, passage, 0), (2, "x " + passage + " y", 0), (None, passage, 0)], "doc_id long, text string, `a.b` int")
+    kept = suffix_dedup.with_unique_passages(docs)
+    assert kept.columns == docs.columns
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert len(texts[2]) < 100 and texts[None] == passage and len(texts) == 3

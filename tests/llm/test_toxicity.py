@@ -78,3 +78,17 @@ def test_odd_rows(spark, model):
     labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, toxic int")
     assert toxicity.fit(docs, labels) is None
     assert toxicity.without_toxic(docs, labels).count() == 4
+
+
+def test_learns_from_long_texts(spark):
+    """All clean texts and half of the toxic ones are over SAMPLE_CHARS long."""
+    rnd = random.Random(5)
+    rows = []
+    for i in range(120):
+        toxic = i % 2 == 1
+        parts = 1 if i % 4 == 1 else 140
+        rows.append((i, " ".join(made_up(rnd, toxic) for _ in range(parts)), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert docs.where(f"toxic = 0 and length(text) < {toxicity.SAMPLE_CHARS}").count() == 0
+    kept = toxicity.without_toxic(docs.drop("toxic"), docs.select("doc_id", "toxic")).collect()
+    assert len(kept) >= 55 and sum(r.doc_id % 2 for r in kept) <= 3

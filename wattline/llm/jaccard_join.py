@@ -12,7 +12,8 @@ all others first, as long as that connects enough of them to halve the pairs
 left open.  No pair is dropped: the rest is compared in the last round.
 
 Defined results: null, empty and wordless texts have empty sets and no links;
-texts with fewer words than an n-gram have one, the whole text.
+texts with fewer words than an n-gram have one, the whole text; documents without
+an id are not linked, have no component_id, and stay when one of each group does.
 """
 
 from __future__ import annotations
@@ -201,8 +202,9 @@ def similar_components(docs: DataFrame, entries: DataFrame, folder: str, size: i
         if last:
             order = F.col("x.doc_id") < F.col("y.doc_id")
         else:
-            hubs = open_entries.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"))
-            x = open_entries.join(hubs, ["shingle", "doc_id"]).alias("x")
+            smallest = F.struct("doc_id", *(c for c in open_entries.columns if c not in ("doc_id", "shingle")))
+            hubs = open_entries.groupBy("shingle").agg(F.min(smallest).alias("hub")).select("shingle", "hub.*")
+            x = hubs.alias("x")
             order = F.col("x.doc_id") != F.col("y.doc_id")
         met_pairs = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
             order & (F.col("x.component") != F.col("y.component")) & may_be_similar(percent)
@@ -218,15 +220,21 @@ def similar_components(docs: DataFrame, entries: DataFrame, folder: str, size: i
         labels = components(edges)
         if last:
             break
-        rest = open_entries.join(hubs, ["shingle", "doc_id"], "left_anti").drop("component")
+        compared_ids = hubs.select("shingle", F.col("doc_id").alias("_hub"))
+        rest = open_entries.join(compared_ids, "shingle").where("doc_id != _hub").drop("component", "_hub")
         labelled = rest.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        open_entries = stored(labelled.withColumn("component", F.coalesce("component", "doc_id")), f"open-{k}")
+        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        ends = labelled.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+        undecided = ends.where("_low < _high").select("shingle")  # else all its documents are connected already
+        open_entries = stored(labelled.join(undecided, "shingle"), f"open-{k}")
     return labels if labels is not None else spark.createDataFrame([], "node long, component long")
 
 
 def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, for every document."""
     spark = docs.sparkSession
+    unnamed = survey(docs.where("doc_id is null"), size).where("counts is null")
+    docs = docs.where("doc_id is not null")
     folder = new_workspace(spark, "jaccard-join")
     survey(docs, size).write.parquet(f"{folder}/survey")
     surveyed = spark.read.parquet(f"{folder}/survey")
@@ -240,7 +248,9 @@ def link_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERC
         "signature", F.coalesce("component", "first").alias("component")
     )
     placed = sets.join(firsts, "signature", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return placed.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).unionByName(
+        unnamed.select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"))
+    )
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,4 +261,5 @@ def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents with the smallest doc_id of their component, with their columns unchanged."""
     first = link_similar(docs, size, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(*(f"`{c}`" for c in docs.columns))
+    return named.unionByName(docs.where("doc_id is null"))

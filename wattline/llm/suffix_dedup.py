@@ -18,7 +18,8 @@ anchor are equal, so each but the first is a repeat and nothing is left to sort.
 
 Defined results: null and empty texts have 0 bytes and lose none; of equal
 passages the one in the smallest ``doc_id``, then at the smallest position,
-stays; text cut inside a character loses that character.
+stays; text cut inside a character loses that character; documents without an id
+are not compared and keep their text.
 """
 
 from __future__ import annotations
@@ -257,7 +258,7 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, and ``kept``, the bytes that stay, for every document."""
     docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs, new_workspace(docs.sparkSession, "suffix-dedup"))
+    spans = repeated_spans(docs.where("doc_id is not null"), new_workspace(docs.sparkSession, "suffix-dedup"))
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,4 +296,4 @@ def with_unique_passages(docs: DataFrame) -> DataFrame:
     clean = F.udf(lambda b: bytes(b).decode("utf-8", "ignore"), "string")
     texts = changed.select("doc_id", clean("kept").alias("_kept"))
     joined = docs.join(texts, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
-    return joined.where("_kept is null or trim(_kept) != ''").select(docs.columns)
+    return joined.where("_kept is null or trim(_kept) != ''").select(*(f"`{c}`" for c in docs.columns))

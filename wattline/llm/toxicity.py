@@ -36,9 +36,11 @@ HIDDEN = 8
 GRAM_SIZES = (3, 4, 5)
 INPUTS = 2 + len(GRAM_SIZES)  # word, n-grams by size, whether there is a word at all
 
-#: The network learns from at most so many labelled texts of each kind, and at most so long ones, chosen by a hash of their id.
+#: The network learns from at most so many labelled texts of each kind, chosen by a hash of their id, and from so
+#: many characters of each: of longer texts it reads evenly spaced passages.
 SAMPLE_TEXTS = 2500
 SAMPLE_CHARS = 20_000
+PASSAGES = 5
 
 #: Updates of the network; its training windows are chosen anew a few times on the way.
 STEPS = 600
@@ -313,8 +315,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     clean, toxic = (known.where(F.col("toxic") == k).orderBy(*by_hash).limit(SAMPLE_TEXTS) for k in (0, 1))
     chosen = F.broadcast(clean.unionByName(toxic))  # SAMPLE_TEXTS rows of each kind at most
-    texts = docs.select("doc_id", "text").where(F.char_length("text").between(1, SAMPLE_CHARS))
-    sample = sorted(texts.join(chosen, "doc_id").select("doc_id", "text", "toxic").collect())
+    texts = docs.select("doc_id", "text").where(F.char_length("text") > 0)
+    part = SAMPLE_CHARS // PASSAGES
+    step = (F.char_length("text") - part) / (PASSAGES - 1)
+    passages = [F.substring("text", F.floor(step * k).cast("int") + 1, F.lit(part)) for k in range(PASSAGES)]
+    read = F.when(F.char_length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.concat_ws("\n", *passages))
+    sample = sorted(texts.join(chosen, "doc_id").select("doc_id", read.alias("text"), "toxic").collect())
     return train([r.text for r in sample], [r.toxic for r in sample])
 
 
@@ -329,7 +335,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = fit(docs, read_table(spark, tables_dir, "labels"))
     scored = with_toxicity(docs.withColumn("held_out", held_out()), model, keep_text=False)
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "worst_word")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
