@@ -1,43 +1,48 @@
-"""CSV scans of delivered files keep ragged rows and lineage; made-up file contents."""
+"""Delivered CSV files keep ragged rows and lineage."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from wattline.operators import clean
-from wattline.sources.csv_files import bronze_from_csv, read_households_csv, read_readings_csv
+from wattline.sources.bronze import bronze_from_landing
+from wattline.sources.csv_files import read_delivered_lines, read_households_csv
+from wattline.sources.landing import parse_landing_lines
 
 
 def write(folder: str, name: str, text: str) -> str:
     path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as f:
+    with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)
     return path
 
 
-def test_ragged_rows_reach_bronze_and_short_ones_are_rejected(spark):
+#: Made-up delivery: a good row, a 2-field row, a 5-field row and a legacy numeric-looking meter id.
+LINES = [
+    "meter_id,household_id,timestamp,units_consumed",
+    "SM1,HH1,2026-03-02 00:00:00,0.5",
+    "SM1,HH1",
+    "SM1,HH1,2026-03-02 01:00:00,0.7,extra",
+    "007,HH2,2026-03-02 02:00:00,0.1",
+    "",
+]
+
+
+def test_either_line_end_gives_the_same_readings(spark):
+    """Two files with equal lines; only the first has an arrival time in the list."""
     folder = tempfile.mkdtemp(prefix="csv-")
-    # Made-up delivery: a good row, a 2-field row, a 5-field row and a legacy numeric-looking meter id.
-    write(
-        folder,
-        "gw-1.csv",
-        "meter_id,household_id,timestamp,units_consumed\n"
-        "SM1,HH1,2026-03-02 00:00:00,0.5\n"
-        "SM1,HH1\n"
-        "SM1,HH1,2026-03-02 01:00:00,0.7,extra\n"
-        "007,HH2,2026-03-02 02:00:00,0.1\n",
-    )
-    rows = read_readings_csv(spark, folder).orderBy("timestamp").collect()
-    assert len(rows) == 4
-    short = [r for r in rows if r.timestamp is None][0]
-    assert short._corrupt_record == "SM1,HH1"
-    assert {r.meter_id for r in rows} == {"SM1", "007"}
-    assert all(r.source_file.endswith("gw-1.csv") for r in rows)
-    bronze = bronze_from_csv(spark, folder, batch_time="2026-03-03 00:00:00")
-    assert bronze.count() == 4
+    write(folder, "gw-1.csv", "\n".join(LINES))
+    write(folder, "gw-2.csv", "\r\n".join(LINES))
+    paths = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path")).distinct().where("path like '%gw-1.csv'")
+    arrivals = paths.selectExpr("path", "'one' file_name", "timestamp_ntz '2026-03-03 00:00:00' arrived_at")
+    bronze = bronze_from_landing(parse_landing_lines(read_delivered_lines(spark, folder, arrivals)))
+    assert bronze.count() == 8 and bronze.where("_ingestion_time is null").count() == 0
     parsed = clean.parse_readings(clean.raw_from_bronze(bronze))
-    assert parsed.count() == 3
+    values = lambda file: sorted((r.meter_id, r.units_consumed_raw) for r in parsed.where(file).collect())
+    assert values("source_file = 'one'") == values("source_file like '%gw-2.csv'") == [("007", 0.1), ("SM1", 0.5), ("SM1", 0.7)]
 
 
 def test_household_csv_binds_by_header(spark):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import os
 from functools import reduce
 
 import pytest
@@ -140,13 +143,26 @@ def test_a_stop_while_logging_loses_and_doubles_nothing(spark):
     )
 
 
-def test_reports_keep_blanks_and_empty_strings(spark):
+def test_reports_read_back_in_spark_and_elsewhere(spark):
     path = new_workspace(spark, "report-test")
-    df = spark.createDataFrame(
-        [(1, " Pennick ", 1.5), (2, "", None), (3, None, 0.1), (4, 'a "b", c', 2.0), (5, "NULL", 1e-9)],
-        "id int, city string, kwh double",
-    ).repartition(3)
-    assert reports.write_csv_report(df, path) == 5
+    cities = [" Pennick ", "", None, 'a "b", c', "NULL", "two\nlines", '"', "back\\slash", "x,y"]
+    df = spark.createDataFrame([(i, c, i / 7) for i, c in enumerate(cities)], "id int, city string, kwh double").repartition(3)
+    assert reports.write_csv_report(df, path) == len(cities)
     assert table(reports.read_csv_report(spark, path, df.schema)) == table(df)
-    lines = [r.value for r in spark.read.text(path).collect()]
-    assert lines.count("id,city,kwh") == 1 and len(lines) == 6
+    folder = path.removeprefix("file:")
+    names = sorted(n for n in os.listdir(folder) if n.endswith(".csv"))
+    text = "".join(open(os.path.join(folder, n), encoding="utf-8", newline="").read() for n in names)
+    head, *lines = csv.reader(io.StringIO(text, newline=""))
+    assert head == ["id", "city", "kwh"]
+    assert sorted((int(i), c, float(k)) for i, c, k in lines) == [(i, c or "", i / 7) for i, c in enumerate(cities)]
+
+
+def test_gold_versions_switch_together(spark):
+    """Two builds of Gold; a reader keeps the version it began with, and the first can be made current again."""
+    store = Store(spark, new_workspace(spark, "versions-test"), 4)
+    first, _, later = deliveries(spark)
+    one, two = (lake.publish_gold(store, silver_plan.silver_from_raw(d, rows.households(spark, HOUSES), keep_helpers=True)) for d in (first, first.unionByName(later)))
+    old = {name: table(one.read(name)) for name in jobs.GOLD_TABLES}
+    assert store.current().number == two.number == 2 and table(two.read("daily_consumption")) != old["daily_consumption"]
+    store.restore(1)
+    assert {name: table(store.current().read(name)) for name in jobs.GOLD_TABLES} == old

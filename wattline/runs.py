@@ -10,6 +10,8 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -514,6 +516,27 @@ def meter_replacement_continuity(spark: SparkSession, tables_dir: str) -> DataFr
     return series.public_series(stored)
 
 
+def gold_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish Gold from the readings before the last arrival month, then from all; rows per version and table."""
+    from wattline.plans import jobs, lake
+    from wattline.sources.store import Store
+
+    store = Store(spark, tables.new_workspace(spark, "gold-versions"))
+    raw, households = _raw(spark, tables_dir), _households(spark, tables_dir)
+    last_month = F.date_trunc("month", F.lit(raw.agg(F.max("ingested_at")).first()[0])).cast("timestamp_ntz")
+    for readings in (raw.where(F.col("ingested_at") < last_month), raw):
+        lake.publish_gold(store, silver_plan.silver_from_raw(readings, households, DEFAULT, keep_helpers=True))
+    current = store.current().number
+    counts = [
+        store.at(n).read(name).agg(F.count("*").alias("rows")).select(
+            F.lit(n).alias("version"), F.lit(name).alias("table_name"), "rows", F.lit(n == current).alias("is_current")
+        )
+        for n in (1, 2)
+        for name in jobs.GOLD_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def silver_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which delivered file each cleaned reading's value came from."""
     return quality.value_lineage(_clean(spark, tables_dir))

@@ -1,66 +1,34 @@
 """Scans of delivered CSV files: gateway readings and the household export.
 
-Readings bind by position to four strings; malformed lines are kept (the raw
-text goes to ``_corrupt_record``) so Bronze stays a complete audit trail.
-Lineage comes from Spark's file metadata: the file's path and, unless a
-batch time is given, its modification time as the arrival time.
+Readings stay lines of text here and are taken apart by ``landing``, which keeps
+malformed ones, so Bronze stays a complete audit trail.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wattline.sources.bronze import RAW_FIELDS, stamp_lineage
-
-READINGS_CSV_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RAW_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
 HOUSEHOLD_COLUMNS = ("household_id", "city", "house_type", "avg_daily_consumption")
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered readings CSV files -> raw rows with ``_corrupt_record`` and file lineage.
-
-    A header line is skipped; lines with too few or too many fields are kept
-    (missing fields NULL, extra fields dropped) and their text is recorded in
-    ``_corrupt_record``.
-    """
-    df = (
-        spark.read.schema(READINGS_CSV_SCHEMA)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return df.select(
-        *RAW_FIELDS,
-        "_corrupt_record",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
-    )
-
-
-def bronze_from_csv(spark: SparkSession, path: str, batch_time: str | None = None) -> DataFrame:
-    """Bronze rows for delivered CSV files; ``batch_time`` overrides the files' arrival times."""
-    raw = read_readings_csv(spark, path)
-    arrived = F.lit(batch_time).cast("timestamp_ntz") if batch_time else F.col("ingested_at")
-    return stamp_lineage(raw, arrived, "source_file")
-
-
 def read_delivered_lines(spark: SparkSession, path: str, arrivals: DataFrame) -> DataFrame:
     """Delivered files as numbered lines, ready for ``landing.parse_landing_lines``.
 
-    ``arrivals`` names each file: path, file_name and arrived_at.  A file is read
-    whole, which its size, some hours of one gateway, allows.
+    ``arrivals`` names files: path, file_name and arrived_at.  A file it lacks goes
+    by its path and the time it was last changed.  Lines end with a line feed, with
+    or without a carriage return.  A file is read whole, which its size, some hours
+    of one gateway, allows.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    lines = files.join(arrivals, "path").select(
-        "file_name", "arrived_at", F.posexplode(F.split("value", "\n")).alias("_k", "line")
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("changed_at"),
+        "value",
+    )
+    lines = files.join(arrivals.select("path", "file_name", "arrived_at"), "path", "left").select(
+        F.coalesce("file_name", "path").alias("file_name"),
+        F.coalesce(F.col("arrived_at").cast("timestamp_ntz"), "changed_at").alias("arrived_at"),
+        F.posexplode(F.split("value", "\r?\n")).alias("_k", "line"),
     )
     return lines.select("file_name", (F.col("_k") + 1).alias("line_no"), "line", "arrived_at")
 

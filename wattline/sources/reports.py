@@ -17,6 +17,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "escape": '"',  # a quote inside a value is doubled, as CSV readers expect
 }
 
 #: Sorts before the part files.
@@ -52,7 +53,7 @@ def write_csv_report(table: DataFrame, path: str) -> int:
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:
     """Read a report back with the table's column types."""
-    options = CSV_OPTIONS | {"emptyValue": EMPTY, "pathGlobFilter": "part-*"}
+    options = CSV_OPTIONS | {"emptyValue": EMPTY, "pathGlobFilter": "part-*", "multiLine": "true"}
     rows = spark.read.options(**options).schema(schema).csv(path)
     texts = [c for c, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
