@@ -97,7 +97,7 @@ def added_up(parts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
 
     tasks = parts.count()
-    while tasks > 8:
+    while tasks > 1:
         tasks = -(-tasks // 8)
         parts = parts.repartition(tasks).mapInArrow(add, "counts binary")
     return sum((np.frombuffer(r.counts, np.int64) for r in parts.collect()), np.zeros(1 << COUNTER_BITS, np.int64))

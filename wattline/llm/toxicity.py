@@ -17,6 +17,7 @@ window; without labels of both kinds every text scores 0.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
@@ -134,7 +135,7 @@ def learn_evidence(texts: list[list[str]], labels: np.ndarray) -> list[dict[str,
 def windows(places: np.ndarray) -> np.ndarray:
     """Overlapping windows over a text's words; EMPTY fills what the last one lacks."""
     count = max(1, -(-(len(places) - WINDOW) // STRIDE) + 1)
-    padded = np.full((count - 1) * STRIDE + WINDOW, EMPTY)
+    padded = np.full((count - 1) * STRIDE + WINDOW, EMPTY, np.int32)
     padded[: len(places)] = places
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
 
@@ -229,7 +230,7 @@ class Model:
 
 def cut_windows(texts: list[list[str]], inputs: WordInputs) -> tuple[np.ndarray, np.ndarray]:
     """All windows of the texts, as positions of inputs, and the number of windows of each text."""
-    cut = [windows(np.fromiter(map(inputs.__getitem__, t), np.int64, len(t))) for t in texts]
+    cut = [windows(np.fromiter(map(inputs.__getitem__, t), np.int32, len(t))) for t in texts]
     return np.concatenate(cut), np.array([len(c) for c in cut])
 
 
@@ -261,7 +262,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Model | None:
     if len(set(labels)) < 2:
         return None
     truth = np.array(labels, np.float32)
-    split = [words(t) for t in texts]
+    split = [[*map(sys.intern, words(t))] for t in texts]  # one string for each distinct word
     tables = learn_evidence(split, truth)
     inputs, network = WordInputs(tables), Network.fresh(seed)
     every, sizes = cut_windows(split, inputs)
