@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.config import Thresholds
 from wattline.functions.calendar import epoch_seconds, hour_start, is_weekend, month_key
-from wattline.functions.exact import energy, int_div, kwh, round_ratio, wide
+from wattline.functions.exact import energy, int_div, kwh, round_micro, round_ratio, wide
 from wattline.operators import rollup
 from wattline.operators.alerts import alert_rows, with_expectation
 from wattline.operators.detect import extended_zero_runs
@@ -398,3 +398,38 @@ def month_over_month_change(monthly: DataFrame) -> DataFrame:
         before.alias("prev_kwh"),
         F.when((F.col("_r") == 0) & (F.col("_p_r") == 0), exact).otherwise(rough).alias("change_pct"),
     )
+
+
+def neighbour_comparison(monthly: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each household-month against the homes of the same city and house type: their number, median and the share below.
+
+    A group of peers may hold most households, so it is never sorted as a whole:
+    equal values are counted first, and their ranks come from totals per whole
+    kWh plus the order within one kWh.  Without city or house type there are no peers.
+    """
+    own = monthly.select("household_id", "month", round_micro(F.col("_s"), 1, 3, "_r").alias("kwh"))
+    homes = own.join(dimension.select("household_id", "city", "house_type"), "household_id", "left")
+    group = ["city", "house_type", "month"]
+    values = homes.where("city is not null and house_type is not null").groupBy(*group, "kwh").agg(F.count("*").alias("n"))
+    values = values.withColumn("whole", F.floor("kwh"))
+    before = lambda by, order: Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy(*group, "whole").agg(F.sum("n").alias("n"))
+    totals = totals.select(
+        *group,
+        "whole",
+        F.coalesce(F.sum("n").over(before(group, "whole")), F.lit(0)).alias("lower"),
+        F.sum("n").over(Window.partitionBy(*group)).alias("peers"),
+    )
+    within = F.coalesce(F.sum("n").over(before([*group, "whole"], "kwh")), F.lit(0))
+    ranked = values.withColumn("within", within).join(totals, [*group, "whole"])
+    ranked = ranked.withColumn("below", F.col("lower") + F.col("within"))
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((F.col("below") < rank) & (rank <= F.col("below") + F.col("n")), F.col("kwh")))
+
+    middle = [int_div(F.col("peers") + k, F.lit(2)) for k in (1, 2)]
+    medians = ranked.groupBy(*group).agg(((at(middle[0]) + at(middle[1])) / 2).alias("median_kwh"))
+    placed = ranked.select(*group, "kwh", "peers", (F.col("below") / F.col("peers")).alias("share_below"))
+    return homes.join(placed, [*group, "kwh"], "left").join(medians, group, "left").select(
+        "household_id", "month", "kwh", F.coalesce("peers", F.lit(0)).alias("peers"), "median_kwh", "share_below"
+    )

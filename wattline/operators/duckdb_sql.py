@@ -739,3 +739,19 @@ SELECT f.city, f.month, meters, COALESCE(outages, 0) AS outages, CAST(COALESCE(o
        COALESCE(outages, 0) / meters AS saifi, COALESCE(outage_hours, 0) / meters AS saidi_hours,
        outage_hours / outages AS caidi_hours
 FROM fleet f LEFT JOIN outages o ON f.city IS NOT DISTINCT FROM o.city AND f.month = o.month"""
+
+
+NEIGHBOUR_COMPARISON_SQL = "WITH " + MONTHLY_CTE + """,
+homes AS (
+  SELECT household_id, month, round(CAST(s AS DECIMAL(38,0)) / 1000) / 1000 AS kwh, d.city, d.house_type
+  FROM monthly LEFT JOIN dim d USING (household_id)
+),
+ranked AS (
+  SELECT *, count(*) OVER g AS peers, median(kwh) OVER g AS median_kwh, rank() OVER (g ORDER BY kwh) - 1 AS below
+  FROM homes WINDOW g AS (PARTITION BY city, house_type, month)
+)
+SELECT household_id, month, kwh,
+       CASE WHEN city IS NULL OR house_type IS NULL THEN 0 ELSE peers END AS peers,
+       CASE WHEN city IS NOT NULL AND house_type IS NOT NULL THEN median_kwh END AS median_kwh,
+       CASE WHEN city IS NOT NULL AND house_type IS NOT NULL THEN below / peers END AS share_below
+FROM ranked"""

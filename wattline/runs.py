@@ -284,6 +284,12 @@ def top_households_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_households_monthly(monthly, clean.household_dimension(_households(spark, tables_dir)))
 
 
+def neighbour_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household's monthly use against that of similar homes in its city."""
+    monthly = rollup.monthly_consumption(rollup.daily_rollup(_silver(spark, tables_dir)), DEFAULT)
+    return analytics.neighbour_comparison(monthly, clean.household_dimension(_households(spark, tables_dir)))
+
+
 def sliding_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each city's heaviest three-hour window per day."""
     return analytics.sliding_peak_load(_silver(spark, tables_dir))
