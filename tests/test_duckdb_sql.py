@@ -54,6 +54,9 @@ CASES = {
     "peak_demand_city_hour": (runs.peak_demand_city_hour, ref.PEAK_DEMAND_CITY_HOUR_SQL),
     "load_duration_curve": (runs.load_duration_curve, ref.LOAD_DURATION_CURVE_SQL),
     "house_type_hourly_profile": (runs.house_type_hourly_profile, ref.HOUSE_TYPE_HOURLY_PROFILE_SQL),
+    "silver_lineage": (runs.silver_lineage, ref.SILVER_LINEAGE_SQL),
+    "utc_hourly_consumption": (runs.utc_hourly_consumption, ref.UTC_HOURLY_CONSUMPTION_SQL),
+    "late_arrival_watermark_report": (runs.late_arrival_watermark_report, ref.LATE_ARRIVAL_WATERMARK_SQL),
     "neighbour_comparison": (runs.neighbour_comparison, ref.NEIGHBOUR_COMPARISON_SQL),
     "sliding_peak_load": (runs.sliding_peak_load, ref.SLIDING_PEAK_LOAD_SQL),
     "city_house_type_cube": (runs.city_house_type_cube, ref.CITY_HOUSE_TYPE_CUBE_SQL),

@@ -755,3 +755,29 @@ SELECT household_id, month, kwh,
        CASE WHEN city IS NOT NULL AND house_type IS NOT NULL THEN median_kwh END AS median_kwh,
        CASE WHEN city IS NOT NULL AND house_type IS NOT NULL THEN below / peers END AS share_below
 FROM ranked"""
+
+
+SILVER_LINEAGE_SQL = "WITH " + FILLED_CTE + """,
+own AS (
+  SELECT f.*, v.ingested_at, v.source_file FROM filled f JOIN valid v ON f.meter_id = v.meter_id AND f.timestamp = v.timestamp
+),
+origin AS (SELECT meter_id, timestamp, ingested_at, source_file FROM valid WHERE is_valid)
+SELECT a.meter_id, a.timestamp, a.units_consumed, a.is_imputed, a.ingested_at AS _ingestion_time, a.source_file AS _source_file,
+       o.timestamp AS value_timestamp, o.ingested_at AS value_ingestion_time, o.source_file AS value_source_file
+FROM own a ASOF LEFT JOIN origin o ON a.meter_id = o.meter_id AND a.timestamp >= o.timestamp"""
+
+UTC_HOURLY_CONSUMPTION_SQL = "WITH " + SILVER_CTE + """,
+placed AS (SELECT *, date_trunc('hour', timestamp - INTERVAL 330 MINUTE) AS hour_start_utc FROM silver)
+SELECT meter_id, hour_start_utc + INTERVAL 330 MINUTE AS hour_start, hour_start_utc, avg(units_consumed) AS avg_kwh,
+       min(units_consumed) AS min_kwh, max(units_consumed) AS max_kwh, CAST(sum(micro) AS DOUBLE) / 1e6 AS sum_kwh
+FROM placed GROUP BY meter_id, hour_start_utc"""
+
+LATE_ARRIVAL_WATERMARK_SQL = "WITH " + TYPED_READINGS_CTE + """,
+arrival AS (
+  SELECT list_filter(string_split(source_file, '/')[:-2], lambda x: regexp_full_match(x, 'gw-[0-9]+'))[1] AS gateway,
+         CAST(timestamp AS DATE) AS date, CAST(date_diff('second', timestamp, ingested_at) AS BIGINT) AS delay_s
+  FROM typed
+)
+SELECT gateway, date, bound_days, count(*) AS arrivals, count(*) FILTER (WHERE delay_s > bound_days * 86400) AS late_arrivals,
+       count(*) FILTER (WHERE delay_s > bound_days * 86400) / count(*) AS late_share, max(delay_s) AS max_delay_s
+FROM arrival CROSS JOIN (SELECT CAST(unnest([1, 3, 7, 14]) AS INTEGER) AS bound_days) GROUP BY ALL"""
