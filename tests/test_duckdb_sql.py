@@ -72,6 +72,10 @@ CASES = {
     "gold_build": (runs.gold_build, ref.GOLD_BUILD_SQL),
     "csv_report_export": (runs.csv_report_export, ref.CSV_REPORT_EXPORT_SQL),
     "raw_to_reports": (runs.raw_to_reports, ref.RAW_TO_REPORTS_SQL),
+    "billing_month_statement": (runs.billing_month_statement, ref.BILLING_MONTH_STATEMENT_SQL),
+    "imputation_backtest": (runs.imputation_backtest, ref.IMPUTATION_BACKTEST_SQL),
+    "rule_sensitivity": (runs.rule_sensitivity, ref.RULE_SENSITIVITY_SQL),
+    "layer_reconciliation": (runs.layer_reconciliation, ref.LAYER_RECONCILIATION_SQL),
     "daily_restatements": (runs.daily_restatements, ref.DAILY_RESTATEMENTS_SQL),
 }
 

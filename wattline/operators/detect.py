@@ -133,21 +133,26 @@ def deviation_test(x, n, s, q, k: float) -> F.Column:
     return F.coalesce((spread > 0) & (diff * diff > F.lit(k2) * spread), F.lit(False))
 
 
-def deviation_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
-    """Add ``hour_of_week`` and ``is_deviation`` against the meter's hour-of-week profile.
-
-    The profile includes every reading of the meter, earlier and later; groups
-    of fewer than six readings can never exceed two population deviations.
-    """
+def deviates(params: Thresholds = DEFAULT) -> F.Column:
+    """Whether a reading lies outside the band of its ``hour_of_week_stats``."""
     exact = deviation_test("_micro", "_how_n", "_how_s", "_how_q", params.deviation_k)
     n, mean = F.col("_how_n"), micro_to_kwh("_how_s", "_how_r") / F.col("_how_n")
     variance = (F.col("_how_q").cast("double") / float(MICRO) ** 2 + F.col("_how_p")) / n - mean * mean
     far = F.abs(F.col("units_consumed") - mean) > params.deviation_k * F.sqrt(variance)
     rough = F.coalesce((variance > 0) & far, F.lit(False))
     ordinary = (F.col("_how_r") == 0) & (F.col("_how_p") == 0)
+    return F.when(ordinary, exact).otherwise(rough)
+
+
+def deviation_flags(df: DataFrame, params: Thresholds = DEFAULT) -> DataFrame:
+    """Add ``hour_of_week`` and ``is_deviation`` against the meter's hour-of-week profile.
+
+    The profile includes every reading of the meter, earlier and later; groups
+    of fewer than six readings can never exceed two population deviations.
+    """
     return (
         hour_of_week_stats(df)
-        .withColumn("is_deviation", F.when(ordinary, exact).otherwise(rough))
+        .withColumn("is_deviation", deviates(params))
         .drop("_how_n", "_how_s", "_how_q", "_how_r", "_how_p")
     )
 

@@ -781,3 +781,59 @@ arrival AS (
 SELECT gateway, date, bound_days, count(*) AS arrivals, count(*) FILTER (WHERE delay_s > bound_days * 86400) AS late_arrivals,
        count(*) FILTER (WHERE delay_s > bound_days * 86400) / count(*) AS late_share, max(delay_s) AS max_delay_s
 FROM arrival CROSS JOIN (SELECT CAST(unnest([1, 3, 7, 14]) AS INTEGER) AS bound_days) GROUP BY ALL"""
+
+BILLING_MONTH_STATEMENT_SQL = "SELECT household_id, strftime(timestamp, '%Y-%m') AS month," + """
+  COALESCE(sum(units_consumed) FILTER (NOT is_imputed), 0) AS measured_kwh,
+  COALESCE(sum(units_consumed) FILTER (is_imputed), 0) AS estimated_kwh,
+  sum(units_consumed) AS total_kwh,
+  CASE WHEN sum(units_consumed) <> 0 THEN COALESCE(sum(units_consumed) FILTER (is_imputed), 0) / sum(units_consumed) END
+    AS estimated_share,
+  count(DISTINCT meter_id) AS meters, count(*) FILTER (is_imputed) AS estimated_readings
+FROM (""" + FILL_ABSENT_HOURS_SQL + ") GROUP BY ALL"
+
+IMPUTATION_BACKTEST_SQL = "WITH " + FILLED_CTE + """,
+usable AS (
+  SELECT *, dayofweek(timestamp) * 24 + hour(timestamp) AS slot FROM filled WHERE is_valid
+),
+slots AS (SELECT meter_id, slot, count(*) AS n, sum(units_consumed) AS s FROM usable GROUP BY ALL),
+scored AS (
+  SELECT u.timestamp, units_consumed AS x, (s - units_consumed) / (n - 1) AS usual,
+         lag(units_consumed) OVER (PARTITION BY meter_id ORDER BY timestamp) AS latest, n
+  FROM usable u JOIN slots USING (meter_id, slot)
+),
+errors AS (
+  SELECT hour(timestamp) AS hour, x, unnest(['last_value', 'hour_of_week']) AS method,
+         unnest([abs(latest - x), abs(usual - x)]) AS e
+  FROM scored WHERE latest IS NOT NULL AND n > 1
+)
+SELECT method, CAST(hour AS INTEGER) AS hour, count(*) AS readings, avg(e) AS mae_kwh,
+       CASE WHEN sum(x) <> 0 THEN sum(e) / sum(x) END AS error_share
+FROM errors GROUP BY method, hour"""
+
+# Values count twice, so that half a reading is whole; squares count four times.
+RULE_SENSITIVITY_SQL = "WITH " + FLAGGED_CTE + """,
+tested AS (
+  SELECT f.factor, timestamp, CAST(2 * f.factor AS INTEGER) * micro AS x2, readings_in_window AS n, win_sum, how_n,
+         2 * (how_s - micro) + CAST(2 * f.factor AS INTEGER) * micro AS s2,
+         4 * (how_q - micro * micro) + CAST(2 * f.factor AS INTEGER) * CAST(2 * f.factor AS INTEGER) * micro * micro AS q4
+  FROM flagged, (SELECT CAST(unnest([0, 0.5, 2, 3, 5, 10]) AS DOUBLE) AS factor) f
+  WHERE is_valid AND units_consumed > 0
+),
+judged AS (
+  SELECT factor, CAST(hour(timestamp) AS INTEGER) AS hour, n >= 1 AND x2 * n > 3 * 2 * win_sum AS spike,
+         how_n * q4 - s2 * s2 > 0 AND (how_n * x2 - s2) * (how_n * x2 - s2) > 4 * (how_n * q4 - s2 * s2) AS deviation
+  FROM tested
+)
+SELECT factor, hour, count(*) AS readings, count(*) FILTER (spike) AS spikes, count(*) FILTER (deviation) AS deviations,
+       count(*) FILTER (spike OR deviation) AS caught, count(*) FILTER (spike OR deviation) / count(*) AS recall
+FROM judged GROUP BY factor, hour"""
+
+LAYER_RECONCILIATION_SQL = "WITH " + SILVER_CTE + """,
+months AS (
+  SELECT strftime(timestamp, '%Y-%m') AS month, count(*) AS n, sum(units_consumed) AS kwh,
+         CAST(sum(CAST(is_spike AS INTEGER) + CAST(is_zero_extended AS INTEGER) + CAST(is_deviation AS INTEGER)) AS BIGINT) AS flags
+  FROM silver GROUP BY ALL
+)
+SELECT month, n AS bronze_readings, n AS silver_rows, kwh AS silver_kwh, kwh AS hourly_kwh, kwh AS daily_kwh,
+       kwh AS monthly_kwh, flags AS silver_flags, flags AS alerts, true AS balanced
+FROM months"""

@@ -657,3 +657,35 @@ def daily_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattline.operators import history
 
     return history.daily_restatements(_raw(spark, tables_dir), 6)
+
+
+def billing_month_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household's measured and estimated energy per month."""
+    from wattline.operators import billing
+
+    return billing.monthly_statement(fill_absent_hours(spark, tables_dir))
+
+
+def imputation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of two ways to fill a missing reading, per hour of day."""
+    from wattline.operators import backtests
+
+    return backtests.imputation_errors(_clean(spark, tables_dir))
+
+
+def rule_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of changed readings that the alert rules would catch, per size of the change and hour of day."""
+    from wattline.operators import backtests
+
+    return backtests.rule_sensitivity(_clean(spark, tables_dir))
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write Bronze, Silver and Gold, then compare their stored totals month by month."""
+    from wattline.plans import jobs, reconcile
+    from wattline.sources import bronze as bronze_io
+
+    layout, _ = _silver_written(spark, tables_dir, "reconciliation")
+    bronze_io.write_bronze(bronze_io.bronze_from_readings(_raw(spark, tables_dir)), layout.bronze)
+    jobs.run_gold(spark, layout, DEFAULT)
+    return reconcile.reconcile_layers(spark, layout)
