@@ -145,12 +145,12 @@ def distinct_copies_by_meter(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(list(PARSED_COLUMNS)).repartition("meter_id")
 
 
-def latest_of_copies(copies: DataFrame, *first: str) -> DataFrame:
-    """Keep the winning copy per (meter_id, timestamp) of meter-partitioned copies.
+def latest_of_copies(copies: DataFrame, *first: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the winning copy per (meter_id, timestamp) of copies partitioned by meter, or by meter and ``within``.
 
     Columns named in ``first`` decide before the order of arrival, the smallest value winning.
     """
-    w = Window.partitionBy("meter_id", "timestamp").orderBy(*first, *latest_copy_order())
+    w = Window.partitionBy("meter_id", *within, "timestamp").orderBy(*first, *latest_copy_order())
     return copies.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

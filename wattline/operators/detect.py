@@ -43,18 +43,20 @@ def rolling_window_stats(df: DataFrame, params: Thresholds = DEFAULT) -> DataFra
     n = F.coalesce(running("count", 1), F.lit(0)) - F.coalesce(running("count", old), F.lit(0))
     s = F.coalesce(running("sum", 1), F.lit(0)) - F.coalesce(running("sum", old), F.lit(0))
     r = F.coalesce(running("sum", 1, "_rest"), F.lit(0.0)) - F.coalesce(running("sum", old, "_rest"), F.lit(0.0))
-    exact = F.col("_win_sum").cast("double") / F.col("readings_in_window") / F.lit(float(MICRO))
     return (
         df.withColumn("readings_in_window", n)
         .withColumn("_win_sum", s)
         .withColumn("_win_rest", r)
-        .withColumn(
-            "rolling_avg_7d",
-            F.when(F.col("readings_in_window") > 0, exact + F.col("_win_rest") / F.col("readings_in_window")),
-        )
+        .withColumn("rolling_avg_7d", trailing_mean())
     )
 
 
+def trailing_mean() -> F.Column:
+    """The mean of a reading's trailing window; NULL for an empty one."""
+    exact = F.col("_win_sum").cast("double") / F.col("readings_in_window") / F.lit(float(MICRO))
+    return F.when(F.col("readings_in_window") > 0, exact + F.col("_win_rest") / F.col("readings_in_window"))
+
+
 def above_mean(factor: F.Column) -> F.Column:
     """Whether a reading is above ``factor`` x its trailing mean: x n > factor S."""
     n = F.col("readings_in_window")
