@@ -76,6 +76,7 @@ CASES = {
     "imputation_backtest": (runs.imputation_backtest, ref.IMPUTATION_BACKTEST_SQL),
     "rule_sensitivity": (runs.rule_sensitivity, ref.RULE_SENSITIVITY_SQL),
     "layer_reconciliation": (runs.layer_reconciliation, ref.LAYER_RECONCILIATION_SQL),
+    "consumption_level_shifts": (runs.consumption_level_shifts, ref.CONSUMPTION_LEVEL_SHIFTS_SQL),
     "daily_restatements": (runs.daily_restatements, ref.DAILY_RESTATEMENTS_SQL),
 }
 

@@ -837,3 +837,19 @@ months AS (
 SELECT month, n AS bronze_readings, n AS silver_rows, kwh AS silver_kwh, kwh AS hourly_kwh, kwh AS daily_kwh,
        kwh AS monthly_kwh, flags AS silver_flags, flags AS alerts, true AS balanced
 FROM months"""
+
+# Sums the squared differences of both parts directly; ``explained`` tells how good the best split is.
+CONSUMPTION_LEVEL_SHIFTS_SQL = "WITH totals AS (SELECT meter_id, date, round(total_kwh, 3) AS x FROM (" + (
+    DAILY_PEAK_HOUR_SQL
+) + """)),
+series AS (SELECT meter_id, list(x ORDER BY date) AS xs, list(date ORDER BY date) AS dates FROM totals GROUP BY meter_id),
+splits AS (
+  SELECT *, unnest(range(14, len(xs) - 13)) AS k, list_var_pop(xs) * len(xs) AS every FROM series
+),
+scored AS (
+  SELECT *, k * list_var_pop(xs[:k]) + (len(xs) - k) * list_var_pop(xs[k + 1:]) AS remaining FROM splits
+  WHERE list_min(xs) <> list_max(xs)
+)
+SELECT meter_id, dates[k + 1] AS shifted_on, k AS days_before, len(xs) - k AS days_after, list_avg(xs[:k]) AS before_kwh,
+       list_avg(xs[k + 1:]) AS after_kwh, 1 - remaining / every AS explained
+FROM scored QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY remaining, k) = 1"""

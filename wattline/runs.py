@@ -689,3 +689,10 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze_io.write_bronze(bronze_io.bronze_from_readings(_raw(spark, tables_dir)), layout.bronze)
     jobs.run_gold(spark, layout, DEFAULT)
     return reconcile.reconcile_layers(spark, layout)
+
+
+def consumption_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each meter's daily use changed level for good."""
+    from wattline.operators import shifts
+
+    return shifts.level_shifts(daily_peak_hour(spark, tables_dir))
