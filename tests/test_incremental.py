@@ -166,3 +166,16 @@ def test_gold_versions_switch_together(spark):
     assert store.current().number == two.number == 2 and table(two.read("daily_consumption")) != old["daily_consumption"]
     store.restore(1)
     assert {name: table(store.current().read(name)) for name in jobs.GOLD_TABLES} == old
+
+
+def test_gold_version_computes_silver_once(spark):
+    silver = silver_plan.silver_from_raw(deliveries(spark)[0], rows.households(spark, HOUSES), keep_helpers=True)
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    lake.publish_gold(Store(spark, new_workspace(spark, "once-test"), 4), silver.mapInArrow(counted, silver.schema))
+    assert made.value == silver.count()
