@@ -149,3 +149,18 @@ def test_high_band_lies_above_medium(spark):
         thresholds=(25, 50),
     ).collect()
     assert [(r.threshold, r.is_medium_band, r.is_high_band) for r in sorted(top)] == [(25, True, False), (50, False, True)]
+
+
+def test_classifier_stores_its_features_for_training_and_scoring(spark, sf001):
+    from wattline import runs
+
+    read = runs.anomaly_classifier(spark, sf001).inputFiles()
+    assert read and not any("meter_readings" in f for f in read)
+
+
+def test_fault_label_wins_over_a_normal_period(spark):
+    at = lambda h: START + dt.timedelta(hours=h)
+    readings = spark.createDataFrame([(m, at(h)) for m in ("A", "B") for h in range(4)], "meter_id string, timestamp timestamp_ntz")
+    known = [(1, "A", at(0), at(2), "normal", "desk"), (2, "A", at(1), None, "spike", "desk"), (3, "A", at(1), at(1), "normal", "desk")]
+    rows = models.with_labels(readings, spark.createDataFrame(known, LABEL_SCHEMA)).collect()
+    assert {(r.meter_id, r.timestamp): r.label for r in rows if r.label is not None} == {("A", at(0)): 0.0, ("A", at(1)): 1.0, ("A", at(2)): 0.0}

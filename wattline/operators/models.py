@@ -5,6 +5,9 @@ are fitted with distributed MLlib estimators.  Scoring then uses the fitted
 coefficients and centroids as literals in ordinary column expressions, so
 it runs inside generated code with no vector UDF and never ships a fitted
 model object (or its training summary) to the executors.
+
+Training and scoring both read the features, so these are stored once in the
+session's shared checkpoint folder instead of being computed for every pass.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from wattline.functions.calendar import is_weekend
 from wattline.functions.exact import micro_to_kwh
 from wattline.operators.labels import label_events
+from wattline.sources.tables import stored
 
 CLASSIFIER_FEATURES = (
     "units_consumed",
@@ -68,22 +72,23 @@ def reading_features(silver: DataFrame) -> DataFrame:
     )
 
 
-def labelled_readings(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Readings inside labelled windows: 1 for outage or spike, 0 for checked-normal periods.
+def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``label`` to readings inside labelled windows: 1 for outage or spike, 0 for checked-normal periods.
 
     A reading inside both a fault and a normal window takes the fault label.
+    The windows come as one list per meter, so the readings stay where they are.
     """
-    events = label_events(labels).select(
-        F.col("meter_id").alias("_m"), "start_ts", "_until", (F.col("kind") != "normal").cast("int").alias("_y")
-    )
-    joined = features.join(
-        events,
-        (features.meter_id == events._m)
-        & (features.timestamp >= events.start_ts)
-        & (features.timestamp <= events._until),
-        "inner",
-    )
-    return joined.groupBy("meter_id", "timestamp").agg(F.max("_y").cast("double").alias("label"))
+    window = F.struct("start_ts", "_until", (F.col("kind") != "normal").alias("fault"))
+    events = label_events(labels).groupBy("meter_id").agg(F.collect_list(window).alias("_events"))
+
+    def inside(fault: bool) -> F.Column:
+        return F.exists(
+            "_events",
+            lambda e: (e["fault"] == fault) & (F.col("timestamp") >= e["start_ts"]) & (F.col("timestamp") <= e["_until"]),
+        )
+
+    label = F.when(inside(True), 1.0).when(inside(False), 0.0)
+    return features.join(events, "meter_id", "left").withColumn("label", label).drop("_events")
 
 
 def anomaly_classifier(silver: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,10 +99,9 @@ def anomaly_classifier(silver: DataFrame, labels: DataFrame) -> DataFrame:
     where one exists, and whether the reading's meter was used for training.
     Without labels of both kinds to train on, the probability is NULL.
     """
-    feats = reading_features(silver)
+    feats = stored(with_labels(reading_features(silver), labels), "fault-features")
     assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="_raw_features")
-    y = labelled_readings(feats, labels)
-    train = assembler.transform(feats.join(y, ["meter_id", "timestamp"]).where(~_holdout("meter_id")))
+    train = assembler.transform(feats.where(F.col("label").isNotNull() & ~_holdout("meter_id")))
     if train.select("label").distinct().count() < 2:
         probability = F.lit(None).cast("double")
     else:
@@ -107,11 +111,10 @@ def anomaly_classifier(silver: DataFrame, labels: DataFrame) -> DataFrame:
         )
         margin = linear_score(CLASSIFIER_FEATURES, model.coefficients.toArray(), model.intercept, scaler.std.toArray())
         probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    scored = feats.withColumn("fault_probability", probability)
-    return scored.join(y, ["meter_id", "timestamp"], "left").select(
+    return feats.select(
         "meter_id",
         "timestamp",
-        "fault_probability",
+        probability.alias("fault_probability"),
         F.col("label").cast("int").alias("label"),
         (~_holdout("meter_id")).alias("in_training"),
     )
