@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import ARRIVAL, RAW_SCHEMA
@@ -151,10 +152,11 @@ def test_high_band_lies_above_medium(spark):
     assert [(r.threshold, r.is_medium_band, r.is_high_band) for r in sorted(top)] == [(25, True, False), (50, False, True)]
 
 
-def test_classifier_stores_its_features_for_training_and_scoring(spark, sf001):
+@pytest.mark.parametrize("job", ["anomaly_classifier", "meter_profile_clusters"])
+def test_features_are_stored_for_training_and_scoring(spark, sf001, job):
     from wattline import runs
 
-    read = runs.anomaly_classifier(spark, sf001).inputFiles()
+    read = getattr(runs, job)(spark, sf001).inputFiles()
     assert read and not any("meter_readings" in f for f in read)
 
 

@@ -223,7 +223,7 @@ def meter_profile_clusters(hourly: DataFrame, k: int = 4, seed: int = 7) -> Data
     weekday and weekend peak of that shape.  Without two different shapes all
     meters are in cluster 0.
     """
-    shapes = profile_vectors(hourly)
+    shapes = stored(profile_vectors(hourly), "load-shapes")
     if shapes.select("shape").distinct().limit(2).count() < 2:
         out = shapes.withColumn("cluster", F.lit(0))
     else:
