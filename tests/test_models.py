@@ -152,7 +152,7 @@ def test_high_band_lies_above_medium(spark):
     assert [(r.threshold, r.is_medium_band, r.is_high_band) for r in sorted(top)] == [(25, True, False), (50, False, True)]
 
 
-@pytest.mark.parametrize("job", ["anomaly_classifier", "meter_profile_clusters"])
+@pytest.mark.parametrize("job", ["anomaly_classifier", "next_day_load_model", "meter_profile_clusters"])
 def test_features_are_stored_for_training_and_scoring(spark, sf001, job):
     from wattline import runs
 

@@ -164,7 +164,7 @@ def next_day_load_model(day_totals: DataFrame, holdout_days: int = 14) -> DataFr
     last = F.max(F.when(F.col("total_kwh").isNotNull(), F.col("date"))).over(Window.partitionBy("meter_id"))
     f = f.withColumn("held_out", F.col("total_kwh").isNull() | (F.col("date") > F.date_sub(last, holdout_days)))
     dow = [F.when(F.col("dow") == k, 1.0).otherwise(0.0).alias(f"dow{k}") for k in range(2, 8)]
-    f = f.select("*", *dow)
+    f = stored(f.select("*", *dow), "next-day-features")
     inputs = ["lag1", "lag7", "sma7_prev", "weekend"] + [f"dow{k}" for k in range(2, 8)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     train = assembler.transform(f.where(~F.col("held_out")))
