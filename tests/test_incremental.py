@@ -179,3 +179,13 @@ def test_gold_version_computes_silver_once(spark):
 
     lake.publish_gold(Store(spark, new_workspace(spark, "once-test"), 4), silver.mapInArrow(counted, silver.schema))
     assert made.value == silver.count()
+
+
+def test_whole_batches_are_appended_and_read_without_matching_files(spark, tmp_path):
+    at = dt.datetime(2026, 5, 1)
+    made_up = [(f"M{i}", "H", "2026-05-01 00:00:00", "1", at, at.date(), f"file-{i}") for i in range(5)]
+    rows = spark.createDataFrame(made_up, bronze.BRONZE_SCHEMA)
+    root, log = f"{tmp_path}/bronze", f"{tmp_path}/log"
+    assert appender.append_files_once(spark, rows, root, log).rows == 5
+    stored = appender.read_committed_bronze(spark, root, log)
+    assert stored.count() == 5 and "Join" not in stored._jdf.queryExecution().optimizedPlan().toString()
