@@ -25,6 +25,10 @@ def test_silver_runs_without_python_and_shuffles_readings_by_meter(spark, sf001)
     assert len(household) <= 1
 
 
+def test_file_names_are_not_shuffled_with_the_readings(spark, sf001):
+    assert "source_file" not in plan(runs.silver_readings(spark, sf001))
+
+
 def test_scans_are_pruned_and_filters_pushed(spark, sf001):
     p = plan(runs.parse_readings(spark, sf001))
     assert "PushedFilters: [IsNotNull(meter_id), IsNotNull(household_id)]" in runs.parse_readings(spark, sf001)._jdf.queryExecution().explainString(
