@@ -28,7 +28,7 @@ COLUMNS = (
 def silver_of_long_series(parsed: DataFrame, folder: str, params: Thresholds = DEFAULT) -> DataFrame:
     """Typed readings -> one clean, flagged reading per meter and time.
 
-    Two intermediate tables go to ``folder`` in shared storage, so that later steps do
+    Three intermediate tables go to ``folder`` in shared storage, so that later steps do
     not repeat earlier ones.  Time gaps never break a zero run here.
     """
     if params.zero_run_max_gap_s is not None:
@@ -38,10 +38,11 @@ def silver_of_long_series(parsed: DataFrame, folder: str, params: Thresholds = D
         rows.write.parquet(f"{folder}/{name}")
         return parsed.sparkSession.read.parquet(f"{folder}/{name}")
 
-    filled = stored(filled_by_day(parsed, params), "filled")
+    latest = stored(latest_by_day(parsed), "latest")
+    filled = stored(filled_by_day(latest, params), "filled")
     summed = stored(with_running_sums(filled, params), "summed")
     flagged = detect.spike_flags(summed.withColumn("rolling_avg_7d", detect.trailing_mean()), params)
-    flagged = with_hour_of_week_stats(with_zero_runs(flagged, params))
+    flagged = with_zero_runs(with_hour_of_week_stats(flagged), params)
     return flagged.withColumn("is_deviation", detect.deviates(params)).select(*COLUMNS)
 
 
@@ -50,10 +51,15 @@ def _before() -> Window:
     return Window.partitionBy("meter_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def filled_by_day(parsed: DataFrame, params: Thresholds) -> DataFrame:
+def latest_by_day(parsed: DataFrame) -> DataFrame:
+    """The latest copy per meter and time, marked valid or invalid; household and file are left out, as no rule needs them."""
+    copies = parsed.select("meter_id", "timestamp", "units_consumed_raw", "ingested_at").distinct()
+    copies = copies.withColumn("_day", F.to_date("timestamp")).repartition(*BLOCK)
+    return clean.validity_flags(clean.latest_of_copies(copies, within=("_day",))).drop("ingested_at")
+
+
+def filled_by_day(latest: DataFrame, params: Thresholds) -> DataFrame:
     """Latest copies, with invalid readings filled from the same day or else from the last day that has a valid one."""
-    copies = parsed.dropDuplicates(list(clean.PARSED_COLUMNS)).withColumn("_day", F.to_date("timestamp"))
-    latest = clean.validity_flags(clean.latest_of_copies(copies.repartition(*BLOCK), within=("_day",)))
     value = F.col("units_consumed_raw")
     days = latest.groupBy(*BLOCK).agg(F.max_by(value, F.when(F.col("is_valid"), F.col("timestamp"))).alias("_last"))
     days = days.select(*BLOCK, F.last("_last", ignorenulls=True).over(_before()).alias("_carried"))
@@ -103,12 +109,18 @@ def with_running_sums(filled: DataFrame, params: Thresholds) -> DataFrame:
 
 
 def with_zero_runs(rows: DataFrame, params: Thresholds) -> DataFrame:
-    """Add ``is_zero_extended``; a run's length is added up over its days."""
-    runs = rows.where("units_consumed = 0").groupBy(*BLOCK, "_run").agg(F.count("*").alias("_zeros"))
-    runs = runs.withColumn("_zeros", F.sum("_zeros").over(Window.partitionBy("meter_id", "_run")))
-    long = F.coalesce(F.col("_zeros") >= params.zero_run_length, F.lit(False))
-    joined = rows.join(runs, [*BLOCK, "_run"], "left")
-    return joined.withColumn("is_zero_extended", (F.col("units_consumed") == 0) & long).drop("_zeros", "_run")
+    """Add ``is_zero_extended``; the length of a run that goes on over midnight is added up over its days.
+
+    Only the first and the last run of a day can do that, so a day needs to know of two at most.
+    """
+    is_zero = F.col("units_consumed") == 0
+    runs = rows.where(is_zero).groupBy(*BLOCK, "_run").agg(F.count("*").alias("_zeros"))
+    whole = Window.partitionBy("meter_id", "_run")
+    runs = runs.select(*BLOCK, "_run", F.sum("_zeros").over(whole).alias("_zeros"), F.count("*").over(whole).alias("_days"))
+    joined = rows.join(by_day(runs.where("_days > 1"), "_run", "_zeros", name="_over_days"), list(BLOCK), "left")
+    in_day = F.count_if(is_zero).over(Window.partitionBy(*BLOCK, "_run"))
+    zeros = F.coalesce(F.try_element_at("_over_days", F.col("_run"))["_zeros"], in_day)
+    return joined.withColumn("is_zero_extended", is_zero & (zeros >= params.zero_run_length)).drop("_over_days", "_run")
 
 
 def with_hour_of_week_stats(rows: DataFrame) -> DataFrame:
@@ -122,5 +134,16 @@ def with_hour_of_week_stats(rows: DataFrame) -> DataFrame:
         F.sum(detect.rest_of_square()).alias("_how_p"),
     )
     history = Window.partitionBy("meter_id", "hour_of_week")
-    sums = {c: F.sum(c).over(history) for c in ("_how_n", "_how_s", "_how_q", "_how_r", "_how_p")}
-    return rows.join(hours.withColumns(sums), [*BLOCK, "hour_of_week"])
+    names = ("_how_n", "_how_s", "_how_q", "_how_r", "_how_p")
+    hours = by_day(hours.withColumns({c: F.sum(c).over(history) for c in names}), "hour_of_week", *names, name="_hours")
+    own = F.try_element_at("_hours", F.col("hour_of_week"))
+    return rows.join(hours, list(BLOCK)).withColumns({c: own[c] for c in names}).drop("_hours")
+
+
+def by_day(rows: DataFrame, key: str, *values: str, name: str) -> DataFrame:
+    """One row per day of a meter, with a map from ``key`` to the values, for a few keys a day.
+
+    Readings that are already together by day can be joined with it where they are.
+    """
+    entries = F.collect_list(F.struct(key, F.struct(*values)))
+    return rows.groupBy(*BLOCK).agg(F.map_from_entries(entries).alias(name))
