@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from wattline import runs
+from wattline.operators import history
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -29,6 +30,11 @@ def test_file_names_are_not_shuffled_with_the_readings(spark, sf001):
     assert "source_file" not in plan(runs.silver_readings(spark, sf001))
 
 
+def test_first_closed_totals_do_not_sort_to_aggregate(spark, sf001):
+    versions = history.reading_versions(runs.parse_readings(spark, sf001))
+    assert "SortAggregate" not in plan(versions)
+
+
 def test_scans_are_pruned_and_filters_pushed(spark, sf001):
     p = plan(runs.parse_readings(spark, sf001))
     assert "PushedFilters: [IsNotNull(meter_id), IsNotNull(household_id)]" in runs.parse_readings(spark, sf001)._jdf.queryExecution().explainString(

@@ -87,13 +87,14 @@ def reading_versions(parsed: DataFrame, close_after_hours: int = 6) -> DataFrame
     the latter NULL while it is still current.
     """
     offset = 24 + close_after_hours
-    v = parsed.groupBy("meter_id", "timestamp", "ingested_at").agg(F.min(clean.latest_copy_key()).alias("_k"))
+    # Among copies that arrived together the largest value wins, and as a plain number it aggregates without sorting.
+    v = parsed.groupBy("meter_id", "timestamp", "ingested_at").agg(F.max("units_consumed_raw").alias("units_consumed_raw"))
     w = Window.partitionBy("meter_id", "timestamp").orderBy("ingested_at")
     nxt = F.lead("ingested_at").over(w)
     return v.select(
         "meter_id",
         "timestamp",
-        F.col("_k.units_consumed_raw").alias("units_consumed_raw"),
+        "units_consumed_raw",
         _ceil_day(F.timestamp_add("HOUR", F.lit(-offset), F.col("ingested_at").cast("timestamp_ntz"))).alias("_from_day"),
         F.when(
             nxt.isNotNull(), _ceil_day(F.timestamp_add("HOUR", F.lit(-offset), nxt.cast("timestamp_ntz")))
