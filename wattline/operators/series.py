@@ -71,7 +71,8 @@ def silver_series(raw: DataFrame, exchanges: DataFrame, params: Thresholds = DEF
     ``public_series`` names them.  Of several readings of a series at one time,
     that of the smallest meter stays.
     """
-    copies = clean.parse_readings(raw).dropDuplicates(list(clean.PARSED_COLUMNS))
+    parsed = clean.parse_readings(raw).drop("source_file")  # long, and no rule needs it
+    copies = parsed.dropDuplicates()
     placed = copies.join(meters_in_series(exchanges), "meter_id", "left").where(
         "(since is null or timestamp >= since) and (until is null or timestamp < until)"
     )
