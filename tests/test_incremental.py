@@ -15,7 +15,7 @@ from tests import rows
 from wattline.operators import clean
 from wattline.plans import jobs, lake
 from wattline.plans import silver as silver_plan
-from wattline.sources import appender, bronze, reports
+from wattline.sources import appender, bronze, reports, storage
 from wattline.sources.store import Store
 from wattline.sources.tables import new_workspace
 from wattline.streaming import jobs as streams
@@ -77,6 +77,29 @@ def test_a_late_batch_rewrites_the_buckets_of_its_meters_only(spark):
     assert all(r.is_rewritten == (r.bucket == own[0]) for r in report.values())
 
 
+def test_gathered_rows_lie_by_bucket_and_are_written_without_a_shuffle(spark):
+    store = Store(spark, new_workspace(spark, "store-test"), 6)
+    partitions = store.partitions(200 * 1024 * 1024)
+    assert partitions > 6 and partitions % 6 == 0
+    ids = spark.range(500).selectExpr("if(id = 0, null, concat('M', id)) as meter_id").repartition(partitions, "meter_id")
+    placed = ids.select(F.spark_partition_id().alias("part"), store.bucket_of("meter_id").alias("bucket")).distinct()
+    assert placed.count() == placed.select("part").distinct().count()
+    change = store.change()
+    change.replace("ids", ids, "meter_id", gathered=True)
+    stored = change.publish().read("ids")
+    assert table(stored) == table(ids) and len(stored.inputFiles()) <= partitions
+
+
+def test_a_store_that_names_no_hash_keeps_its_buckets(spark):
+    root = new_workspace(spark, "store-test")
+    storage.publish_json(spark, f"{root}/_manifests/{1:010d}.json", {"buckets": 5, "tables": {}, "marks": {}})
+    ids = spark.range(40).selectExpr("concat('M', id) as meter_id")
+    for _ in range(2):
+        store = Store(spark, root)
+        assert ids.where(store.bucket_of("meter_id") != F.pmod(F.xxhash64("meter_id"), F.lit(5))).isEmpty()
+        store.change().publish()
+
+
 def test_a_change_that_stops_or_comes_second_is_not_seen(spark):
     store = Store(spark, new_workspace(spark, "store-test"), 3)
     numbers = lambda *n: spark.createDataFrame([(i, str(i)) for i in n], "id long, name string")

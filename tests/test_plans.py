@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from wattline import runs
-from wattline.operators import history
+from wattline.operators import clean, history
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -30,6 +30,10 @@ def test_file_names_are_not_shuffled_with_the_readings(spark, sf001):
     assert "source_file" not in plan(runs.silver_readings(spark, sf001))
 
 
+def test_cleaning_shuffles_the_readings_once(spark, sf001):
+    assert plan(clean.clean_readings(runs._raw(spark, sf001))).count("Exchange ") == 1
+
+
 def test_first_closed_totals_do_not_sort_to_aggregate(spark, sf001):
     versions = history.reading_versions(runs.parse_readings(spark, sf001))
     assert "SortAggregate" not in plan(versions)
